@@ -39,8 +39,5 @@ def json_string_only(v: Column) -> Column:
 def json_scalar_text(v: Column) -> Column:
     """A VARIANT leaf to its text: strings as they are, numbers and booleans
     as their literal, objects and arrays (not scalars) as NULL."""
-    kind = F.schema_of_variant(v)
-    return F.when(
-        ~(kind.startswith("OBJECT") | kind.startswith("ARRAY")),
-        F.try_variant_get(v, "$", "string"),
-    )
+    container = F.substring(F.schema_of_variant(v), 1, 5).isin("OBJEC", "ARRAY")
+    return F.when(~container, F.try_variant_get(v, "$", "string"))

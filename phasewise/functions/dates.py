@@ -5,26 +5,22 @@ from pyspark.sql import functions as F
 
 from phasewise.functions.text import strip_text
 
-# Accepted shapes after stripping: a full date, a year and month, or a year.
+# A full date after padding a year-month or a year.
 _FULL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_YEAR_MONTH = r"^[0-9]{4}-[0-9]{2}$"
-_YEAR = r"^[0-9]{4}$"
 
 
 def registry_date(raw: Column) -> Column:
     """Parse a registry date string.
 
-    ``YYYY-MM-DD`` must be a real calendar date, ``YYYY-MM`` gives the first of
-    the month (month 01-12) and ``YYYY`` gives 1 January.  Year 0000, other
-    shapes (``2021-3-5``, ``20210315``, times, words) and impossible dates
-    (``2021-02-30``) give NULL.  ``try_cast`` keeps ANSI mode from failing the
-    job on a bad value; the shape test keeps the lenient cast from accepting
-    forms the registry does not use.
+    After stripping, ``YYYY-MM-DD`` must be a real calendar date, ``YYYY-MM``
+    gives the first of the month (month 01-12) and ``YYYY`` gives 1 January.
+    Year 0000, other shapes (``2021-3-5``, ``20210315``, times, words) and
+    impossible dates (``2021-02-30``) give NULL.  The shorter shapes are
+    padded to a full date by length, so one shape test covers all three;
+    ``try_cast`` keeps ANSI mode from failing the job on a bad value.
     """
     s = strip_text(raw)
-    padded = (
-        F.when(s.rlike(_FULL), s)
-        .when(s.rlike(_YEAR_MONTH), F.concat(s, F.lit("-01")))
-        .when(s.rlike(_YEAR), F.concat(s, F.lit("-01-01")))
-    )
-    return F.when(~s.startswith("0000"), padded.try_cast("date"))
+    n = F.length(s)
+    padded = (F.when(n == 10, s).when(n == 7, F.concat(s, F.lit("-01")))
+              .when(n == 4, F.concat(s, F.lit("-01-01"))))
+    return F.when(padded.rlike(_FULL) & ~padded.startswith("0000"), padded.try_cast("date"))

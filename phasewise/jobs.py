@@ -520,3 +520,18 @@ def country_study_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_conditions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return SK.heavy_hitters(_full(spark, data_dir).child("study_conditions"), "condition_name")
+
+
+# -- operational checks -----------------------------------------------------
+
+def ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    land = Landing(spark, data_dir)
+    return A.ledger_drift(land.ledger, land.listing, land.lines)
+
+
+def notification_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.notification_latency(Landing(spark, data_dir).events)
+
+
+def sponsor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.sponsor_portfolio(_full(spark, data_dir).studies)

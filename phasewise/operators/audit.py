@@ -136,3 +136,55 @@ def unprocessed_arrivals(listing: DataFrame, events: DataFrame, ledger: DataFram
         .select("object_key", "first_event_time", "first_received_at",
                 F.col("deliveries").cast("bigint"))
     )
+
+
+def ledger_drift(ledger: DataFrame, listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every ledger entry checked against the landing area today.
+
+    ``listed``: the key is still in the listing; ``current_studies``: distinct
+    valid ids the file holds now; ``count_differs``: the recorded count (NULL
+    when unknown) is not today's; ``reuploaded_after_load``: the object was
+    written after the entry was recorded, so the warehouse may hold older
+    content and an unforced load will not pick it up.
+    """
+    counts = (
+        classify_lines(lines.join(ledger.select("source_key"), "source_key", "left_semi"))
+        .groupBy("source_key")
+        .agg(F.count_distinct(F.when(F.col("status") == VALID, F.col("nct_id"))).alias("current_studies"))
+    )
+    listed = listing.select(F.col("object_key").alias("source_key"), "last_modified")
+    return (
+        ledger.join(listed, "source_key", "left")
+        .join(counts, "source_key", "left")
+        .select(
+            "source_key",
+            F.col("studies_upserted").alias("recorded_studies"),
+            F.col("last_modified").isNotNull().alias("listed"),
+            F.when(F.col("last_modified").isNotNull(),
+                   F.coalesce(F.col("current_studies"), F.lit(0))).cast("bigint").alias("current_studies"),
+            "processed_at",
+            "last_modified",
+            (F.col("last_modified").isNotNull()
+             & ~F.col("studies_upserted").eqNullSafe(F.coalesce(F.col("current_studies"), F.lit(0))))
+            .alias("count_differs"),
+            F.coalesce(F.col("last_modified") > F.col("processed_at"), F.lit(False)).alias("reuploaded_after_load"),
+        )
+    )
+
+
+def notification_latency(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Delivery delay of notifications per day received: deliveries, median,
+    95th percentile and maximum delay in seconds (percentiles approximate,
+    rank error at most 1/accuracy).  Identical logged copies count once."""
+    deliveries = events.dropDuplicates(["event_id", "received_at"])
+    delay = (F.unix_micros("received_at") - F.unix_micros("event_time")) / 1e6
+    return (
+        deliveries.groupBy(F.to_date("received_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.percentile_approx(delay, 0.5, accuracy).alias("median_delay_s"),
+            F.percentile_approx(delay, 0.95, accuracy).alias("p95_delay_s"),
+            F.max(delay).alias("max_delay_s"),
+        )
+        .orderBy("day")
+    )

@@ -243,3 +243,20 @@ def duration_share_of_max(studies: DataFrame, locations: DataFrame,
     pct = F.when(longest > 0, F.floor((d * 200 + longest) / (longest * 2))).otherwise(F.lit(0))
     return pop.select("nct_id", F.col("start_end").alias("duration_days"),
                       pct.cast("bigint").alias("pct_of_max"))
+
+
+def sponsor_portfolio(studies: DataFrame) -> DataFrame:
+    """Per lead sponsor name: studies, completed studies, and the exact median
+    duration of its completed studies with a known, non-negative duration.
+    Largest portfolios first."""
+    done = (F.col("overall_status") == "COMPLETED") & (F.col("start_end") >= 0)
+    return (
+        studies.filter(F.col("lead_sponsor_name").isNotNull())
+        .groupBy(F.col("lead_sponsor_name").alias("sponsor"))
+        .agg(
+            F.count(F.lit(1)).alias("studies"),
+            F.count_if(F.col("overall_status") == "COMPLETED").alias("completed"),
+            F.percentile(F.when(done, F.col("start_end")), 0.5).alias("median_duration_days"),
+        )
+        .orderBy(F.desc("studies"), "sponsor")
+    )

@@ -7,6 +7,8 @@ landed lines are parsed once per refresh, and the reports' lineage is short.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,15 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 def publish(results: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each result as JSON under ``out_dir/<name>`` and report row counts."""
     spark = next(iter(results.values())).sparkSession
-    rows = []
-    for name, df in results.items():
+
+    def run(name: str, df: DataFrame) -> tuple[str, int]:
         path = f"{out_dir}/{name}"
         df.coalesce(1).write.json(path)
-        rows.append((name, spark.read.schema(df.schema).json(path).count()))
+        return name, spark.read.schema(df.schema).json(path).count()
+
+    # Independent reports run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        rows = [f.result() for f in [pool.submit(run, n, df) for n, df in results.items()]]
     return spark.createDataFrame(rows, "query_name string, rows bigint")
 
 

@@ -130,8 +130,9 @@ def load_files(
     """
     spark = files.sparkSession
     notify = after_write or (lambda name: None)
+    base = warehouse.current()
     writer = warehouse.begin()
-    ledger = warehouse.table("processed_files")
+    ledger = warehouse.table("processed_files", base)
     ordered = files.select("object_key", (load_order if load_order is not None
                                           else F.col("object_key")).alias("load_position"))
     keyed = ordered.select(F.col("object_key").alias("source_key"), "load_position")
@@ -140,7 +141,7 @@ def load_files(
     file_lines = lines.select("source_key", "line_no", "line").join(keyed, "source_key", "inner")
     classify_lines(file_lines).select(
         "source_key", "line_no", "line", "load_position", "status", "nct_id", "last_update_post_date"
-    ).write.parquet(scan_path)
+    ).write.option("compression", "zstd").parquet(scan_path)
     scan = spark.read.parquet(scan_path)
 
     outcomes_path = writer.staging("outcomes")
@@ -168,16 +169,17 @@ def load_files(
     docs = spark.read.parquet(docs_path)
     loaded_ids = docs.select("nct_id")
 
-    writer.write("studies", merge_studies(warehouse.table("studies"), study_rows(docs, load_ts)))
+    writer.write("studies", merge_studies(warehouse.table("studies", base), study_rows(docs, load_ts)))
     notify("studies")
-    for name, build in CHILD_BUILDERS.items():
-        writer.write(name, replace_rows(warehouse.table(name), loaded_ids, build(docs)))
+    writer.write_all({name: replace_rows(warehouse.table(name, base), loaded_ids, build(docs))
+                      for name, build in CHILD_BUILDERS.items()})
+    for name in CHILD_BUILDERS:
         notify(name)
 
     rejected = scan.join(touched, "source_key", "left_semi") \
         .filter(F.col("status").isin(MALFORMED, MISSING_ID)) \
         .select("source_key", "line_no", F.col("status").alias("reason"), "line")
-    kept = warehouse.table("rejected_lines").join(touched, "source_key", "left_anti")
+    kept = warehouse.table("rejected_lines", base).join(touched, "source_key", "left_anti")
     writer.write("rejected_lines", kept.unionByName(rejected))
     notify("rejected_lines")
     if extra_tables is not None:

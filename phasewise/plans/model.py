@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from phasewise.operators.children import CHILD_BUILDERS
 from phasewise.operators.versions import current_documents, study_rows
-from phasewise.sources.landing import DEFAULT_PREFIX, lines_of, page_files, page_lines
+from phasewise.sources.landing import DEFAULT_PREFIX, lines_of, page_files, page_lines, spread
 
 INPUT_TABLES = ["registry_lines", "landing_objects", "ledger_entries", "arrival_events",
                 "dashboard_requests"]
@@ -31,7 +31,7 @@ class Landing:
 
     @property
     def lines(self) -> DataFrame:
-        return self.table("registry_lines")
+        return spread(self.table("registry_lines"))
 
     @property
     def listing(self) -> DataFrame:

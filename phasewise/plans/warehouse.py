@@ -14,6 +14,7 @@ The layout assumes one writer at a time.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,9 +82,10 @@ class Warehouse:
                 return Snapshot(number, meta["tables"], meta.get("info", {}))
         return None
 
-    def table(self, name: str) -> DataFrame:
-        """The current version of a table (empty, or the seed ledger, before any load)."""
-        snap = self.current()
+    def table(self, name: str, snapshot: Snapshot | None = None) -> DataFrame:
+        """A table as of ``snapshot`` (default: the current one); empty, or the
+        seed ledger, before any load."""
+        snap = snapshot if snapshot is not None else self.current()
         if snap is not None and name in snap.tables:
             return self.spark.read.schema(table_schema(name)).parquet(snap.tables[name])
         if name == "processed_files" and self.seed_ledger is not None:
@@ -127,6 +129,13 @@ class SnapshotWriter:
         df.write.mode("errorifexists").parquet(target)
         self.tables[name] = target
 
+    def write_all(self, tables: dict[str, DataFrame]) -> None:
+        """Write independent tables as concurrent Spark jobs (one driver thread
+        each), so their fixed per-job costs overlap; returns when all are written."""
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            for future in [pool.submit(self.write, name, df) for name, df in tables.items()]:
+                future.result()
+
     def commit(self, info: dict, stream: tuple[str, int] | None = None) -> Snapshot:
         """Publish the snapshot; ``stream`` records (name, micro-batch id) progress."""
         if stream is not None:

@@ -13,15 +13,15 @@ def work_root(spark: SparkSession) -> str:
     reach).  A local session without it gets a fresh temporary folder, which
     is also registered as its checkpoint dir.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) \
+        or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="phasewise-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str) -> str:

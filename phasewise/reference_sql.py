@@ -1,0 +1,181 @@
+"""Plain SQL statements of what several jobs compute, over the input tables
+registered under their own names (``registry_lines``, ``landing_objects``,
+``ledger_entries``, ``arrival_events``).  They are written for DuckDB and
+serve as an independent statement of the rules, to compare job results with.
+"""
+
+from phasewise.functions.text import UNICODE_WHITESPACE
+
+# The Unicode white-space characters as a SQL string expression.
+_WS = " || ".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE)
+
+_ID = "$.protocolSection.identificationModule.nctId"
+
+# Every landed line with its class and study id.
+CLASSIFIED_LINES = f"""
+classified AS (
+  SELECT source_key, run_id, line_no, line, s AS record,
+         CASE WHEN s = '' THEN 'blank'
+              WHEN NOT json_valid(s) THEN 'malformed_json'
+              WHEN json_type(s, '{_ID}') = 'VARCHAR' AND json_extract_string(s, '{_ID}') <> '' THEN 'valid'
+              ELSE 'missing_id' END AS status
+  FROM (SELECT *, trim(line, {_WS}) AS s FROM registry_lines)
+),
+ided AS (
+  SELECT *, CASE WHEN status = 'valid' THEN json_extract_string(record, '{_ID}') END AS nct_id
+  FROM classified
+)"""
+
+
+def _date(path: str) -> str:
+    raw = f"trim(json_extract_string(record, '{path}'), {_WS})"
+    padded = (f"(CASE length({raw}) WHEN 10 THEN {raw} WHEN 7 THEN {raw} || '-01' "
+              f"WHEN 4 THEN {raw} || '-01-01' END)")
+    return (f"(CASE WHEN regexp_full_match({padded}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"AND {padded} NOT LIKE '0000%' THEN try_strptime({padded}, '%Y-%m-%d')::DATE END)")
+
+
+# The current version of every study among the listed page files.
+CURRENT_STUDIES = CLASSIFIED_LINES + f""",
+pages AS (
+  SELECT object_key FROM landing_objects
+  WHERE starts_with(object_key, 'phase1/') AND ends_with(object_key, '.ndjson')
+),
+ranked AS (
+  SELECT i.*, {_date('$.protocolSection.statusModule.lastUpdatePostDateStruct.date')} AS lupd,
+         row_number() OVER (PARTITION BY nct_id ORDER BY source_key DESC, lupd DESC NULLS LAST,
+                            sha256(line) DESC, line_no DESC) AS rn
+  FROM ided i WHERE status = 'valid' AND source_key IN (SELECT object_key FROM pages)
+),
+studies AS (
+  SELECT nct_id,
+         json_extract_string(record, '$.protocolSection.statusModule.overallStatus') AS overall_status,
+         json_extract_string(record, '$.protocolSection.sponsorCollaboratorsModule.leadSponsor.class')
+           AS lead_sponsor_class,
+         {_date('$.protocolSection.statusModule.startDateStruct.date')} AS start_date,
+         {_date('$.protocolSection.statusModule.completionDateStruct.date')} AS completion_date,
+         (completion_date - start_date) AS start_end
+  FROM ranked WHERE rn = 1
+)"""
+
+NDJSON_SCAN = f"""
+WITH {CLASSIFIED_LINES}
+SELECT source_key, line_no, nct_id, record FROM ided WHERE status IN ('valid', 'missing_id')
+"""
+
+REJECTED_RECORDS = f"""
+WITH {CLASSIFIED_LINES}
+SELECT source_key, line_no, status AS reason, line FROM ided WHERE status IN ('malformed_json', 'missing_id')
+"""
+
+VALID_RECORDS = f"""
+WITH {CLASSIFIED_LINES}
+SELECT source_key, line_no, nct_id FROM ided WHERE status = 'valid'
+"""
+
+LANDING_RUN_SUMMARY = f"""
+WITH {CLASSIFIED_LINES}
+SELECT run_id, count(DISTINCT source_key) AS files, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'blank') AS blank_lines,
+       count(*) FILTER (WHERE status = 'malformed_json') AS malformed_lines,
+       count(*) FILTER (WHERE status = 'missing_id') AS missing_id_lines,
+       count(*) FILTER (WHERE status = 'valid') AS valid_records,
+       count(DISTINCT nct_id) AS distinct_ids
+FROM ided GROUP BY run_id ORDER BY run_id
+"""
+
+DUPLICATE_IDS_IN_FILE = f"""
+WITH {CLASSIFIED_LINES}
+SELECT source_key, nct_id, count(*) AS records, count(DISTINCT record) AS distinct_versions
+FROM ided WHERE status = 'valid' GROUP BY source_key, nct_id HAVING count(*) > 1
+"""
+
+LANDING_FILES = """
+SELECT object_key, size_bytes FROM landing_objects
+WHERE starts_with(object_key, 'phase1/') AND ends_with(object_key, '.ndjson')
+ORDER BY object_key
+"""
+
+PENDING_FILES = """
+SELECT object_key FROM landing_objects
+WHERE starts_with(object_key, 'phase1/') AND ends_with(object_key, '.ndjson')
+  AND object_key NOT IN (SELECT source_key FROM ledger_entries)
+ORDER BY object_key
+"""
+
+ARRIVAL_RECONCILIATION = """
+WITH listed AS (SELECT DISTINCT object_key FROM landing_objects WHERE NOT ends_with(object_key, '/')),
+notified AS (
+  SELECT object_key, count(DISTINCT event_id) AS events, count(DISTINCT (event_id, received_at)) AS deliveries
+  FROM arrival_events GROUP BY object_key
+),
+keys AS (SELECT object_key FROM listed UNION SELECT object_key FROM notified)
+SELECT k.object_key,
+       k.object_key IN (SELECT object_key FROM listed) AS in_listing,
+       coalesce(n.events, 0) AS events, coalesce(n.deliveries, 0) AS deliveries,
+       k.object_key IN (SELECT source_key FROM ledger_entries) AS ledgered
+FROM keys k LEFT JOIN notified n USING (object_key)
+"""
+
+UNPROCESSED_ARRIVALS = """
+SELECT object_key, min(event_time) AS first_event_time, min(received_at) AS first_received_at,
+       count(DISTINCT (event_id, received_at)) AS deliveries
+FROM arrival_events
+WHERE ends_with(object_key, '.ndjson')
+  AND object_key IN (SELECT object_key FROM landing_objects)
+  AND object_key NOT IN (SELECT source_key FROM ledger_entries)
+GROUP BY object_key
+"""
+
+STATUS_BREAKDOWN = f"""
+WITH {CURRENT_STUDIES}
+SELECT overall_status AS label, count(*) AS value FROM studies GROUP BY overall_status
+ORDER BY value DESC, label NULLS FIRST
+"""
+
+SPONSOR_CLASS = f"""
+WITH {CURRENT_STUDIES}
+SELECT coalesce(lead_sponsor_class, 'UNKNOWN') AS label, count(*) AS value
+FROM studies GROUP BY lead_sponsor_class ORDER BY value DESC, label
+"""
+
+DURATION_SUMMARY = f"""
+WITH {CURRENT_STUDIES}
+SELECT count(*) AS total_studies, CAST(round(avg(start_end)) AS BIGINT) AS avg_duration_days,
+       quantile_cont(start_end, 0.5) AS median_duration_days,
+       min(start_end) AS min_duration_days, max(start_end) AS max_duration_days
+FROM studies WHERE overall_status = 'COMPLETED' AND start_end IS NOT NULL AND start_end >= 0
+"""
+
+DURATION_BY_SPONSOR = f"""
+WITH {CURRENT_STUDIES}
+SELECT coalesce(lead_sponsor_class, 'UNKNOWN') AS sponsor_class, count(*) AS studies,
+       CAST(round(avg(start_end)) AS BIGINT) AS avg_duration_days
+FROM studies WHERE overall_status = 'COMPLETED' AND start_end IS NOT NULL AND start_end >= 0
+GROUP BY 1 ORDER BY avg_duration_days DESC, sponsor_class
+"""
+
+FILTER_COMPLETED = f"""
+WITH {CURRENT_STUDIES}
+SELECT nct_id, start_end FROM studies
+WHERE overall_status = 'COMPLETED' AND start_end IS NOT NULL AND start_end >= 0
+"""
+
+
+# Statements by the name of the job whose result they state.
+BY_JOB = {
+    "ndjson_scan": NDJSON_SCAN,
+    "rejected_records": REJECTED_RECORDS,
+    "valid_records": VALID_RECORDS,
+    "landing_run_summary": LANDING_RUN_SUMMARY,
+    "duplicate_ids_in_file": DUPLICATE_IDS_IN_FILE,
+    "landing_files": LANDING_FILES,
+    "pending_files": PENDING_FILES,
+    "arrival_reconciliation": ARRIVAL_RECONCILIATION,
+    "unprocessed_arrivals": UNPROCESSED_ARRIVALS,
+    "status_breakdown": STATUS_BREAKDOWN,
+    "sponsor_class": SPONSOR_CLASS,
+    "duration_summary": DURATION_SUMMARY,
+    "duration_by_sponsor": DURATION_BY_SPONSOR,
+    "filter_completed": FILTER_COMPLETED,
+}

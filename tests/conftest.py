@@ -32,8 +32,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(work / "checkpoints"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(work / "checkpoints"))
     yield session
     session.stop()

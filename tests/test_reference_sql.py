@@ -1,0 +1,37 @@
+"""Jobs agree with plain SQL statements of their rules, run in DuckDB."""
+
+from collections import Counter
+
+import duckdb
+import pytest
+
+from phasewise import jobs
+from phasewise.reference_sql import BY_JOB
+from tests.conftest import data_dir
+
+TABLES = ["registry_lines", "landing_objects", "ledger_entries", "arrival_events"]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def duck(directory: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{directory}/{t}.parquet')")
+    return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(BY_JOB))
+def test_job_matches_sql(spark, scale, name):
+    d = data_dir(scale)
+    got = Counter(tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, d).collect())
+    want = Counter(duck(d, BY_JOB[name]))
+    assert got == want
