@@ -19,7 +19,7 @@ from phasewise.operators import sketches as SK
 from phasewise.operators.children import CHILD_BUILDERS
 from phasewise.operators.flatten import date_columns, study_columns, text_columns
 from phasewise.operators.requests import answer_requests
-from phasewise.operators.versions import study_rows, winning_records
+from phasewise.operators.versions import study_rows
 from phasewise.plans import dashboards as D
 from phasewise.plans import extract as X
 from phasewise.plans.load import NOT_NDJSON, SKIPPED, file_outcomes, load_files
@@ -362,31 +362,31 @@ def filter_healthy_volunteers(spark: SparkSession, data_dir: str,
 def filter_geography(spark: SparkSession, data_dir: str, multicountry: bool = False,
                      country: str | None = None) -> DataFrame:
     fl = _full(spark, data_dir)
-    return FL.geography(FL.completed(fl.studies), fl.locations, multicountry, country).select("nct_id")
+    return FL.geography(FL.completed(fl.studies), fl.sites, multicountry, country).select("nct_id")
 
 
 def filter_country(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     """Completed studies with a site in ``country`` (default: the first country choice)."""
     fl = _full(spark, data_dir)
     if country is None:
-        first = R.countries_completed(fl.studies, fl.locations).first()
+        first = R.countries_completed(fl.studies, fl.sites).first()
         country = first["label"] if first else ""
-    return FL.with_site_in(FL.completed(fl.studies), fl.locations, country).select("nct_id")
+    return FL.with_site_in(FL.completed(fl.studies), fl.sites, country).select("nct_id")
 
 
 def filter_multicountry(spark: SparkSession, data_dir: str) -> DataFrame:
     fl = _full(spark, data_dir)
-    return FL.multicountry(FL.completed(fl.studies), fl.locations).select("nct_id")
+    return FL.multicountry(FL.completed(fl.studies), fl.sites).select("nct_id")
 
 
 def study_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     fl = _full(spark, data_dir)
-    return FL.country_counts(fl.studies, fl.locations)
+    return FL.country_counts(fl.studies, fl.sites)
 
 
 def countries_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     fl = _full(spark, data_dir)
-    return R.countries_completed(fl.studies, fl.locations)
+    return R.countries_completed(fl.studies, fl.sites)
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,7 +422,7 @@ def top_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_countries(_full(spark, data_dir).locations)
+    return R.top_countries(_full(spark, data_dir).sites)
 
 
 def recent_studies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,7 +436,7 @@ def _duration(report):
             healthy_volunteers: bool | None = None, multicountry: bool = False,
             country: str | None = None) -> DataFrame:
         fl = _full(spark, data_dir)
-        return report(fl.studies, fl.locations, _filters(year, healthy_volunteers, multicountry, country))
+        return report(fl.studies, fl.sites, _filters(year, healthy_volunteers, multicountry, country))
     job.__name__ = report.__name__
     job.__doc__ = report.__doc__
     return job
@@ -454,19 +454,19 @@ def duration_quantiles_approx(spark: SparkSession, data_dir: str, year: int | No
                               healthy_volunteers: bool | None = None, multicountry: bool = False,
                               country: str | None = None) -> DataFrame:
     fl = _full(spark, data_dir)
-    pop = FL.duration_population(fl.studies, fl.locations,
+    pop = FL.duration_population(fl.studies, fl.sites,
                                  _filters(year, healthy_volunteers, multicountry, country))
     return SK.duration_quantiles(pop)
 
 
 def duration_summary_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     fl = _full(spark, data_dir)
-    return D.duration_summary_by_country(fl.studies, fl.locations)
+    return D.duration_summary_by_country(fl.studies, fl.sites)
 
 
 def request_duration_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     fl = _full(spark, data_dir)
-    return D.request_duration_summaries(fl.landing.requests, fl.studies, fl.locations)
+    return D.request_duration_summaries(fl.landing.requests, fl.studies, fl.sites)
 
 
 def answer_dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,9 +504,7 @@ def duration_dashboard(spark: SparkSession, data_dir: str, year: int | None = No
 # -- version history and sketches -------------------------------------------
 
 def version_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    fl = _full(spark, data_dir)
-    valid = NJ.classify_lines(fl.lines).filter(F.col("status") == NJ.VALID)
-    return A.version_rollbacks(winning_records(fl.lines), valid)
+    return A.version_rollbacks(_full(spark, data_dir).lines)
 
 
 def distinct_studies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -515,7 +513,7 @@ def distinct_studies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_study_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SK.country_study_counts(_full(spark, data_dir).locations)
+    return SK.country_study_counts(_full(spark, data_dir).sites)
 
 
 def top_conditions_approx(spark: SparkSession, data_dir: str) -> DataFrame:

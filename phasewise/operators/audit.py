@@ -3,7 +3,7 @@ run totals and reconciliation of the listing with notifications and ledger."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phasewise.schemas import CHILD_KEYS, CHILD_TABLES_DDL
@@ -52,26 +52,36 @@ def duplicate_ids_in_file(lines: DataFrame) -> DataFrame:
     """Ids with more than one valid record in one file, and how many distinct
     record texts those copies have."""
     valid = classify_lines(lines).filter(F.col("status") == VALID)
+    # Versions are told apart by the SHA-256 of their text, so only digests
+    # are shuffled for the distinct count, not whole documents.
     return (
         valid.groupBy("source_key", "nct_id")
-        .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("record").alias("distinct_versions"))
+        .agg(F.count(F.lit(1)).alias("records"),
+             F.count_distinct(F.sha2("record", 256)).alias("distinct_versions"))
         .filter(F.col("records") > 1)
     )
 
 
-def version_rollbacks(winners: DataFrame, valid_page_records: DataFrame) -> DataFrame:
+def version_rollbacks(page_lines: DataFrame) -> DataFrame:
     """Studies whose current row is older than a version already landed.
 
-    ``winners`` are the current records (``nct_id``, ``source_key``,
-    ``last_update_post_date``); ``valid_page_records`` every valid record of
-    the page files.
+    One shuffle on ``nct_id``: the same window partition ranks the versions
+    (the winner, as a load picks it) and finds the newest update date with
+    the greatest key holding it.
     """
-    newest = valid_page_records.groupBy("nct_id").agg(
-        F.max(F.struct(F.col("last_update_post_date"), F.col("source_key"))).alias("n"))
-    w = winners.select("nct_id", F.col("source_key").alias("winner_source_key"),
-                       F.col("last_update_post_date").alias("winner_update_date"))
-    joined = w.join(newest, "nct_id").select(
-        "nct_id", "winner_source_key", "winner_update_date",
+    valid = classify_lines(page_lines).filter(F.col("status") == VALID)
+    by_id = Window.partitionBy("nct_id")
+    ranking = by_id.orderBy(F.col("source_key").desc(), F.col("last_update_post_date").desc_nulls_last(),
+                            F.sha2(F.col("line"), 256).desc(), F.col("line_no").desc())
+    ranked = valid.select(
+        "nct_id", "source_key", "last_update_post_date",
+        F.row_number().over(ranking).alias("rank"),
+        F.max(F.struct(F.col("last_update_post_date"), F.col("source_key"))).over(by_id).alias("n"),
+    )
+    joined = ranked.filter(F.col("rank") == 1).select(
+        "nct_id",
+        F.col("source_key").alias("winner_source_key"),
+        F.col("last_update_post_date").alias("winner_update_date"),
         F.col("n.source_key").alias("newest_source_key"),
         F.col("n.last_update_post_date").alias("newest_update_date"),
     )

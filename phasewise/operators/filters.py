@@ -63,12 +63,21 @@ def multicountry_ids(locations: DataFrame) -> DataFrame:
     )
 
 
+def _has_sites(studies: DataFrame) -> bool:
+    """Rows built with their own ``site_countries`` need no join to the locations."""
+    return "site_countries" in studies.columns
+
+
 def with_site_in(population: DataFrame, locations: DataFrame, country: str) -> DataFrame:
+    if _has_sites(population):
+        return population.filter(F.array_contains("site_countries", F.lit(country)))
     sites = locations.filter(F.col("country") == F.lit(country)).select("nct_id")
     return population.join(sites, "nct_id", "left_semi")
 
 
 def multicountry(population: DataFrame, locations: DataFrame) -> DataFrame:
+    if _has_sites(population):
+        return population.filter(F.size("site_countries") > 1)
     return population.join(multicountry_ids(locations), "nct_id", "left_semi")
 
 
@@ -93,6 +102,8 @@ def duration_population(studies: DataFrame, locations: DataFrame,
 
 def country_counts(studies: DataFrame, locations: DataFrame) -> DataFrame:
     """``num_countries`` per study: distinct non-NULL site countries, 0 if none."""
+    if _has_sites(studies):
+        return studies.select("nct_id", F.size("site_countries").cast("bigint").alias("num_countries"))
     counts = (
         locations.filter(F.col("country").isNotNull())
         .groupBy("nct_id")

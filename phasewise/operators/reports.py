@@ -149,6 +149,13 @@ def recent_studies(studies: DataFrame, k: int = 25) -> DataFrame:
 
 
 def countries_completed(studies: DataFrame, locations: DataFrame) -> DataFrame:
+    if "site_countries" in studies.columns:
+        return (
+            studies.filter(F.col("overall_status") == "COMPLETED")
+            .select(F.explode("site_countries").alias("label"))
+            .distinct()
+            .orderBy("label")
+        )
     done = studies.filter(F.col("overall_status") == "COMPLETED").select("nct_id")
     return (
         locations.filter(F.col("country").isNotNull())
@@ -215,7 +222,10 @@ def duration_studies(studies: DataFrame, locations: DataFrame,
                      filters: DurationFilters | None = None, k: int = 100) -> DataFrame:
     pop = duration_population(studies, locations, filters)
     longest = pop.orderBy(F.desc("start_end"), "nct_id").limit(k)
-    counted = country_counts(longest, locations.join(longest.select("nct_id"), "nct_id", "left_semi"))
+    if "site_countries" in studies.columns:
+        counted = country_counts(longest, locations)
+    else:
+        counted = country_counts(longest, locations.join(longest.select("nct_id"), "nct_id", "left_semi"))
     return (
         longest.join(counted, "nct_id", "left")
         .select(

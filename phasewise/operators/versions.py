@@ -64,11 +64,25 @@ def current_documents(lines: DataFrame) -> DataFrame:
     return with_documents(winning_records(lines))
 
 
-def study_rows(documents: DataFrame, load_ts: Column) -> DataFrame:
-    """Studies table rows from current documents, as a first load writes them."""
+def site_countries(doc: Column) -> Column:
+    """Distinct non-NULL site countries of one document (exact values)."""
+    sites = doc.getField("protocolSection").getField("contactsLocationsModule").getField("locations")
+    countries = F.transform(F.coalesce(sites, F.array()), lambda s: s.getField("country"))
+    return F.array_distinct(F.filter(countries, lambda c: c.isNotNull()))
+
+
+def study_rows(documents: DataFrame, load_ts: Column, with_sites: bool = False) -> DataFrame:
+    """Studies table rows from current documents, as a first load writes them.
+
+    ``with_sites`` adds ``site_countries`` (see ``site_countries``) so that
+    geography filters and country reports can run on the same rows without
+    a join to the locations.
+    """
+    extra = [site_countries(F.col("doc")).alias("site_countries")] if with_sites else []
     return documents.select(
         "nct_id",
         *study_columns(F.col("doc")),
+        *extra,
     ).select(
         "*",
         study_duration(F.col("start_date"), F.col("completion_date")).alias("start_end"),

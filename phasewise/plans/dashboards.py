@@ -87,9 +87,12 @@ def duration_summary_by_country(studies: DataFrame, locations: DataFrame) -> Dat
     each; the exact median keeps one counter per distinct duration.
     """
     labels = R.countries_completed(studies, locations).withColumnRenamed("label", "country")
-    pairs = locations.filter(F.col("country").isNotNull()).select("nct_id", "country").distinct()
-    pop = completed(studies).select("nct_id", "start_end")
-    stats = pop.join(pairs, "nct_id").groupBy("country").agg(*R.duration_stats(F.col("start_end")))
+    if "site_countries" in studies.columns:
+        durations = completed(studies).select("start_end", F.explode("site_countries").alias("country"))
+    else:
+        pairs = locations.filter(F.col("country").isNotNull()).select("nct_id", "country").distinct()
+        durations = completed(studies).select("nct_id", "start_end").join(pairs, "nct_id")
+    stats = durations.groupBy("country").agg(*R.duration_stats(F.col("start_end")))
     return _stats_with_empty(labels, ["country"], stats).orderBy("country")
 
 
@@ -102,16 +105,28 @@ def filter_set_keys(studies: DataFrame, locations: DataFrame) -> DataFrame:
     its site countries.  Joining these keys with the requested filter sets
     replaces evaluating each filter set separately.
     """
-    pop = completed(studies).select("nct_id", "start_end", "completion_date", "healthy_volunteers")
-    pairs = locations.filter(F.col("country").isNotNull()).select("nct_id", "country").distinct()
-    per_country = pop.join(pairs, "nct_id").select(
-        "nct_id", "start_end", "completion_date", "healthy_volunteers",
-        F.lit("country").alias("geo"), F.col("country").alias("geo_country"))
-    multi_ids = pairs.groupBy("nct_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("nct_id")
-    multi = pop.join(multi_ids, "nct_id", "left_semi").select(
-        "*", F.lit("multi").alias("geo"), F.lit(None).cast("string").alias("geo_country"))
-    everyone = pop.select("*", F.lit("all").alias("geo"), F.lit(None).cast("string").alias("geo_country"))
-    geo = everyone.unionByName(multi).unionByName(per_country)
+    cols = ["nct_id", "start_end", "completion_date", "healthy_volunteers"]
+    if "site_countries" in studies.columns:
+        # Every geography key of a study from its own row: no join.
+        pop = completed(studies)
+        keys = F.concat(
+            F.array(F.struct(F.lit("all").alias("geo"), F.lit(None).cast("string").alias("geo_country"))),
+            F.when(F.size("site_countries") > 1,
+                   F.array(F.struct(F.lit("multi").alias("geo"), F.lit(None).cast("string").alias("geo_country"))))
+            .otherwise(F.array().cast("array<struct<geo:string,geo_country:string>>")),
+            F.transform("site_countries", lambda c: F.struct(F.lit("country").alias("geo"), c.alias("geo_country"))),
+        )
+        geo = pop.select(*cols, F.inline(keys))
+    else:
+        pop = completed(studies).select(*cols)
+        pairs = locations.filter(F.col("country").isNotNull()).select("nct_id", "country").distinct()
+        per_country = pop.join(pairs, "nct_id").select(
+            *cols, F.lit("country").alias("geo"), F.col("country").alias("geo_country"))
+        multi_ids = pairs.groupBy("nct_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("nct_id")
+        multi = pop.join(multi_ids, "nct_id", "left_semi").select(
+            "*", F.lit("multi").alias("geo"), F.lit(None).cast("string").alias("geo_country"))
+        everyone = pop.select("*", F.lit("all").alias("geo"), F.lit(None).cast("string").alias("geo_country"))
+        geo = everyone.unionByName(multi).unionByName(per_country)
     year_keys = F.array_distinct(F.array(F.lit(None).cast("int"), F.year("completion_date")))
     hv_keys = F.array_distinct(F.array(F.lit(None).cast("boolean"), F.col("healthy_volunteers")))
     return geo.select(

@@ -84,7 +84,14 @@ class FullLoad:
 
     @cached_property
     def studies(self) -> DataFrame:
-        return study_rows(self.documents, self.load_ts)
+        """Study rows plus ``site_countries``, the distinct countries of each
+        study's sites, so that reports needing both read one parse."""
+        return study_rows(self.documents, self.load_ts, with_sites=True)
+
+    @property
+    def sites(self) -> DataFrame:
+        """(nct_id, country) per distinct known site country, from ``studies``."""
+        return self.studies.select("nct_id", F.explode("site_countries").alias("country"))
 
     def child(self, name: str) -> DataFrame:
         return CHILD_BUILDERS[name](self.documents.select("nct_id", "doc"))

@@ -46,9 +46,17 @@ def _advance_function():
     """The per-study state update, built here so it ships to workers by value."""
 
     def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.sort_values(["source_key", "update_day", "line_hash"], ascending=False).iloc[0]
-        candidate = (best["source_key"], float(best["update_day"]), best["line_hash"])
+        # Fold the study's rows chunk by chunk: memory stays bounded however
+        # many copies of one study a micro-batch brings.
+        best = None
+        for chunk in batches:
+            top = chunk.sort_values(["source_key", "update_day", "line_hash"], ascending=False).iloc[0]
+            rank = (top["source_key"], float(top["update_day"]), top["line_hash"])
+            if best is None or rank > best[0]:
+                best = (rank, top["overall_status"])
+        if best is None:
+            return
+        candidate, status = best
         changed = True
         if state.exists:
             stored = state.get
@@ -56,8 +64,8 @@ def _advance_function():
             if changed:
                 yield pd.DataFrame({"label": [stored[3]], "delta": [-1]})
         if changed:
-            state.update((candidate[0], candidate[1], candidate[2], best["overall_status"]))
-            yield pd.DataFrame({"label": [best["overall_status"]], "delta": [1]})
+            state.update((candidate[0], candidate[1], candidate[2], status))
+            yield pd.DataFrame({"label": [status], "delta": [1]})
 
     return advance
 

@@ -58,3 +58,34 @@ def test_sponsor_portfolio(spark):
         want[name] = (len(ss), sum(s["overall_status"] == "COMPLETED" for s in ss),
                       float(statistics.median(done)) if done else None)
     assert got == want
+
+
+def test_version_rollbacks(spark):
+    d = data_dir("sf0.01")
+    m = M.Model(d)
+    newest = {}
+    for r in m.classified:
+        if r["status"] != "valid" or r["source_key"] not in set(m.page_keys):
+            continue
+        lupd = M.parse_date(M.get(r["obj"], "protocolSection", "statusModule", "lastUpdatePostDateStruct", "date"))
+        if lupd is not None:
+            key = (lupd, r["source_key"])
+            if r["nct_id"] not in newest or key > newest[r["nct_id"]]:
+                newest[r["nct_id"]] = key
+    want = set()
+    for nid, w in m.winners.items():
+        wd = m.studies[nid]["last_update_post_date"]
+        if nid in newest and (wd is None or wd < newest[nid][0]):
+            want.add((nid, w["source_key"], wd, newest[nid][1], newest[nid][0]))
+    assert {tuple(r) for r in jobs.version_rollbacks(spark, d).collect()} == want
+
+
+def test_duplicate_ids_in_file(spark):
+    d = data_dir("odd")
+    m = M.Model(d)
+    groups = defaultdict(list)
+    for r in m.classified:
+        if r["status"] == "valid":
+            groups[(r["source_key"], r["nct_id"])].append(r["record"])
+    want = {(k[0], k[1], len(v), len(set(v))) for k, v in groups.items() if len(v) > 1}
+    assert {tuple(r) for r in jobs.duplicate_ids_in_file(spark, d).collect()} == want

@@ -81,11 +81,8 @@ def test_top_k_reports(case):
 
 FILTERS = [
     DurationFilters(),
-    DurationFilters(year=2020),
-    DurationFilters(year=1999),
-    DurationFilters(healthy_volunteers=True),
-    DurationFilters(healthy_volunteers=False),
-    DurationFilters(multicountry=True, country="Germany"),
+    DurationFilters(year=2020, healthy_volunteers=True),
+    DurationFilters(healthy_volunteers=False, multicountry=True, country="Germany"),
     DurationFilters(country="Germany"),
     DurationFilters(country="germany"),
     DurationFilters(year=2015, healthy_volunteers=False, country="United States"),

@@ -43,11 +43,20 @@ class _Landing:
         self.lines = lines
 
 
-@pytest.fixture(scope="module")
-def full(spark):
+class _Tables:
+    """Studies and locations as separate tables, as a loaded warehouse holds them."""
+
+    def __init__(self, full):
+        self.studies = full.studies.drop("site_countries")
+        self.locations = full.locations
+
+
+@pytest.fixture(scope="module", params=["one pass", "tables"])
+def full(spark, request):
     rows = [("phase1/r/page_00001.ndjson", "r", i + 1, _doc(*s)) for i, s in enumerate(STUDIES)]
     lines = spark.createDataFrame(rows, "source_key string, run_id string, line_no int, line string")
-    return FullLoad(_Landing(lines), listed=False)
+    fl = FullLoad(_Landing(lines), listed=False)
+    return fl if request.param == "one pass" else _Tables(fl)
 
 
 def rows(df):

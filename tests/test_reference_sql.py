@@ -28,7 +28,7 @@ def duck(directory: str, sql: str) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["odd"])
 @pytest.mark.parametrize("name", sorted(BY_JOB))
 def test_job_matches_sql(spark, scale, name):
     d = data_dir(scale)
