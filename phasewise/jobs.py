@@ -23,7 +23,7 @@ from phasewise.operators.versions import study_rows
 from phasewise.plans import dashboards as D
 from phasewise.plans import extract as X
 from phasewise.plans.load import NOT_NDJSON, SKIPPED, file_outcomes, load_files
-from phasewise.plans.model import FullLoad, Landing, as_timestamp
+from phasewise.plans.model import FullLoad, Landing, StoredTables, as_timestamp
 from phasewise.plans.warehouse import Warehouse
 from phasewise.plans.workspace import job_folder
 from phasewise.schemas import DATA_TABLES, DOCUMENT_DDL
@@ -161,9 +161,13 @@ intervention_mesh_terms = _child("intervention_mesh_terms")
 
 # -- loads ------------------------------------------------------------------
 
-def _warehouse(spark: SparkSession, data_dir: str, job: str, seeded: bool = True) -> Warehouse:
+def _warehouse(spark: SparkSession, data_dir: str, job: str, seeded: bool = True,
+               root: str | None = None) -> Warehouse:
+    """The warehouse a load writes: ``root`` when given (kept across runs;
+    its first load starts from the ledger left by earlier loads), else a new
+    one in the job's folder."""
     land = Landing(spark, data_dir)
-    return Warehouse(spark, f"{job_folder(spark, job)}/warehouse", land.ledger if seeded else None)
+    return Warehouse(spark, root or f"{job_folder(spark, job)}/warehouse", land.ledger if seeded else None)
 
 
 def _summary_row(spark: SparkSession, summary, run_id: str | None = None) -> DataFrame:
@@ -184,17 +188,18 @@ def _load(warehouse: Warehouse, land: Landing, prefix: str, run_id: str | None,
 
 
 def load_all(spark: SparkSession, data_dir: str, prefix: str = LS.DEFAULT_PREFIX, force: bool = False,
-             load_ts: Stamp = None) -> DataFrame:
-    """Incremental load of every pending page into a warehouse seeded with the ledger."""
+             load_ts: Stamp = None, warehouse: str | None = None) -> DataFrame:
+    """Incremental load of every pending page (into ``warehouse`` when given)."""
     land = Landing(spark, data_dir)
-    wh = _warehouse(spark, data_dir, "load_all")
+    wh = _warehouse(spark, data_dir, "load_all", root=warehouse)
     summary, _ = _load(wh, land, prefix, None, force, load_ts)
     return _summary_row(spark, summary)
 
 
 def force_reload_all(spark: SparkSession, data_dir: str, prefix: str = LS.DEFAULT_PREFIX,
-                     load_ts: Stamp = None) -> DataFrame:
-    return load_all(spark, data_dir, prefix, True, load_ts)
+                     load_ts: Stamp = None, warehouse: str | None = None) -> DataFrame:
+    """Reload every page whatever the ledger says."""
+    return load_all(spark, data_dir, prefix, True, load_ts, warehouse)
 
 
 def _first_run(land: Landing, prefix: str) -> str:
@@ -203,24 +208,25 @@ def _first_run(land: Landing, prefix: str) -> str:
 
 
 def load_run(spark: SparkSession, data_dir: str, run_id: str | None = None,
-             prefix: str = LS.DEFAULT_PREFIX, force: bool = False, load_ts: Stamp = None) -> DataFrame:
+             prefix: str = LS.DEFAULT_PREFIX, force: bool = False, load_ts: Stamp = None,
+             warehouse: str | None = None) -> DataFrame:
     """Load one run (default: the earliest landed run)."""
     land = Landing(spark, data_dir)
     run_id = run_id or _first_run(land, prefix)
-    wh = _warehouse(spark, data_dir, "load_run")
+    wh = _warehouse(spark, data_dir, "load_run", root=warehouse)
     summary, _ = _load(wh, land, prefix, run_id, force, load_ts)
     return _summary_row(spark, summary, run_id)
 
 
 def load_file(spark: SparkSession, data_dir: str, object_key: str | None = None, force: bool = False,
-              load_ts: Stamp = None) -> DataFrame:
+              load_ts: Stamp = None, warehouse: str | None = None) -> DataFrame:
     """Load one object key (default: the first listed page)."""
     land = Landing(spark, data_dir)
     key = object_key or LS.landing_files(land.listing).agg(F.min("object_key")).first()[0]
     schema = "object_key string, status string, reason string, studies_upserted int"
     if not key.endswith(LS.PAGE_SUFFIX):
         return spark.createDataFrame([(key, SKIPPED, NOT_NDJSON, None)], schema)
-    wh = _warehouse(spark, data_dir, "load_file")
+    wh = _warehouse(spark, data_dir, "load_file", root=warehouse)
     files = spark.createDataFrame([(key,)], "object_key string")
     _, outcomes = load_files(wh, files, land.lines, force=force, load_ts=as_timestamp(load_ts))
     return outcomes.select("object_key", "status", "reason", "studies_upserted")
@@ -340,7 +346,12 @@ def extract_cohort_run(spark: SparkSession, data_dir: str, run_id: str = "cohort
 
 # -- filters and portfolio reports over the full load -----------------------
 
-def _full(spark: SparkSession, data_dir: str) -> FullLoad:
+def _full(spark: SparkSession, data_dir: str, warehouse: str | None = None):
+    """The tables a report reads: those of a loaded warehouse when its folder
+    is given (the way to serve dashboards), else the tables a full load of
+    the landing area in ``data_dir`` would produce, built on the fly."""
+    if warehouse:
+        return StoredTables(Warehouse(spark, warehouse))
     return FullLoad(Landing(spark, data_dir))
 
 
@@ -384,49 +395,49 @@ def study_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.country_counts(fl.studies, fl.sites)
 
 
-def countries_completed(spark: SparkSession, data_dir: str) -> DataFrame:
-    fl = _full(spark, data_dir)
+def countries_completed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    fl = _full(spark, data_dir, warehouse)
     return R.countries_completed(fl.studies, fl.sites)
 
 
-def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.summary_stats(_full(spark, data_dir).studies)
+def summary_stats(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    return R.summary_stats(_full(spark, data_dir, warehouse).studies)
 
 
-def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.status_breakdown(_full(spark, data_dir).studies)
+def status_breakdown(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    return R.status_breakdown(_full(spark, data_dir, warehouse).studies)
 
 
-def studies_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.studies_by_year(_full(spark, data_dir).studies)
+def studies_by_year(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    return R.studies_by_year(_full(spark, data_dir, warehouse).studies)
 
 
-def sponsor_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.sponsor_class(_full(spark, data_dir).studies)
+def sponsor_class(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    return R.sponsor_class(_full(spark, data_dir, warehouse).studies)
 
 
-def fda_regulated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.fda_regulated(_full(spark, data_dir).studies)
+def fda_regulated(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    return R.fda_regulated(_full(spark, data_dir, warehouse).studies)
 
 
-def intervention_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.intervention_types(_full(spark, data_dir).child("study_interventions"))
+def intervention_types(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    return R.intervention_types(_full(spark, data_dir, warehouse).child("study_interventions"))
 
 
-def enrollment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.enrollment_distribution(_full(spark, data_dir).studies)
+def enrollment_distribution(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    return R.enrollment_distribution(_full(spark, data_dir, warehouse).studies)
 
 
-def top_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_conditions(_full(spark, data_dir).child("study_conditions"))
+def top_conditions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    return R.top_conditions(_full(spark, data_dir, warehouse).child("study_conditions"))
 
 
-def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_countries(_full(spark, data_dir).sites)
+def top_countries(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    return R.top_countries(_full(spark, data_dir, warehouse).sites)
 
 
-def recent_studies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.recent_studies(_full(spark, data_dir).studies)
+def recent_studies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    return R.recent_studies(_full(spark, data_dir, warehouse).studies)
 
 
 # -- duration reports -------------------------------------------------------
@@ -434,8 +445,8 @@ def recent_studies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _duration(report):
     def job(spark: SparkSession, data_dir: str, year: int | None = None,
             healthy_volunteers: bool | None = None, multicountry: bool = False,
-            country: str | None = None) -> DataFrame:
-        fl = _full(spark, data_dir)
+            country: str | None = None, warehouse: str | None = None) -> DataFrame:
+        fl = _full(spark, data_dir, warehouse)
         return report(fl.studies, fl.sites, _filters(year, healthy_volunteers, multicountry, country))
     job.__name__ = report.__name__
     job.__doc__ = report.__doc__
@@ -459,14 +470,14 @@ def duration_quantiles_approx(spark: SparkSession, data_dir: str, year: int | No
     return SK.duration_quantiles(pop)
 
 
-def duration_summary_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    fl = _full(spark, data_dir)
+def duration_summary_by_country(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    fl = _full(spark, data_dir, warehouse)
     return D.duration_summary_by_country(fl.studies, fl.sites)
 
 
-def request_duration_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    fl = _full(spark, data_dir)
-    return D.request_duration_summaries(fl.landing.requests, fl.studies, fl.sites)
+def request_duration_summaries(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    fl = _full(spark, data_dir, warehouse)
+    return D.request_duration_summaries(Landing(spark, data_dir).requests, fl.studies, fl.sites)
 
 
 def answer_dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,20 +493,32 @@ def _materialized_full_load(spark: SparkSession, data_dir: str, folder: str,
     return studies, tables
 
 
-def overview_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the eleven portfolio reports and publish each as JSON."""
+def overview_dashboard(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Run the eleven portfolio reports and publish each as JSON.
+
+    With ``warehouse`` the reports read that loaded warehouse; otherwise the
+    landing area is loaded on the fly into the job's folder first."""
     folder = job_folder(spark, "overview")
-    studies, tables = _materialized_full_load(
-        spark, data_dir, f"{folder}/tables", ["study_conditions", "study_locations", "study_interventions"])
+    children = ["study_conditions", "study_locations", "study_interventions"]
+    if warehouse:
+        stored = StoredTables(Warehouse(spark, warehouse))
+        studies, tables = stored.studies, {name: stored.child(name) for name in children}
+    else:
+        studies, tables = _materialized_full_load(spark, data_dir, f"{folder}/tables", children)
     return D.publish(D.overview_reports(studies, tables), f"{folder}/results")
 
 
 def duration_dashboard(spark: SparkSession, data_dir: str, year: int | None = None,
                        healthy_volunteers: bool | None = None, multicountry: bool = False,
-                       country: str | None = None) -> DataFrame:
-    """Run the five duration reports for one filter set and publish each as JSON."""
+                       country: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Run the five duration reports for one filter set and publish each as JSON
+    (over ``warehouse`` when given, else over an on-the-fly load)."""
     folder = job_folder(spark, "duration")
-    studies, tables = _materialized_full_load(spark, data_dir, f"{folder}/tables", ["study_locations"])
+    if warehouse:
+        stored = StoredTables(Warehouse(spark, warehouse))
+        studies, tables = stored.studies, {"study_locations": stored.locations}
+    else:
+        studies, tables = _materialized_full_load(spark, data_dir, f"{folder}/tables", ["study_locations"])
     reports = D.duration_reports(studies, tables["study_locations"],
                                  _filters(year, healthy_volunteers, multicountry, country))
     return D.publish(reports, f"{folder}/results")

@@ -99,3 +99,29 @@ class FullLoad:
     @property
     def locations(self) -> DataFrame:
         return self.child("study_locations")
+
+
+class StoredTables:
+    """The tables of a loaded warehouse, read from its current snapshot; the
+    same interface as ``FullLoad`` for the reports."""
+
+    def __init__(self, warehouse):
+        self.warehouse = warehouse
+        self.snapshot = warehouse.current()
+        if self.snapshot is None:
+            raise RuntimeError(f"no committed load in {warehouse.root}")
+
+    @cached_property
+    def studies(self) -> DataFrame:
+        return self.warehouse.table("studies", self.snapshot)
+
+    def child(self, name: str) -> DataFrame:
+        return self.warehouse.table(name, self.snapshot)
+
+    @property
+    def locations(self) -> DataFrame:
+        return self.child("study_locations")
+
+    @property
+    def sites(self) -> DataFrame:
+        return self.locations
