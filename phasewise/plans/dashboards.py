@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from phasewise.operators import reports as R
 from phasewise.operators.filters import DurationFilters, completed
 from phasewise.operators.requests import answer_requests
+from phasewise.plans.extract import JSON_OPTIONS
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -29,8 +30,8 @@ def publish(results: dict[str, DataFrame], out_dir: str) -> DataFrame:
 
     def run(name: str, df: DataFrame) -> tuple[str, int]:
         path = f"{out_dir}/{name}"
-        df.coalesce(1).write.json(path)
-        return name, spark.read.schema(df.schema).json(path).count()
+        df.coalesce(1).write.options(**JSON_OPTIONS).json(path)
+        return name, spark.read.schema(df.schema).options(**JSON_OPTIONS).json(path).count()
 
     # Independent reports run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(results)) as pool:

@@ -17,6 +17,9 @@ from phasewise.sources.ndjson import BLANK, classify_lines
 DEFAULT_PAGE_SIZE = 1000
 DEFAULT_PHASE = "PHASE1"
 
+# Manifests keep timestamps to the microsecond.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 MANIFEST_COLUMNS = ["run_timestamp", "phase_filter", "start_year_filter", "total_pages",
                     "total_records_fetched", "files", "completed_at"]
 MANIFEST_DDL = (
@@ -154,7 +157,7 @@ def extract_cohort_run(
           [f"{run_key}/{n}" for n in names], completed_at or dt.datetime.now(dt.timezone.utc))],
         MANIFEST_DDL,
     )
-    manifest.coalesce(1).write.json(f"{run_dir}/_manifest")
+    manifest.coalesce(1).write.options(**JSON_OPTIONS).json(f"{run_dir}/_manifest")
     return manifest
 
 
@@ -197,5 +200,6 @@ def run_manifests(listing: DataFrame, lines: DataFrame, prefix: str = DEFAULT_PR
 
 def write_manifests(manifests: DataFrame, out_dir: str) -> DataFrame:
     """Write one manifest per run (``run_timestamp=<run>/``) and read them back."""
-    manifests.write.partitionBy("run_timestamp").json(out_dir)
-    return manifests.sparkSession.read.schema(MANIFEST_DDL).json(out_dir).select(*MANIFEST_COLUMNS)
+    manifests.write.partitionBy("run_timestamp").options(**JSON_OPTIONS).json(out_dir)
+    return manifests.sparkSession.read.schema(MANIFEST_DDL).options(**JSON_OPTIONS).json(out_dir) \
+        .select(*MANIFEST_COLUMNS)
