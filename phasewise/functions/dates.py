@@ -24,3 +24,13 @@ def registry_date(raw: Column) -> Column:
     padded = (F.when(n == 10, s).when(n == 7, F.concat(s, F.lit("-01")))
               .when(n == 4, F.concat(s, F.lit("-01-01"))))
     return F.when(padded.rlike(_FULL) & ~padded.startswith("0000"), padded.try_cast("date"))
+
+
+def registry_date_sql(raw: str) -> str:
+    """The same rule as a SQL expression over the text expression ``raw``."""
+    from phasewise.functions.text import UNICODE_WHITESPACE_SQL
+
+    s = f"trim({raw}, {UNICODE_WHITESPACE_SQL})"
+    padded = f"(CASE length({s}) WHEN 10 THEN {s} WHEN 7 THEN {s} || '-01' WHEN 4 THEN {s} || '-01-01' END)"
+    return (f"(CASE WHEN regexp_full_match({padded}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"AND {padded} NOT LIKE '0000%' THEN try_strptime({padded}, '%Y-%m-%d')::DATE END)")

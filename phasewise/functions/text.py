@@ -24,3 +24,7 @@ def strip_text(col: Column) -> Column:
 def strip_to_null(col: Column) -> Column:
     """Strip both ends; text that is empty afterwards (or missing) becomes NULL."""
     return F.nullif(strip_text(col), F.lit(""))
+
+
+# The same characters as a SQL string expression, for statements of the rules in SQL.
+UNICODE_WHITESPACE_SQL = " || ".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from phasewise.schemas import CHILD_KEYS, CHILD_TABLES_DDL
 from phasewise.sources.landing import PAGE_SUFFIX
-from phasewise.sources.ndjson import BLANK, MALFORMED, MISSING_ID, VALID, classify_lines
+from phasewise.sources.ndjson import BLANK, CLASSIFIED_LINES_SQL, MALFORMED, MISSING_ID, VALID, classify_lines
 
 ID_LENGTH_LIMIT = 20
 
@@ -198,3 +198,47 @@ def notification_latency(events: DataFrame, accuracy: int = 10_000) -> DataFrame
         )
         .orderBy("day")
     )
+
+
+# -- the rules as SQL over the input tables -------------------------------------
+
+LANDING_RUN_SUMMARY_SQL = f"""
+WITH {CLASSIFIED_LINES_SQL}
+SELECT run_id, count(DISTINCT source_key) AS files, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'blank') AS blank_lines,
+       count(*) FILTER (WHERE status = 'malformed_json') AS malformed_lines,
+       count(*) FILTER (WHERE status = 'missing_id') AS missing_id_lines,
+       count(*) FILTER (WHERE status = 'valid') AS valid_records,
+       count(DISTINCT nct_id) AS distinct_ids
+FROM ided GROUP BY run_id ORDER BY run_id
+"""
+
+DUPLICATE_IDS_IN_FILE_SQL = f"""
+WITH {CLASSIFIED_LINES_SQL}
+SELECT source_key, nct_id, count(*) AS records, count(DISTINCT record) AS distinct_versions
+FROM ided WHERE status = 'valid' GROUP BY source_key, nct_id HAVING count(*) > 1
+"""
+
+ARRIVAL_RECONCILIATION_SQL = """
+WITH listed AS (SELECT DISTINCT object_key FROM landing_objects WHERE NOT ends_with(object_key, '/')),
+notified AS (
+  SELECT object_key, count(DISTINCT event_id) AS events, count(DISTINCT (event_id, received_at)) AS deliveries
+  FROM arrival_events GROUP BY object_key
+),
+keys AS (SELECT object_key FROM listed UNION SELECT object_key FROM notified)
+SELECT k.object_key,
+       k.object_key IN (SELECT object_key FROM listed) AS in_listing,
+       coalesce(n.events, 0) AS events, coalesce(n.deliveries, 0) AS deliveries,
+       k.object_key IN (SELECT source_key FROM ledger_entries) AS ledgered
+FROM keys k LEFT JOIN notified n USING (object_key)
+"""
+
+UNPROCESSED_ARRIVALS_SQL = """
+SELECT object_key, min(event_time) AS first_event_time, min(received_at) AS first_received_at,
+       count(DISTINCT (event_id, received_at)) AS deliveries
+FROM arrival_events
+WHERE ends_with(object_key, '.ndjson')
+  AND object_key IN (SELECT object_key FROM landing_objects)
+  AND object_key NOT IN (SELECT source_key FROM ledger_entries)
+GROUP BY object_key
+"""

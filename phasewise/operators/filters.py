@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phasewise.operators.versions import CURRENT_STUDIES_SQL
+
 
 @dataclass(frozen=True)
 class DurationFilters:
@@ -112,3 +114,10 @@ def country_counts(studies: DataFrame, locations: DataFrame) -> DataFrame:
     return studies.select("nct_id").join(counts, "nct_id", "left").select(
         "nct_id", F.coalesce(F.col("num_countries"), F.lit(0)).cast("bigint").alias("num_countries")
     )
+
+
+FILTER_COMPLETED_SQL = f"""
+WITH {CURRENT_STUDIES_SQL}
+SELECT nct_id, start_end FROM studies
+WHERE overall_status = 'COMPLETED' AND start_end IS NOT NULL AND start_end >= 0
+"""

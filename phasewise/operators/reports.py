@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phasewise.operators.filters import DurationFilters, country_counts, duration_population
+from phasewise.operators.versions import CURRENT_STUDIES_SQL
 
 STATUS_COUNTS = [
     ("completed", "COMPLETED"),
@@ -270,3 +271,35 @@ def sponsor_portfolio(studies: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("studies"), "sponsor")
     )
+
+
+STATUS_BREAKDOWN_SQL = f"""
+WITH {CURRENT_STUDIES_SQL}
+SELECT overall_status AS label, count(*) AS value FROM studies GROUP BY overall_status
+ORDER BY value DESC, label NULLS FIRST
+"""
+
+
+SPONSOR_CLASS_SQL = f"""
+WITH {CURRENT_STUDIES_SQL}
+SELECT coalesce(lead_sponsor_class, 'UNKNOWN') AS label, count(*) AS value
+FROM studies GROUP BY lead_sponsor_class ORDER BY value DESC, label
+"""
+
+
+DURATION_SUMMARY_SQL = f"""
+WITH {CURRENT_STUDIES_SQL}
+SELECT count(*) AS total_studies, CAST(round(avg(start_end)) AS BIGINT) AS avg_duration_days,
+       quantile_cont(start_end, 0.5) AS median_duration_days,
+       min(start_end) AS min_duration_days, max(start_end) AS max_duration_days
+FROM studies WHERE overall_status = 'COMPLETED' AND start_end IS NOT NULL AND start_end >= 0
+"""
+
+
+DURATION_BY_SPONSOR_SQL = f"""
+WITH {CURRENT_STUDIES_SQL}
+SELECT coalesce(lead_sponsor_class, 'UNKNOWN') AS sponsor_class, count(*) AS studies,
+       CAST(round(avg(start_end)) AS BIGINT) AS avg_duration_days
+FROM studies WHERE overall_status = 'COMPLETED' AND start_end IS NOT NULL AND start_end >= 0
+GROUP BY 1 ORDER BY avg_duration_days DESC, sponsor_class
+"""

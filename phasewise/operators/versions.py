@@ -14,9 +14,17 @@ repeated versions of one id are cut down map-side.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from phasewise.functions.dates import registry_date_sql
 from phasewise.functions.text import strip_text
 from phasewise.operators.flatten import study_columns, study_duration
-from phasewise.sources.ndjson import DOCUMENT_DDL, VALID, classify_lines, once_per_row, parse_strict
+from phasewise.sources.ndjson import (
+    CLASSIFIED_LINES_SQL,
+    DOCUMENT_DDL,
+    VALID,
+    classify_lines,
+    once_per_row,
+    parse_strict,
+)
 
 
 def pick_winners(valid: DataFrame, loaded_last: Column | None = None) -> DataFrame:
@@ -89,3 +97,33 @@ def study_rows(documents: DataFrame, load_ts: Column, with_sites: bool = False)
         load_ts.cast("timestamp").alias("created_at"),
         load_ts.cast("timestamp").alias("updated_at"),
     )
+
+
+def _doc_text(path: str) -> str:
+    return f"json_extract_string(record, '{path}')"
+
+
+# Common table expressions ending in ``studies``: the current version of every
+# study among the listed page files, with the columns the SQL statements of
+# the reports read.
+CURRENT_STUDIES_SQL = CLASSIFIED_LINES_SQL + f""",
+pages AS (
+  SELECT object_key FROM landing_objects
+  WHERE starts_with(object_key, 'phase1/') AND ends_with(object_key, '.ndjson')
+),
+ranked AS (
+  SELECT i.*, {registry_date_sql(_doc_text('$.protocolSection.statusModule.lastUpdatePostDateStruct.date'))} AS lupd,
+         row_number() OVER (PARTITION BY nct_id ORDER BY source_key DESC, lupd DESC NULLS LAST,
+                            sha256(line) DESC, line_no DESC) AS rn
+  FROM ided i WHERE status = 'valid' AND source_key IN (SELECT object_key FROM pages)
+),
+studies AS (
+  SELECT nct_id,
+         {_doc_text('$.protocolSection.statusModule.overallStatus')} AS overall_status,
+         {_doc_text('$.protocolSection.sponsorCollaboratorsModule.leadSponsor.class')} AS lead_sponsor_class,
+         {registry_date_sql(_doc_text('$.protocolSection.statusModule.startDateStruct.date'))} AS start_date,
+         {registry_date_sql(_doc_text('$.protocolSection.statusModule.completionDateStruct.date'))}
+           AS completion_date,
+         (completion_date - start_date) AS start_end
+  FROM ranked WHERE rn = 1
+)"""

@@ -70,3 +70,18 @@ def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
 def page_lines(lines: DataFrame) -> DataFrame:
     """Lines of every landed page file, judged by key suffix alone."""
     return lines.filter(F.col("source_key").endswith(PAGE_SUFFIX))
+
+
+# The listing rules as SQL over ``landing_objects`` and ``ledger_entries``.
+LANDING_FILES_SQL = """
+SELECT object_key, size_bytes FROM landing_objects
+WHERE starts_with(object_key, 'phase1/') AND ends_with(object_key, '.ndjson')
+ORDER BY object_key
+"""
+
+PENDING_FILES_SQL = """
+SELECT object_key FROM landing_objects
+WHERE starts_with(object_key, 'phase1/') AND ends_with(object_key, '.ndjson')
+  AND object_key NOT IN (SELECT source_key FROM ledger_entries)
+ORDER BY object_key
+"""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from phasewise.functions.coerce import json_string_only
 from phasewise.functions.dates import registry_date
-from phasewise.functions.text import strip_text
+from phasewise.functions.text import UNICODE_WHITESPACE_SQL, strip_text
 from phasewise.schemas import DOCUMENT_DDL, IDENTITY_DDL
 
 # Name of the wrapper's marker member; a text that is one complete JSON value
@@ -139,3 +139,40 @@ def valid_records(lines: DataFrame) -> DataFrame:
         .filter(F.col("status") == VALID)
         .select("source_key", "line_no", "nct_id")
     )
+
+
+# -- the rules as SQL, over the table ``registry_lines`` -----------------------
+
+_ID_PATH = "$.protocolSection.identificationModule.nctId"
+
+# Common table expressions ``classified`` and ``ided``: every landed line with
+# its class and study id.
+CLASSIFIED_LINES_SQL = f"""
+classified AS (
+  SELECT source_key, run_id, line_no, line, s AS record,
+         CASE WHEN s = '' THEN 'blank'
+              WHEN NOT json_valid(s) THEN 'malformed_json'
+              WHEN json_type(s, '{_ID_PATH}') = 'VARCHAR' AND json_extract_string(s, '{_ID_PATH}') <> ''
+                THEN 'valid'
+              ELSE 'missing_id' END AS status
+  FROM (SELECT *, trim(line, {UNICODE_WHITESPACE_SQL}) AS s FROM registry_lines)
+),
+ided AS (
+  SELECT *, CASE WHEN status = 'valid' THEN json_extract_string(record, '{_ID_PATH}') END AS nct_id
+  FROM classified
+)"""
+
+NDJSON_SCAN_SQL = f"""
+WITH {CLASSIFIED_LINES_SQL}
+SELECT source_key, line_no, nct_id, record FROM ided WHERE status IN ('valid', 'missing_id')
+"""
+
+REJECTED_RECORDS_SQL = f"""
+WITH {CLASSIFIED_LINES_SQL}
+SELECT source_key, line_no, status AS reason, line FROM ided WHERE status IN ('malformed_json', 'missing_id')
+"""
+
+VALID_RECORDS_SQL = f"""
+WITH {CLASSIFIED_LINES_SQL}
+SELECT source_key, line_no, nct_id FROM ided WHERE status = 'valid'
+"""

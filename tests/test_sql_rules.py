@@ -6,9 +6,28 @@ import duckdb
 import pytest
 
 from phasewise import jobs
-from phasewise.reference_sql import BY_JOB
+from phasewise.operators import audit, filters, reports
+from phasewise.sources import landing, ndjson
 from tests.conftest import data_dir
 
+# Each job with the SQL statement of its rules, kept beside the job's code.
+BY_JOB = {
+    "ndjson_scan": ndjson.NDJSON_SCAN_SQL,
+    "rejected_records": ndjson.REJECTED_RECORDS_SQL,
+    "valid_records": ndjson.VALID_RECORDS_SQL,
+    "landing_files": landing.LANDING_FILES_SQL,
+    "pending_files": landing.PENDING_FILES_SQL,
+    "landing_run_summary": audit.LANDING_RUN_SUMMARY_SQL,
+    "duplicate_ids_in_file": audit.DUPLICATE_IDS_IN_FILE_SQL,
+    "arrival_reconciliation": audit.ARRIVAL_RECONCILIATION_SQL,
+    "unprocessed_arrivals": audit.UNPROCESSED_ARRIVALS_SQL,
+    "status_breakdown": reports.STATUS_BREAKDOWN_SQL,
+    "sponsor_class": reports.SPONSOR_CLASS_SQL,
+    "duration_summary": reports.DURATION_SUMMARY_SQL,
+    "duration_by_sponsor": reports.DURATION_BY_SPONSOR_SQL,
+    "filter_completed": filters.FILTER_COMPLETED_SQL,
+}
+
 TABLES = ["registry_lines", "landing_objects", "ledger_entries", "arrival_events"]
 
 
