@@ -45,6 +45,7 @@ class LoadSummary:
     files_processed: int
     files_skipped: int
     studies_upserted: int
+    files_loaded: int = 0
 
 
 def file_outcomes(files: DataFrame, ledger: DataFrame, scan: DataFrame, force: bool) -> DataFrame:
@@ -78,8 +79,9 @@ def summarize(outcomes: DataFrame) -> LoadSummary:
         F.count_if(F.coalesce(F.col("reason"), F.lit("")) != ALREADY_PROCESSED).alias("processed"),
         F.count_if(F.col("reason") == ALREADY_PROCESSED).alias("skipped"),
         F.coalesce(F.sum("studies_upserted"), F.lit(0)).alias("upserted"),
+        F.count_if(F.col("status") == OK).alias("loaded"),
     ).first()
-    return LoadSummary(int(row["processed"]), int(row["skipped"]), int(row["upserted"]))
+    return LoadSummary(int(row["processed"]), int(row["skipped"]), int(row["upserted"]), int(row["loaded"]))
 
 
 def merge_studies(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -153,11 +155,25 @@ def load_files(
     loaded = outcomes.filter(F.col("status") == OK).select(F.col("object_key").alias("source_key"))
     info = {"files_processed": summary.files_processed, "files_skipped": summary.files_skipped,
             "studies_upserted": summary.studies_upserted}
-    if summary.files_processed == 0:
+    rejected = scan.join(touched, "source_key", "left_semi") \
+        .filter(F.col("status").isin(MALFORMED, MISSING_ID)) \
+        .select("source_key", "line_no", F.col("status").alias("reason"), "line")
+    quarantine = warehouse.table("rejected_lines", base)
+    kept = quarantine.join(touched, "source_key", "left_anti")
+    if summary.files_loaded == 0:
+        # No file loads, so no data table changes; only the quarantine of the
+        # files looked at (and any extra tables) may.
+        changed = False
+        if not rejected.isEmpty() or not quarantine.join(touched, "source_key", "left_semi").isEmpty():
+            writer.write("rejected_lines", kept.unionByName(rejected))
+            notify("rejected_lines")
+            changed = True
         if extra_tables is not None:
             for name, df in extra_tables(outcomes).items():
                 writer.write(name, df)
                 notify(name)
+            changed = True
+        if changed:
             writer.commit(info, stream)
         return summary, outcomes
 
@@ -176,10 +192,6 @@ def load_files(
     for name in CHILD_BUILDERS:
         notify(name)
 
-    rejected = scan.join(touched, "source_key", "left_semi") \
-        .filter(F.col("status").isin(MALFORMED, MISSING_ID)) \
-        .select("source_key", "line_no", F.col("status").alias("reason"), "line")
-    kept = warehouse.table("rejected_lines", base).join(touched, "source_key", "left_anti")
     writer.write("rejected_lines", kept.unionByName(rejected))
     notify("rejected_lines")
     if extra_tables is not None:
