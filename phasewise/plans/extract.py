@@ -75,12 +75,20 @@ def paged_ndjson_export(documents: DataFrame, run_dir: str, page_size: int = DEF
     nothing.  No input writes no file.  Returns the page file names in order.
     """
     spark = documents.sparkSession
-    if documents.isEmpty():
+    # Stage the documents once: counting them and writing the pages then read
+    # the staged copy instead of recomputing how the documents were chosen.
+    staged_dir = f"{run_dir}/_documents"
+    documents.select("nct_id", "document").write.parquet(staged_dir)
+    staged = spark.read.parquet(staged_dir)
+    rows = staged.count()
+    fs, staged_path = _fs(spark, staged_dir)
+    if rows == 0:
+        fs.delete(staged_path, True)
         return []
-    pages = max(1, math.ceil(documents.count() / page_size))
+    pages = max(1, math.ceil(rows / page_size))
     parts_dir = f"{run_dir}/_parts"
     (
-        documents.repartitionByRange(pages, "nct_id")
+        staged.repartitionByRange(pages, "nct_id")
         .sortWithinPartitions("nct_id")
         .select("document")
         .write.option("maxRecordsPerFile", page_size)
@@ -98,6 +106,7 @@ def paged_ndjson_export(documents: DataFrame, run_dir: str, page_size: int = DEF
                   jvm.org.apache.hadoop.fs.Path(f"{run_dir}/{name}"))
         names.append(name)
     fs.delete(parts, True)
+    fs.delete(staged_path, True)
     return names
 
 
