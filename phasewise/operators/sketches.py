@@ -70,7 +70,9 @@ def heavy_hitters(values: DataFrame, column: str, k: int = 15, epsilon: float =
     # Defined inside so that it is shipped to the Python workers by value.
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             summary = summary.add(batch["label"].dropna().value_counts(), fill_value=0)
             if len(summary) > capacity:
                 # Keep the largest counters after subtracting the
@@ -78,16 +80,18 @@ def heavy_hitters(values: DataFrame, column: str, k: int = 15, epsilon: float =
                 ordered = summary.sort_values(ascending=False)
                 kept = ordered.iloc[:capacity] - ordered.iloc[capacity]
                 summary = kept[kept > 0]
-        yield pd.DataFrame({"label": summary.index.astype(object),
-                            "value": summary.values.astype("int64")})
+        # The task's row count travels as one more row, under a NULL label.
+        yield pd.DataFrame({"label": list(summary.index.astype(object)) + [None],
+                            "value": list(summary.values.astype("int64")) + [rows]})
 
     partial = values.select(F.col(column).alias("label")).mapInPandas(fold, "label string, value bigint")
     # Summing per-task summaries keeps the bound: each task undercounts a
     # value by at most its own rows / (capacity + 1).
     merged = partial.groupBy("label").agg(F.sum("value").alias("value"))
-    rows = values.agg(F.count(F.lit(1))).scalar()
+    # The row total comes from the same merged summaries (one pass over the data).
+    rows = merged.filter(F.col("label").isNull()).agg(F.sum("value")).scalar()
     return (
-        merged.filter(F.col("value") >= rows / k - rows * epsilon)
+        merged.filter(F.col("label").isNotNull() & (F.col("value") >= rows / k - rows * epsilon))
         .orderBy(F.desc("value"), "label")
         .limit(k)
         .select("label", F.col("value").cast("bigint"))
