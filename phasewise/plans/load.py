@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from phasewise.operators.children import CHILD_BUILDERS
 from phasewise.operators.versions import pick_winners, study_rows, with_documents
 from phasewise.plans.warehouse import Warehouse
-from phasewise.schemas import STUDIES_DDL
+from phasewise.schemas import table_schema
 from phasewise.sources.ndjson import MALFORMED, MISSING_ID, VALID, classify_lines
 
 OK = "ok"
@@ -87,7 +87,7 @@ def summarize(outcomes: DataFrame) -> LoadSummary:
 def merge_studies(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert by ``nct_id``: an incoming row replaces every column, NULLs too,
     keeps the stored ``created_at`` and sets ``updated_at``; nothing is deleted."""
-    columns = [c.strip().split(" ")[0] for c in STUDIES_DDL.split(",")]
+    columns = table_schema("studies").fieldNames()
     old = current.alias("old")
     new = incoming.withColumn("_incoming", F.lit(True)).alias("new")
     joined = old.join(new, F.col("old.nct_id") == F.col("new.nct_id"), "full_outer")
