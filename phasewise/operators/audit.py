@@ -3,7 +3,7 @@ run totals and reconciliation of the listing with notifications and ledger."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phasewise.schemas import CHILD_KEYS, CHILD_TABLES_DDL
@@ -65,25 +65,29 @@ def duplicate_ids_in_file(lines: DataFrame) -> DataFrame:
 def version_rollbacks(page_lines: DataFrame) -> DataFrame:
     """Studies whose current row is older than a version already landed.
 
-    One shuffle on ``nct_id``: the same window partition ranks the versions
-    (the winner, as a load picks it) and finds the newest update date with
-    the greatest key holding it.
+    One aggregation per ``nct_id`` with partial aggregation before the
+    shuffle, so a study repeated across very many lines is not one hot task:
+    the winner is the greatest (key, update date with NULL lowest, line hash,
+    line number), as a load picks it, and the newest version is the greatest
+    (update date, key).
     """
     valid = classify_lines(page_lines).filter(F.col("status") == VALID)
-    by_id = Window.partitionBy("nct_id")
-    ranking = by_id.orderBy(F.col("source_key").desc(), F.col("last_update_post_date").desc_nulls_last(),
-                            F.sha2(F.col("line"), 256).desc(), F.col("line_no").desc())
-    ranked = valid.select(
-        "nct_id", "source_key", "last_update_post_date",
-        F.row_number().over(ranking).alias("rank"),
-        F.max(F.struct(F.col("last_update_post_date"), F.col("source_key"))).over(by_id).alias("n"),
+    lupd = F.col("last_update_post_date")
+    winner = F.struct(
+        F.col("source_key").alias("source_key"),
+        lupd.isNotNull().alias("dated"),
+        lupd.alias("update_date"),
+        F.sha2(F.col("line"), 256).alias("line_hash"),
+        F.col("line_no").alias("line_no"),
     )
-    joined = ranked.filter(F.col("rank") == 1).select(
+    newest = F.struct(lupd.alias("update_date"), F.col("source_key").alias("source_key"))
+    per_study = valid.groupBy("nct_id").agg(F.max(winner).alias("w"), F.max(newest).alias("n"))
+    joined = per_study.select(
         "nct_id",
-        F.col("source_key").alias("winner_source_key"),
-        F.col("last_update_post_date").alias("winner_update_date"),
+        F.col("w.source_key").alias("winner_source_key"),
+        F.col("w.update_date").alias("winner_update_date"),
         F.col("n.source_key").alias("newest_source_key"),
-        F.col("n.last_update_post_date").alias("newest_update_date"),
+        F.col("n.update_date").alias("newest_update_date"),
     )
     return joined.filter(
         F.col("newest_update_date").isNotNull()
