@@ -158,3 +158,27 @@ def test_seeded_ledger_skips_files(spark, tmp_path):
     assert [r.nct_id for r in wh.table("studies").collect()] == ["Y"]
     assert load(wh, landing, force=True) == (2, 0, 2)
     assert wh.table("studies").filter(F.col("nct_id") == "X").count() == 1
+
+
+def test_single_file_outcomes(spark, tmp_path):
+    # Invented files: one without ids, one blank, one already in the ledger.
+    no_ids = "phase1/20240122T060000Z/page_00001.ndjson"
+    blank = "phase1/20240129T060000Z/page_00001.ndjson"
+    files = {RUN1: [doc("X")], no_ids: ["{}", '{"protocolSection": {}}'], blank: ["  ", "{bad"]}
+    landing = Landing(spark, files)
+    seed = spark.createDataFrame([(RUN1, 1, None)], "source_key string, studies_upserted int, processed_at timestamp")
+    wh = Warehouse(spark, str(tmp_path / "wh"), seed)
+
+    def one(key, force=False):
+        keys = spark.createDataFrame([(key,)], "object_key string")
+        _, outcomes = load_files(wh, keys, landing.lines, force=force, load_ts=as_timestamp("2024-03-01"))
+        return tuple(outcomes.select("status", "reason", "studies_upserted").first())
+
+    assert one(RUN1) == ("skipped", "Already processed", None)
+    assert one(blank) == ("skipped", "Empty file", None)
+    assert one(no_ids) == ("ok", None, 0)
+    assert one(RUN1, force=True) == ("ok", None, 1)
+    ledger = {r.source_key: r.studies_upserted for r in wh.table("processed_files").collect()}
+    assert ledger == {RUN1: 1, no_ids: 0}
+    assert {(r.source_key, r.reason) for r in wh.table("rejected_lines").collect()} == {
+        (blank, "malformed_json"), (no_ids, "missing_id")}
