@@ -232,6 +232,17 @@ def load_file(spark: SparkSession, data_dir: str, object_key: str | None = None,
     return outcomes.select("object_key", "status", "reason", "studies_upserted")
 
 
+def warehouse_tables(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Create the warehouse tables if absent (a second call changes nothing)
+    and describe them: name, column definitions and rows."""
+    wh = _warehouse(spark, data_dir, "tables", root=warehouse)
+    snapshot = wh.create_tables()
+    names = [*DATA_TABLES, "rejected_lines", "processed_files"]
+    rows = [(name, wh.table(name, snapshot).schema.simpleString(), wh.table(name, snapshot).count())
+            for name in names]
+    return spark.createDataFrame(rows, "table_name string, columns string, row_count bigint")
+
+
 def full_warehouse(spark: SparkSession, data_dir: str, load_ts: Stamp = None, seeded: bool = True) -> Warehouse:
     """A warehouse holding a forced load of every landed page."""
     land = Landing(spark, data_dir)

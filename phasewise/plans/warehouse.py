@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phasewise.schemas import TABLE_DDL, table_schema
+from phasewise.schemas import DATA_TABLES, TABLE_DDL, table_schema
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -96,6 +96,21 @@ class Warehouse:
             )
         return self.spark.createDataFrame([], table_schema(name))
 
+    def create_tables(self) -> Snapshot:
+        """Create the warehouse tables if absent (safe to repeat).
+
+        A warehouse without a committed snapshot gets a first one holding the
+        empty data tables, the quarantine and the file ledger (the seed
+        ledger when there is one); an existing warehouse is left as it is.
+        """
+        current = self.current()
+        if current is not None:
+            return current
+        writer = self.begin()
+        for name in [*DATA_TABLES, "rejected_lines", "processed_files"]:
+            writer.write(name, self.table(name))
+        return writer.commit({"created": True})
+
     # -- writing ---------------------------------------------------------
 
     def begin(self) -> SnapshotWriter:

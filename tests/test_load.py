@@ -182,3 +182,14 @@ def test_single_file_outcomes(spark, tmp_path):
     assert ledger == {RUN1: 1, no_ids: 0}
     assert {(r.source_key, r.reason) for r in wh.table("rejected_lines").collect()} == {
         (blank, "malformed_json"), (no_ids, "missing_id")}
+
+
+def test_create_tables_is_idempotent(spark, tmp_path):
+    seed = spark.createDataFrame([(RUN1, 3, None)], "source_key string, studies_upserted int, processed_at timestamp")
+    wh = Warehouse(spark, str(tmp_path / "wh"), seed)
+    first = wh.create_tables()
+    assert wh.create_tables().number == first.number
+    assert wh.table("studies").count() == 0
+    assert [tuple(r) for r in wh.table("processed_files").collect()] == [(RUN1, 3, None)]
+    landing = Landing(spark, {RUN1: [doc("X")], RUN2: [doc("Y")]})
+    assert load(wh, landing) == (1, 1, 1)
