@@ -43,6 +43,7 @@ def _filters(year=None, healthy_volunteers=None, multicountry=False, country=Non
 # -- landing and scanning ---------------------------------------------------
 
 def ndjson_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every landed line: blank and malformed lines skipped, repeats kept."""
     return NJ.ndjson_scan(Landing(spark, data_dir).lines)
 
 
@@ -53,16 +54,19 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that carry a non-empty study id (repeats kept)."""
     return NJ.valid_records(Landing(spark, data_dir).lines)
 
 
 def landing_files(spark: SparkSession, data_dir: str, prefix: str = LS.DEFAULT_PREFIX,
                   run_id: str | None = None) -> DataFrame:
+    """Listed page files under a prefix or one run, in key order; none is an error."""
     return LS.landing_files(Landing(spark, data_dir).listing, prefix, run_id)
 
 
 def pending_files(spark: SparkSession, data_dir: str, prefix: str = LS.DEFAULT_PREFIX,
                   force: bool = False) -> DataFrame:
+    """Listed page files not yet in the ledger (all of them when forced)."""
     land = Landing(spark, data_dir)
     files = LS.landing_files(land.listing, prefix).select("object_key")
     if not force:
@@ -73,6 +77,7 @@ def pending_files(spark: SparkSession, data_dir: str, prefix: str = LS.DEFAULT_P
 
 def load_summary(spark: SparkSession, data_dir: str, prefix: str = LS.DEFAULT_PREFIX,
                  force: bool = False) -> DataFrame:
+    """Per page file: loaded with its count of distinct ids, or skipped as ledgered or empty."""
     land = Landing(spark, data_dir)
     files = LS.landing_files(land.listing, prefix).select("object_key")
     scan = NJ.classify_lines(LS.lines_of(land.lines, files))
@@ -83,19 +88,23 @@ def load_summary(spark: SparkSession, data_dir: str, prefix: str = LS.DEFAULT_PR
 
 
 def landing_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: files, lines, and lines that are blank, malformed, id-less or valid."""
     return A.landing_run_summary(Landing(spark, data_dir).lines).orderBy("run_id")
 
 
 def duplicate_ids_in_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids with several records in one file, and how many distinct texts they have."""
     return A.duplicate_ids_in_file(Landing(spark, data_dir).lines)
 
 
 def arrival_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing, notifications and ledger side by side for every known object key."""
     land = Landing(spark, data_dir)
     return A.arrival_reconciliation(land.listing, land.events, land.ledger)
 
 
 def unprocessed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notified page files that exist but are not in the ledger yet."""
     land = Landing(spark, data_dir)
     return A.unprocessed_arrivals(land.listing, land.events, land.ledger)
 
@@ -115,26 +124,31 @@ def _valid_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid record projected to the 44 study columns."""
     docs = _valid_documents(spark, data_dir)
     return docs.select("source_key", "line_no", "nct_id", *study_columns(F.col("doc")))
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven registry dates of every valid record, normalised."""
     docs = _valid_documents(spark, data_dir)
     return docs.select("source_key", "line_no", *date_columns(F.col("doc")))
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary, description and eligibility texts of every valid record, stripped."""
     docs = _valid_documents(spark, data_dir)
     return docs.select("source_key", "line_no", *text_columns(F.col("doc")))
 
 
 def study_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from start to completion of every current study (may be NULL or negative)."""
     return FullLoad(Landing(spark, data_dir), listed=False).studies.select("nct_id", "start_end")
 
 
 def cohort_filter(spark: SparkSession, data_dir: str, phase: str = X.DEFAULT_PHASE,
                   start_year: str | None = None) -> DataFrame:
+    """Current studies listing a phase, optionally starting on or after a year."""
     docs = FullLoad(Landing(spark, data_dir), listed=False).documents
     return X.cohort(docs, phase, start_year).select("nct_id")
 
@@ -252,10 +266,12 @@ def full_warehouse(spark: SparkSession, data_dir: str, load_ts: Stamp = None, se
 
 
 def upsert_studies(spark: SparkSession, data_dir: str, load_ts: Stamp = None) -> DataFrame:
+    """The studies table after loading every page, in key order, into an empty warehouse."""
     return full_warehouse(spark, data_dir, load_ts, seeded=False).table("studies")
 
 
 def replace_children(spark: SparkSession, data_dir: str, load_ts: Stamp = None) -> DataFrame:
+    """Child rows per table and study after a full load, each from the study's winning record."""
     wh = full_warehouse(spark, data_dir, load_ts, seeded=False)
     counts = [wh.table(name).groupBy("nct_id").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "nct_id", "row_count") for name in CHILD_BUILDERS]
@@ -266,6 +282,7 @@ def replace_children(spark: SparkSession, data_dir: str, load_ts: Stamp = None)
 
 
 def file_ledger(spark: SparkSession, data_dir: str, force: bool = False, load_ts: Stamp = None) -> DataFrame:
+    """The file ledger after an incremental load that starts from the ledger left by earlier loads."""
     land = Landing(spark, data_dir)
     wh = _warehouse(spark, data_dir, "file_ledger")
     _load(wh, land, LS.DEFAULT_PREFIX, None, force, load_ts)
@@ -273,6 +290,7 @@ def file_ledger(spark: SparkSession, data_dir: str, force: bool = False, load_ts
 
 
 def integrity_audit(spark: SparkSession, data_dir: str, load_ts: Stamp = None) -> DataFrame:
+    """Key, not-null, foreign-key and id-length violations of a fully loaded warehouse."""
     wh = full_warehouse(spark, data_dir, load_ts)
     tables = {name: wh.table(name) for name in [*DATA_TABLES, "processed_files"]}
     return A.integrity_audit(tables)
@@ -322,6 +340,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, load_ts: Stamp = None) ->
 
 
 def stream_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines quarantined while the landed lines stream in, then read back."""
     folder = job_folder(spark, "stream_quarantine")
     lines = _stream_of(spark, data_dir, "registry_lines")
     start_quarantine(lines, f"{folder}/rejected_lines", f"{folder}/checkpoint").awaitTermination()
@@ -329,6 +348,7 @@ def stream_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies per status kept current while the landed lines stream in."""
     folder = job_folder(spark, "stream_status")
     counts = Warehouse(spark, f"{folder}/counts")
     lines = _stream_of(spark, data_dir, "registry_lines")
@@ -350,6 +370,7 @@ def paged_ndjson_export(spark: SparkSession, data_dir: str, page_size: int = X.D
 def extract_cohort_run(spark: SparkSession, data_dir: str, run_id: str = "cohort",
                        start_year: str | None = None, page_size: int = X.DEFAULT_PAGE_SIZE,
                        completed_at: dt.datetime | None = None) -> DataFrame:
+    """Land the current Phase 1 cohort as a new run of NDJSON pages; returns its manifest."""
     root = f"{job_folder(spark, 'extract')}/landing"
     return X.extract_cohort_run(Landing(spark, data_dir).lines, root, run_id, start_year=start_year,
                                 page_size=page_size, completed_at=completed_at)
@@ -367,22 +388,26 @@ def _full(spark: SparkSession, data_dir: str, warehouse: str | None = None):
 
 
 def filter_completed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed studies with a known, non-negative duration."""
     return FL.completed(_full(spark, data_dir).studies).select("nct_id", "start_end")
 
 
 def filter_completion_year(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Completed studies that completed in a given year (all when unset)."""
     pop = FL.completed(_full(spark, data_dir).studies)
     return FL.completion_in_year(pop, year).select("nct_id")
 
 
 def filter_healthy_volunteers(spark: SparkSession, data_dir: str,
                               healthy_volunteers: bool | None = None) -> DataFrame:
+    """Completed studies by whether they accept healthy volunteers (all when unset)."""
     pop = FL.completed(_full(spark, data_dir).studies)
     return FL.healthy_volunteers_is(pop, healthy_volunteers).select("nct_id")
 
 
 def filter_geography(spark: SparkSession, data_dir: str, multicountry: bool = False,
                      country: str | None = None) -> DataFrame:
+    """Completed studies with sites in several countries, or with a site in one country."""
     fl = _full(spark, data_dir)
     return FL.geography(FL.completed(fl.studies), fl.sites, multicountry, country).select("nct_id")
 
@@ -397,57 +422,70 @@ def filter_country(spark: SparkSession, data_dir: str, country: str | None = Non
 
 
 def filter_multicountry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed studies with sites in more than one known country."""
     fl = _full(spark, data_dir)
     return FL.multicountry(FL.completed(fl.studies), fl.sites).select("nct_id")
 
 
 def study_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct known site countries of every current study (0 without sites)."""
     fl = _full(spark, data_dir)
     return FL.country_counts(fl.studies, fl.sites)
 
 
 def countries_completed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Sorted country choices: countries where completed studies have sites."""
     fl = _full(spark, data_dir, warehouse)
     return R.countries_completed(fl.studies, fl.sites)
 
 
 def summary_stats(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Portfolio totals: studies, five status counts and three flag counts."""
     return R.summary_stats(_full(spark, data_dir, warehouse).studies)
 
 
 def status_breakdown(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Studies per overall status, largest first."""
     return R.status_breakdown(_full(spark, data_dir, warehouse).studies)
 
 
 def studies_by_year(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Studies per start year from 1990 to 2030."""
     return R.studies_by_year(_full(spark, data_dir, warehouse).studies)
 
 
 def sponsor_class(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Studies per lead sponsor class; a missing class shows as UNKNOWN."""
     return R.sponsor_class(_full(spark, data_dir, warehouse).studies)
 
 
 def fda_regulated(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Studies regulated as a drug by the US regulator against those that are not."""
     return R.fda_regulated(_full(spark, data_dir, warehouse).studies)
 
 
 def intervention_types(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Intervention rows per type; a missing type shows as UNKNOWN."""
     return R.intervention_types(_full(spark, data_dir, warehouse).child("study_interventions"))
 
 
 def enrollment_distribution(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Studies per enrollment size bucket, smallest first."""
     return R.enrollment_distribution(_full(spark, data_dir, warehouse).studies)
 
 
 def top_conditions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The fifteen most frequent condition names."""
     return R.top_conditions(_full(spark, data_dir, warehouse).child("study_conditions"))
 
 
 def top_countries(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The fifteen countries with the most distinct studies having a site there."""
     return R.top_countries(_full(spark, data_dir, warehouse).sites)
 
 
 def recent_studies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The 25 studies with the latest start dates."""
     return R.recent_studies(_full(spark, data_dir, warehouse).studies)
 
 
@@ -475,6 +513,7 @@ duration_share_of_max = _duration(R.duration_share_of_max)
 def duration_quantiles_approx(spark: SparkSession, data_dir: str, year: int | None = None,
                               healthy_volunteers: bool | None = None, multicountry: bool = False,
                               country: str | None = None) -> DataFrame:
+    """Approximate duration quantiles of the filtered completed population."""
     fl = _full(spark, data_dir)
     pop = FL.duration_population(fl.studies, fl.sites,
                                  _filters(year, healthy_volunteers, multicountry, country))
@@ -482,16 +521,19 @@ def duration_quantiles_approx(spark: SparkSession, data_dir: str, year: int | No
 
 
 def duration_summary_by_country(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Duration summary for every country choice at once."""
     fl = _full(spark, data_dir, warehouse)
     return D.duration_summary_by_country(fl.studies, fl.sites)
 
 
 def request_duration_summaries(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Duration summary for every distinct filter set users requested."""
     fl = _full(spark, data_dir, warehouse)
     return D.request_duration_summaries(Landing(spark, data_dir).requests, fl.studies, fl.sites)
 
 
 def answer_dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged dashboard requests decoded as the endpoint answers them."""
     return answer_requests(Landing(spark, data_dir).requests)
 
 
@@ -538,32 +580,39 @@ def duration_dashboard(spark: SparkSession, data_dir: str, year: int | None = No
 # -- version history and sketches -------------------------------------------
 
 def version_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies whose current row is older than a version already landed."""
     return A.version_rollbacks(_full(spark, data_dir).lines)
 
 
 def distinct_studies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct study ids over all landed lines."""
     valid = NJ.valid_records(Landing(spark, data_dir).lines)
     return SK.distinct_ids(valid)
 
 
 def country_study_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct studies per country, for every country."""
     return SK.country_study_counts(_full(spark, data_dir).sites)
 
 
 def top_conditions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate most frequent condition names, in one pass."""
     return SK.heavy_hitters(_full(spark, data_dir).child("study_conditions"), "condition_name")
 
 
 # -- operational checks -----------------------------------------------------
 
 def ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger entry checked against the landing area as it is today."""
     land = Landing(spark, data_dir)
     return A.ledger_drift(land.ledger, land.listing, land.lines)
 
 
 def notification_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day received: notification deliveries and their delays."""
     return A.notification_latency(Landing(spark, data_dir).events)
 
 
 def sponsor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lead sponsor: studies, completed studies and median duration."""
     return R.sponsor_portfolio(_full(spark, data_dir).studies)
