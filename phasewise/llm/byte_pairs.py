@@ -31,7 +31,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 FREQUENT_WORDS = 50_000
 LONGEST_FOLDED = 64
 CACHE_WORDS = 500_000
-SLOTS = 1 << 16
+SLOTS = 1 << 14
 UNRANKED = 1 << 30
 
 
@@ -51,13 +51,19 @@ def encoded_word(word: Column, ranks: dict[bytes, int]) -> Column:
         key = piece.decode("latin-1")
         slots[zlib.crc32(key.encode()) % SLOTS][key] = number
     literal = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
+    return _let(literal, lambda found: _folded(word, found))
+
+
+def _let(value: Column, use) -> Column:
+    """Evaluate ``value`` once and hand it to ``use``."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _folded(word: Column, slots: Column) -> Column:
     none = F.array().cast("array<int>")
 
     def rank(piece: Column) -> Column:
-        return F.coalesce(literal[(F.crc32(piece.cast("binary")) % SLOTS).cast("int")][piece], F.lit(UNRANKED))
-
-    def let(value: Column, use) -> Column:
-        return F.transform(F.array(value), use)[0]
+        return F.coalesce(slots[(F.crc32(piece.cast("binary")) % SLOTS).cast("int")][piece], F.lit(UNRANKED))
 
     def merge(state: Column, _) -> Column:
         """Join the leftmost pair of lowest rank and rank its new neighbours."""
@@ -65,23 +71,23 @@ def encoded_word(word: Column, ranks: dict[bytes, int]) -> Column:
             pieces = F.concat(F.slice(state.pieces, 1, at - 1),
                               F.array(F.concat(state.pieces[at - 1], state.pieces[at])),
                               F.slice(state.pieces, at + 2, F.size(state.pieces)))
-            return let(pieces, lambda p: F.struct(p.alias("pieces"), F.concat(
+            return _let(pieces, lambda p: F.struct(p.alias("pieces"), F.concat(
                 F.slice(state.pairs, 1, F.greatest(at - 2, F.lit(0))),
                 F.when(at > 1, F.array(rank(F.concat(p[at - 2], p[at - 1])))).otherwise(none),
                 F.when(at < F.size(p), F.array(rank(F.concat(p[at - 1], p[at])))).otherwise(none),
                 F.slice(state.pairs, at + 2, F.size(state.pairs))).alias("pairs")))
 
-        return let(F.array_min(state.pairs), lambda least: F.when(
+        return _let(F.array_min(state.pairs), lambda least: F.when(
             F.coalesce(least, F.lit(UNRANKED)) == UNRANKED, state,
-        ).otherwise(let(F.array_position(state.pairs, least).cast("int"), join)))
+        ).otherwise(_let(F.array_position(state.pairs, least).cast("int"), join)))
 
     whole = F.decode(word.cast("binary"), "ISO-8859-1")
     single = F.filter(F.split(whole, ""), lambda c: c != "")
-    start = let(single, lambda p: F.struct(p.alias("pieces"), F.when(F.size(p) > 1, F.transform(
+    start = _let(single, lambda p: F.struct(p.alias("pieces"), F.when(F.size(p) > 1, F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(p) - 1, F.lit(1))), lambda i: rank(F.concat(p[i - 1], p[i])),
     )).otherwise(none).alias("pairs")))
     merged = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, merge, lambda s: s.pieces)
-    return let(rank(whole), lambda r: F.when(r != UNRANKED, F.array(r)).otherwise(F.transform(merged, rank)))
+    return _let(rank(whole), lambda r: F.when(r != UNRANKED, F.array(r)).otherwise(F.transform(merged, rank)))
 
 
 def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:

@@ -15,15 +15,19 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from phasewise.llm.frames import saved, table, with_text_result
+from phasewise.llm.near_duplicates import Codes, shingles
 
 WORD = re.compile(r"[^\W\d_]+")
 EXAMPLES = 20_000
-MAX_TERMS = 2_000
+MAX_TERMS = 1_000
+MIN_EXCESS = 7.0
 BLOCK = 64
 CACHE_WORDS = 500_000
 
@@ -45,7 +49,7 @@ class Index:
     def __init__(self, idf: dict[str, float], examples: list, neighbours: int, prior_weight: float):
         self.idf, self.k, self.prior_weight = idf, neighbours, prior_weight
         self.number = {t: i for i, t in enumerate(sorted(idf))}
-        vectors = [(self.vector({t: n for t, n in zip(e["terms"], e["counts"])}), e) for e in examples]
+        vectors = [(self.vector(e["counts"]), e) for e in examples]
         found = sorted((v for v in vectors if v[0]), key=lambda v: (max(v[0], key=v[0].get), v[1]["doc_id"]))
         self.ids = np.array([e["doc_id"] for _, e in found], np.int64)
         self.toxic = np.array([e["toxic"] for _, e in found], np.int32)
@@ -97,6 +101,17 @@ class Index:
             {"doc_id": int(self.ids[i]), "similarity": s, "toxic": int(self.toxic[i])} for s, i in best[:3]]}
 
 
+def _least_shingles():
+    codes = Codes()
+
+    def work(texts: list[str]) -> list[list[int]]:
+        runs = [shingles(t, 5, codes) for t in texts]
+        return [[int(r.min() >> np.uint64(1)), int((r * np.uint64(0x9E3779B97F4A7C15)).min() >> np.uint64(1))]
+                if len(r) else [0, 0] for r in runs]
+
+    return work
+
+
 def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, neighbours: int = 15,
         prior_weight: float = 1.0) -> Index:
     """Learn vocabulary, weights and index from at most ``examples`` labelled documents.
@@ -109,31 +124,44 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, neighbours
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
     rows = F.broadcast(chosen)  # at most ``examples`` rows of two numbers
-    texts = saved(docs.select("doc_id", "text").join(rows, "doc_id"), "toxicity-examples")
-
-    def count(texts: list[str]) -> list[list[dict]]:
-        return [[{"term": t, "n": n} for t, n in Counter(
-            t for w in WORD.findall(x.lower()) for t in terms(w)).items()] for x in texts]
+    texts = docs.select("doc_id", "text").join(rows, "doc_id")
+    # Near copies would pass words of one text off as words of many; they share one of two least shingles.
+    texts = with_text_result(texts, "text", "near", T.ArrayType(T.LongType()), _least_shingles)
+    for i in range(2):
+        first = Window.partitionBy(F.get("near", F.lit(i)), "toxic").orderBy("doc_id")
+        texts = texts.withColumn("n", F.row_number().over(first)).where("n = 1").drop("n")
+    texts = saved(texts.drop("near"), "toxicity-examples")
+
+    def count(batches):
+        seen: Counter = Counter()
+        toxic: Counter = Counter()
+        for batch in batches:
+            for text, label in zip(batch.column("text"), batch.column("toxic")):
+                own = {t for w in set(WORD.findall((text.as_py() or "").lower())) for t in terms(w)}
+                seen.update(own)
+                if label.as_py():
+                    toxic.update(own)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64()), pa.array([toxic[t] for t in seen], pa.int64())],
+            names=["term", "seen", "toxic"])
 
-    kind = T.ArrayType(T.StructType([T.StructField("term", T.StringType()), T.StructField("n", T.IntegerType())]))
-    counted = with_text_result(texts, "text", "terms", kind, lambda: count, keep_text=False).select(
-        "doc_id", "toxic", F.explode_outer("terms").alias("t")).select("doc_id", "toxic", "t.*")
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    n1, n = totals.get(1, 0), sum(totals.values())
-    seen, toxic = F.count("*"), F.sum("toxic")
-    expected = seen * F.lit(n1 / max(n, 1))
-    # The signed root of the chi-squared statistic: how far toxic use exceeds its expected count.
-    table_ = (counted.where("term is not null").groupBy("term")
-              .agg(seen.alias("seen"), ((toxic - expected) / F.sqrt(expected + 0.5)).alias("excess"), toxic.alias("toxic"))
-              .where("toxic >= 3 and excess > 4").orderBy(F.desc("excess"), "term").limit(MAX_TERMS).collect())
-    idf = {r["term"]: math.log((1 + n) / (1 + r["seen"])) + 1 for r in table_}
-    words = docs.sparkSession.createDataFrame([(t,) for t in idf], "term string")
-    kept = counted.join(F.broadcast(words), "term").groupBy("doc_id", "toxic").agg(
-        F.collect_list("term").alias("terms"), F.collect_list("n").alias("counts"))
-    vectors = {(r["doc_id"], r["toxic"]): r.asDict() for r in kept.collect()}
-    blank = [{"doc_id": -1, "toxic": t, "terms": [], "counts": []} for t in totals
-             for _ in range(totals[t] - sum(1 for _, x in vectors if x == t))]
-    return Index(idf, [*vectors.values(), *blank], neighbours, prior_weight)
+    n = sum(totals.values())
+    counts = texts.mapInArrow(count, "term string, seen long, toxic long").groupBy("term").agg(
+        F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+    # How many standard deviations the toxic examples with a term exceed their expected number.
+    expected = F.col("seen") * (totals.get(1, 0) / max(n, 1))
+    found = (counts.withColumn("excess", (F.col("toxic") - expected) / F.sqrt(expected + 0.5))
+             .where((F.col("toxic") > F.col("seen") / 2) & (F.col("excess") > MIN_EXCESS))
+             .orderBy(F.desc("excess"), "term").limit(MAX_TERMS).collect())
+    idf = {r["term"]: math.log((1 + n) / (1 + r["seen"])) + 1 for r in found}
+
+    def vectors(texts: list[str]) -> list[dict[str, int]]:
+        return [Counter(t for w in WORD.findall(x.lower()) for t in terms(w) if t in idf) for x in texts]
+
+    kind = T.MapType(T.StringType(), T.IntegerType())
+    rows = with_text_result(texts, "text", "counts", kind, lambda: lambda x: [list(c.items()) for c in vectors(x)], keep_text=False)
+    return Index(idf, [r.asDict() for r in rows.collect()], neighbours, prior_weight)
 
 
 def score_toxicity(docs: DataFrame, index: Index, text_col: str = "text", keep_text: bool = True) -> DataFrame:
