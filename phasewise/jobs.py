@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 
 from phasewise.operators import audit as A
 from phasewise.operators import filters as FL
+from phasewise.operators import insights as IN
 from phasewise.operators import reports as R
 from phasewise.operators import sketches as SK
 from phasewise.operators.children import CHILD_BUILDERS
 from phasewise.operators.flatten import date_columns, study_columns, text_columns
 from phasewise.operators.requests import answer_requests
-from phasewise.operators.versions import study_rows
+from phasewise.operators.versions import all_versions, study_rows
 from phasewise.plans import dashboards as D
 from phasewise.plans import extract as X
-from phasewise.plans.load import NOT_NDJSON, SKIPPED, file_outcomes, load_files
+from phasewise.plans.load import NOT_NDJSON, SKIPPED, file_outcomes, files_to_read, load_files
 from phasewise.plans.model import FullLoad, Landing, StoredTables, as_timestamp
 from phasewise.plans.warehouse import Warehouse
 from phasewise.plans.workspace import job_folder
-from phasewise.schemas import DATA_TABLES, DOCUMENT_DDL
+from phasewise.schemas import DATA_TABLES, DOCUMENT_DDL, table_schema
 from phasewise.sources import landing as LS
 from phasewise.sources import ndjson as NJ
 from phasewise.streaming.ingest import start_ingest
@@ -80,7 +81,7 @@ def load_summary(spark: SparkSession, data_dir: str, prefix: str = LS.DEFAULT_PR
     """Per page file: loaded with its count of distinct ids, or skipped as ledgered or empty."""
     land = Landing(spark, data_dir)
     files = LS.landing_files(land.listing, prefix).select("object_key")
-    scan = NJ.classify_lines(LS.lines_of(land.lines, files))
+    scan = NJ.classify_lines(LS.lines_of(land.lines, files_to_read(files, land.ledger, force)))
     return file_outcomes(files, land.ledger, scan, force).select(
         "object_key", "status", "reason",
         F.coalesce(F.col("studies_upserted"), F.lit(0)).cast("int").alias("studies_upserted"),
@@ -324,8 +325,10 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, stop_after: str
 # -- streams ----------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table as a stream of its files, whether it is one file or a folder of part files."""
     schema = spark.read.parquet(f"{data_dir}/{table}.parquet").schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+    # A pattern, because a stream cannot start from the path of a single file.
+    return spark.readStream.schema(schema).parquet(f"{data_dir}/{table}.parque[t]")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, load_ts: Stamp = None) -> DataFrame:
@@ -344,7 +347,7 @@ def stream_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "stream_quarantine")
     lines = _stream_of(spark, data_dir, "registry_lines")
     start_quarantine(lines, f"{folder}/rejected_lines", f"{folder}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/rejected_lines")
+    return spark.read.schema(table_schema("rejected_lines")).parquet(f"{folder}/rejected_lines")
 
 
 def stream_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -600,6 +603,47 @@ def top_conditions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return SK.heavy_hitters(_full(spark, data_dir).child("study_conditions"), "condition_name")
 
 
+# -- findings across tables and versions --------------------------------------
+
+def site_rankings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """All sites ranked by the number of studies they take part in."""
+    return IN.site_rankings(_full(spark, data_dir, warehouse).child("study_locations"))
+
+
+def treatments_by_condition(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Interventions studied for each condition, with studies and median duration."""
+    fl = _full(spark, data_dir, warehouse)
+    return IN.treatments_by_condition(FL.completed(fl.studies), fl.child("condition_mesh_terms"),
+                                     fl.child("intervention_mesh_terms"))
+
+
+def study_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each study's status, completion date and enrollment changed from load to load."""
+    versions = all_versions(_full(spark, data_dir).lines)
+    flat = versions.select("nct_id", "source_key", "line_no", "last_update_post_date", "line_hash",
+                           F.struct(*study_columns(F.col("doc"))).alias("study"))
+    return IN.study_history(flat.select("*", *[f"study.{c}" for c in IN.TRACKED]).drop("study"))
+
+
+def reload_stale_pages(spark: SparkSession, data_dir: str, prefix: str = LS.DEFAULT_PREFIX,
+                       load_ts: Stamp = None, warehouse: str | None = None) -> DataFrame:
+    """Load again exactly the ledgered pages that were uploaded anew after their load."""
+    land = Landing(spark, data_dir)
+    wh = _warehouse(spark, data_dir, "reload_stale", root=warehouse)
+    ledger = wh.table("processed_files").select(
+        F.col("source_key").alias("object_key"), F.col("processed_at").alias("previous_load"),
+        F.col("studies_upserted").alias("previous_count"))
+    stale = D.materialize(
+        LS.page_files(land.listing, prefix).join(land.listing.select("object_key", "last_modified"), "object_key")
+        .join(ledger, "object_key").filter("previous_load < last_modified")
+        .select("object_key", "last_modified", "previous_load", "previous_count"),
+        f"{job_folder(spark, 'stale')}/pages")
+    if stale.isEmpty():
+        return stale.selectExpr("*", "string(null) AS status", "string(null) AS reason", "int(null) AS studies_upserted")
+    _, outcomes = load_files(wh, stale.select("object_key"), land.lines, force=True, load_ts=as_timestamp(load_ts))
+    return stale.join(outcomes, "object_key").orderBy("object_key")
+
+
 # -- operational checks -----------------------------------------------------
 
 def ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,8 +107,3 @@ def text_columns(doc: Column) -> list[Column]:
 def study_duration(start: Column, completion: Column) -> Column:
     """Days from start to completion; NULL when either is unknown, may be negative."""
     return F.datediff(completion, start)
-
-
-def flatten(documents: DataFrame, keep: list[str]) -> DataFrame:
-    """Project documents (columns ``nct_id`` and ``doc``) to the study columns."""
-    return documents.select(*keep, "nct_id", *study_columns(F.col("doc")))

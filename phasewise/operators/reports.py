@@ -224,12 +224,12 @@ def duration_studies(studies: DataFrame, locations: DataFrame,
     pop = duration_population(studies, locations, filters)
     longest = pop.orderBy(F.desc("start_end"), "nct_id").limit(k)
     if "site_countries" in studies.columns:
-        counted = country_counts(longest, locations)
+        counted = longest.withColumn("num_countries", F.size("site_countries"))
     else:
-        counted = country_counts(longest, locations.join(longest.select("nct_id"), "nct_id", "left_semi"))
+        counts = country_counts(longest, locations.join(longest.select("nct_id"), "nct_id", "left_semi"))
+        counted = longest.join(counts, "nct_id", "left")
     return (
-        longest.join(counted, "nct_id", "left")
-        .select(
+        counted.select(
             "nct_id", "brief_title",
             F.date_format("start_date", "yyyy-MM-dd").alias("start_date"),
             F.date_format("completion_date", "yyyy-MM-dd").alias("completion_date"),

@@ -11,18 +11,14 @@ from pyspark.sql import functions as F
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 
 
-def distinct_ids(valid: DataFrame, exact_below: int = 10_000, rsd: float = 0.005) -> DataFrame:
-    """Approximate number of distinct ``nct_id`` (HyperLogLog++).
+def distinct_ids(valid: DataFrame, log_entries: int = 16) -> DataFrame:
+    """Approximate number of distinct ``nct_id`` (one theta sketch, in one pass).
 
-    A relative standard deviation of 0.5% keeps the error under 2% with far
-    more than 95% probability.  When the estimate is small enough that the
-    true count could be under ``exact_below``, the exact count is taken
-    instead; that count then only involves a few thousand distinct ids.
+    A sketch of ``2 ** log_entries`` entries is exact below that number of ids;
+    beyond it the standard error is 0.4% at the default size.
     """
-    estimate = valid.agg(F.approx_count_distinct("nct_id", rsd).alias("n")).first()["n"]
-    if estimate < exact_below * 1.1:
-        return valid.agg(F.count_distinct("nct_id").alias("distinct_ids"))
-    return valid.sparkSession.createDataFrame([(int(estimate),)], "distinct_ids bigint")
+    sketch = F.theta_sketch_agg("nct_id", log_entries)
+    return valid.agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("distinct_ids"))
 
 
 def country_study_counts(locations: DataFrame, rsd: float = 0.02) -> DataFrame:

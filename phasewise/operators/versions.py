@@ -31,14 +31,15 @@ def pick_winners(valid: DataFrame, loaded_last: Column | None = None) -> DataFra
     """One row per ``nct_id``: its winning record.
 
     ``valid`` holds classified valid lines (``nct_id``, ``source_key``,
-    ``line_no``, ``line``, ``last_update_post_date``).  ``loaded_last`` orders
+    ``line_no``, ``line`` or its SHA-256 as ``line_hash``, ``last_update_post_date``).  ``loaded_last`` orders
     files by load position, greatest last (default: ``source_key``).
     """
     position = loaded_last if loaded_last is not None else F.col("source_key")
+    line_hash = F.col("line_hash") if "line_hash" in valid.columns else F.sha2(F.col("line"), 256)
     ranking = Window.partitionBy("nct_id").orderBy(
         position.desc(),
         F.col("last_update_post_date").desc_nulls_last(),
-        F.sha2(F.col("line"), 256).desc(),
+        line_hash.desc(),
         F.col("line_no").desc(),
     )
     return valid.withColumn("_rank", F.row_number().over(ranking)).filter("_rank = 1").drop("_rank")
@@ -50,26 +51,20 @@ def with_documents(winners: DataFrame) -> DataFrame:
     return once_per_row(parsed, winners.columns, [F.col("_parsed.doc").alias("doc")])
 
 
-def winning_records(lines: DataFrame, loaded_last: Column | None = None) -> DataFrame:
-    """Winning record per id over the given landed lines.
-
-    Returns ``nct_id``, ``source_key``, ``line_no``, ``line``,
-    ``last_update_post_date``.
-    """
-    valid = (
-        classify_lines(lines)
-        .filter(F.col("status") == VALID)
-        .select("nct_id", "source_key", "line_no", "line", "last_update_post_date",
-                *([] if loaded_last is None else [loaded_last.alias("_loaded_last")]))
-    )
-    position = None if loaded_last is None else F.col("_loaded_last")
-    winners = pick_winners(valid, position)
-    return winners.drop("_loaded_last") if loaded_last is not None else winners
+def all_versions(lines: DataFrame) -> DataFrame:
+    """Every valid record with its parsed document in ``doc`` and what versions are ranked by."""
+    valid = classify_lines(lines, DOCUMENT_DDL).filter(F.col("status") == VALID)
+    return valid.select("nct_id", "source_key", "line_no", "line", "last_update_post_date", "doc",
+                        F.sha2(F.col("line"), 256).alias("line_hash"))
 
 
 def current_documents(lines: DataFrame) -> DataFrame:
-    """``winning_records`` with the parsed document in ``doc``."""
-    return with_documents(winning_records(lines))
+    """The winning record per id with its text in ``line`` and the parsed document in ``doc``.
+
+    Lines are parsed before the versions are compared, so that only the fields
+    a report reads, and the text only where it is asked for, are shuffled.
+    """
+    return pick_winners(all_versions(lines)).drop("line_hash")
 
 
 def site_countries(doc: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def accepted_start_year(start_year: str | int | None) -> int | None:
     if start_year is None:
         return None
     text = str(start_year).strip()
-    if not text.lstrip("+-").isdigit() or not text.isascii():
+    if not re.fullmatch(r"[+-]?[0-9]+", text):
         return None
     year = int(text)
     return year if 1900 <= year <= 2100 else None
@@ -99,9 +100,10 @@ def paged_ndjson_export(documents: DataFrame, run_dir: str, page_size: int = DEF
         s.getPath().getName() for s in fs.listStatus(parts) if s.getPath().getName().startswith("part-")
     )
     names = []
+    width = max(5, len(str(len(written))))  # names keep their order at any number of pages
     jvm = spark.sparkContext._jvm
     for i, part in enumerate(written, start=1):
-        name = f"page_{i:05d}{PAGE_SUFFIX}"
+        name = f"page_{i:0{width}d}{PAGE_SUFFIX}"
         fs.rename(jvm.org.apache.hadoop.fs.Path(f"{parts_dir}/{part}"),
                   jvm.org.apache.hadoop.fs.Path(f"{run_dir}/{name}"))
         names.append(name)

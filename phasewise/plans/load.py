@@ -7,7 +7,8 @@ child row is built, and rows of older versions never mix in.
 
 Steps, each a distributed job reading the previous step's output:
 
-1. classify the files' lines (strict JSON, study id) and stage the result;
+1. classify the lines (strict JSON, study id) of the files that are not in the
+   ledger, or of all files when forced, and stage the result;
 2. decide each file's outcome from the ledger and its records;
 3. pick the winning record per id among the files to load, parse it once and
    stage the documents;
@@ -51,8 +52,8 @@ class LoadSummary:
 def file_outcomes(files: DataFrame, ledger: DataFrame, scan: DataFrame, force: bool) -> DataFrame:
     """Outcome of loading each file.
 
-    ``files`` has ``object_key``; ``scan`` is ``classify_lines`` over their
-    lines.  A file already in the ledger is skipped unless ``force``; a file
+    ``files`` has ``object_key``; ``scan`` is ``classify_lines`` over the lines
+    of those to read (see ``files_to_read``).  A file already in the ledger is skipped unless ``force``; a file
     with no record (no lines, or only blank and malformed ones) is skipped as
     empty; any other file loads, counting its distinct valid ids (0 when all
     of its records lack an id).
@@ -74,6 +75,13 @@ def file_outcomes(files: DataFrame, ledger: DataFrame, scan: DataFrame, force: b
     )
 
 
+def files_to_read(files: DataFrame, ledger: DataFrame, force: bool) -> DataFrame:
+    """The files whose lines a load must look at: all when forced, else those not in the ledger."""
+    if force:
+        return files
+    return files.join(ledger.select(F.col("source_key").alias("object_key")), "object_key", "left_anti")
+
+
 def summarize(outcomes: DataFrame) -> LoadSummary:
     row = outcomes.agg(
         F.count_if(F.coalesce(F.col("reason"), F.lit("")) != ALREADY_PROCESSED).alias("processed"),
@@ -137,7 +145,7 @@ def load_files(
     ledger = warehouse.table("processed_files", base)
     ordered = files.select("object_key", (load_order if load_order is not None
                                           else F.col("object_key")).alias("load_position"))
-    keyed = ordered.select(F.col("object_key").alias("source_key"), "load_position")
+    keyed = files_to_read(ordered, ledger, force).select(F.col("object_key").alias("source_key"), "load_position")
 
     scan_path = writer.staging("scan")
     file_lines = lines.select("source_key", "line_no", "line").join(keyed, "source_key", "inner")

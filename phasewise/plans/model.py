@@ -51,10 +51,8 @@ class Landing:
 
 
 def as_timestamp(value: dt.datetime | str | None) -> Column:
-    """A load time as a timestamp literal; None means the query's start time."""
-    if value is None:
-        return F.current_timestamp()
-    return F.lit(value).cast("timestamp")
+    """A load time as a timestamp literal; None means now, one time for everything the load writes."""
+    return F.lit(value or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
 
 
 class FullLoad:

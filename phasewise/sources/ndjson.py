@@ -10,11 +10,11 @@ Single-quoted pseudo-JSON, cut-off JSON and JSON followed by junk are
 holds a JSON string; a record whose id is missing or empty is *missing_id*,
 every other record is *valid*.
 
-Spark's JSON reader stops after the first complete value and ignores what
-follows, so the stripped text is parsed inside a wrapper object that ends
-with a marker member.  The marker parses only when the text closes exactly
-where the wrapper expects it, which rejects trailing junk, and a single
-Jackson pass yields both the verdict and the parsed fields.
+Spark's JSON reader stops after the first complete value, ignores what
+follows and recovers from some errors, so the stripped text is parsed inside a
+wrapper object that ends with a marker member.  The text is one strict value
+exactly when the marker can be read and the wrapper has these two members and
+no others; a text that closes the wrapper's value early would add members.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +37,7 @@ _STRICT = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
     "allowComments": "false",
+    "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
 }
 
@@ -52,10 +53,12 @@ def parse_strict(text: Column, document_ddl: str = DOCUMENT_DDL) -> Column:
     Returns a struct with ``doc`` (the fields of ``document_ddl``; NULL where
     the value has no such path or is not an object) and a boolean member that
     is true exactly when the text is one strict JSON value (see
-    ``is_complete``).
+    ``is_complete``).  The struct is NULL when the text is more than one value.
     """
     wrapped = F.concat(F.lit('{"doc":'), text, F.lit(f',"{_MARKER}":true}}'))
-    return F.from_json(wrapped, f"doc STRUCT<{document_ddl}>, `{_MARKER}` BOOLEAN", _STRICT)
+    members = F.array(F.lit("doc"), F.lit(_MARKER))
+    return F.when(F.json_object_keys(wrapped) == members,
+                  F.from_json(wrapped, f"doc STRUCT<{document_ddl}>, `{_MARKER}` BOOLEAN", _STRICT))
 
 
 def is_complete(parsed: Column) -> Column:
