@@ -1,7 +1,7 @@
 """Document fingerprints by one-permutation MinHash, with DataFrame functions only.
 
 Every five-word shingle is hashed once.  The top bits of the hash name one of
-128 bins, and each bin keeps its least hash.  An empty bin borrows the value of
+256 bins, and each bin keeps its least hash.  An empty bin borrows the value of
 a bin that its own fixed probe sequence reaches first, so like texts borrow
 alike.  Four low bits of each value are kept, as one hexadecimal digit; two
 fingerprints then agree by chance in a sixteenth of the bins, which the
@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from phasewise.llm.frames import table
 
-BINS = 128
+BINS = 256
 WIDTH = 5
 PROBES = 8
 SPACE = " \t\n\x0b\f\r"
@@ -30,12 +30,12 @@ def _let(value: Column, use) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """128 hexadecimal digits for a text; a null text is empty, a text under five words is one shingle."""
+    """256 hexadecimal digits for a text; a null text is empty, a text under five words is one shingle."""
     order = random.Random(8128)
     probes = [F.lit([order.randrange(BINS) for _ in range(BINS)]) for _ in range(PROBES)]
 
     def bin_of(value: Column) -> Column:
-        return F.shiftrightunsigned(value, 57).cast("int")
+        return F.shiftrightunsigned(value, 64 - BINS.bit_length() + 1).cast("int")
 
     def hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - WIDTH, F.lit(0)))

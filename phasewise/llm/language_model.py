@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from phasewise.llm.frames import saved, table, with_text_result
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 END = ""
 OWN_CLASS = 700
 TAIL_CLASSES = 68
@@ -36,21 +35,37 @@ KNOWN_WORDS = 200_000
 
 def tokens(text: str) -> list[str]:
     """Words with A-Z in lower case, then one end token, which no word can equal."""
-    return [*WORDS(text.translate(LOWER)), END]
+    return [*WORDS(text.encode().lower().decode()), END]  # bytes have case only in ASCII
 
 
 class Classes(dict):
-    """The class of each word: its own for a frequent word, else one for its final character."""
+    """The class of each word: its own for a frequent word, else one for its final character.
 
-    def __init__(self, frequent: list[str]):
+    Those of the words in ``known`` are looked up instead of worked out each time.
+    """
+
+    def __init__(self, frequent: list[str], known: Iterable[str] = ()):
         super().__init__({w: i for i, w in enumerate(frequent)})
         self.own = len(frequent)
+        self.update([(w, self[w]) for w in known])
 
     def __missing__(self, word: str) -> int:
         last = ord(word[-1])
         return self.own + (last - 97 if 97 <= last <= 122 else 26 + last % (TAIL_CLASSES - 26))
 
 
+class Numbers(dict):
+    """Numbers of the known words; any other word is numbered behind them by its class."""
+
+    def __init__(self, numbers: dict[str, int], classes: Classes):
+        super().__init__(numbers)
+        self.classes = classes
+        self.known = len(numbers)
+
+    def __missing__(self, word: str) -> int:
+        return self.known + self.classes[word]
+
+
 @dataclass
 class Model:
     frequent: list[str]
@@ -109,12 +124,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def class_pairs(docs: DataFrame, frequent: list[str]) -> np.ndarray:
+def class_pairs(docs: DataFrame, frequent: list[str], known: list[str]) -> np.ndarray:
     """How often each class follows each class over all texts; a text begins after an end token."""
     size = len(frequent) + TAIL_CLASSES
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, known))  # at most KNOWN_WORDS words
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, total = Classes(frequent), np.zeros(size * size, np.int64)
+        classes, total = Classes(*shared.value), np.zeros(size * size, np.int64)
         for batch in batches:
             for text in batch.column(0):
                 row = np.fromiter(map(classes.__getitem__, [END, *tokens(text.as_py() or "")]), np.int64)
@@ -143,7 +159,7 @@ def fit(docs: DataFrame, counts: DataFrame) -> Model:
     for r in tails:
         size[r["c"]] = r["n"] + r["v"] + 1
     return Model(frequent, known, totals["n"] or 0, totals["v"],
-                 train_noise_contrastive(class_pairs(docs, frequent)) / np.log(10), np.log10(size))
+                 train_noise_contrastive(class_pairs(docs, frequent, list(known))) / np.log(10), np.log10(size))
 
 
 SCORED = T.StructType([
@@ -165,22 +181,27 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     def make():
         m = shared.value
         classes = Classes(m.frequent)
-        log_known = {w: float(np.log10(n + 1)) for w, n in m.known.items()}
-        bottom = float(np.log10(m.tokens + m.distinct + 1))
+        # A word is numbered by its place among the known words, or behind them by its class.
+        numbers = Numbers({w: i for i, w in enumerate(m.known)}, classes)
+        kinds = np.array([*map(classes.__getitem__, m.known), *range(classes.own + TAIL_CLASSES)], np.int64)
+        counts = np.log10(np.array([*m.known.values(), *[0] * (classes.own + TAIL_CLASSES)], np.float64) + 1)
+        bottom = np.log10(m.tokens + m.distinct + 1)
+        first = classes[END]
 
         def work(texts: list[str]) -> list[dict]:
             out = []
             for text in texts:
                 words = tokens(text)
-                row = np.fromiter(map(classes.__getitem__, [END, *words]), np.int64)
-                rare = Counter(w for w in words if w not in log_known)
-                known = [log_known[w] for w in words if w in log_known]
-                tail = row[1:] >= classes.own
+                row = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+                kind = kinds[row]
+                rare = Counter([words[i] for i in np.flatnonzero(row >= len(m.known)).tolist()])
+                tail = kind >= classes.own
                 # A word of a shared class adds log(count + 1) less the log of the class's total.
-                shares = sum(log_known.get(w, 0.0) for w, t in zip(words, tail.tolist()) if t)
+                score = (m.transitions[np.concatenate([[first], kind[:-1]]), kind].sum()
+                         + counts[row[tail]].sum() - m.tail_log[kind[tail] - classes.own].sum())
                 out.append({
-                    "n_tokens": len(words), "n_known": len(known), "base": sum(known) - bottom * len(words),
-                    "score": float(m.transitions[row[:-1], row[1:]].sum() - m.tail_log[row[1:][tail] - classes.own].sum() + shares),
+                    "n_tokens": len(words), "n_known": int((row < len(m.known)).sum()),
+                    "base": float(counts[row].sum() - bottom * len(words)), "score": float(score),
                     "rare": [{"word": w, "n": n} for w, n in rare.items()]})
             return out
 
