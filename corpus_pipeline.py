@@ -26,9 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates; rows without an id stay."""
+    """Keep one document of each class of near duplicates, and one of rows given twice; rows without an id stay."""
     joined = saved(near_duplicates.near_duplicate_join(docs), "near-classes")
-    return docs.join(joined.where("not keeper").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    told = (joined.where("doc_id is not null").groupBy("doc_id", "text_hash")
+            .agg(F.max("keeper").alias("keeper"), F.count("*").alias("given")).where("not keeper or given > 1"))
+    same = (docs["doc_id"] == told["doc_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == told["text_hash"])
+    repeated = docs.join(told.where("keeper"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(told, same, "left_anti").unionByName(repeated)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -65,6 +65,11 @@ def prefix_length(similarity: float, recall: float) -> int:
     return 1
 
 
+def _name(packed: bytes) -> bytes:
+    """Identity of a set of shingles."""
+    return hashlib.blake2b(packed, digest_size=16).digest()
+
+
 def _sketches(width: int, length: int):
     """Per text an identity of its shingle set, the set's size, and one prefix for each tree."""
     codes, factors = Codes(), np.ascontiguousarray(FACTORS[:, :length]).reshape(-1, 1)
@@ -73,7 +78,6 @@ def _sketches(width: int, length: int):
         out = []
         for text in texts:
             own = shingles(text, width, codes)
-            name = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
             prefixes = []
             if len(own):
                 least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
@@ -82,7 +86,7 @@ def _sketches(width: int, length: int):
                     np.minimum(least, (half[at: at + 512] * factors).min(1), out=least)
                 prefixes = [int.from_bytes(hashlib.blake2b(row.tobytes(), digest_size=8).digest(), "little", signed=True)
                             for row in least.reshape(TREES, length)]
-            out.append({"name": name, "size": len(own), "prefixes": prefixes})
+            out.append({"name": _name(own.tobytes()), "size": len(own), "prefixes": prefixes})
         return out
 
     return work
@@ -90,12 +94,13 @@ def _sketches(width: int, length: int):
 
 SKETCH = T.StructType([T.StructField("name", T.BinaryType()), T.StructField("size", T.IntegerType()),
                        T.StructField("prefixes", T.ArrayType(T.LongType()))])
+SET = T.StructType([T.StructField("own", T.BinaryType()), T.StructField("shingles", T.BinaryType())])
 
 
 def _compare(similarity: float):
     """Exact similarities within two blocks of a cluster: links per text and the least text of each linked set."""
     def run(pdf):
-        pdf = pdf.sort_values("node", ignore_index=True)
+        pdf = pdf.drop_duplicates("node").sort_values("node", ignore_index=True)
         sets = [np.frombuffer(s, np.uint64) for s in pdf["shingles"]]
         n, sizes = len(sets), np.array([len(s) for s in sets])
         owner = np.repeat(np.arange(n), sizes)
@@ -136,47 +141,60 @@ def near_duplicate_join(docs: DataFrame, text_col: str = "text", width: int = 5,
     ``docs`` has a long ``doc_id``.  Two texts are linked when their sets of
     ``width``-word shingles have a Jaccard similarity of at least
     ``similarity``; classes are the connected components of the links.  Returns
-    ``doc_id``, ``class_id`` (the least id in the class), ``n_links`` (other
-    documents linked to this one, copies included) and ``keeper``, true for
-    one row of each class.  A text of fewer words is one shingle; texts without
-    words are copies of each other.  A row with a null id is a class of its own.
+    ``doc_id``, ``text_hash`` (xxhash64 of the text, null as empty), ``class_id``
+    (the least id in the class), ``n_links`` (other documents linked to this
+    one, copies included) and ``keeper``, true for one row of each class.  A
+    text of fewer words is one shingle; texts without words are copies of each
+    other.  A row with a null id is a class of its own.  Rows that share an id
+    are compared one by one, like any others.
     """
     length = prefix_length(similarity, recall)
     ids = docs.select("doc_id", F.col(text_col).alias("text"))
-    sketched = saved(with_text_result(ids, "text", "s", SKETCH, lambda: _sketches(width, length), keep_text=False)
-                     .select("doc_id", "s.*"), "near-sketches")
+    hashed = ids.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    sketched = saved(with_text_result(hashed, "text", "s", SKETCH, lambda: _sketches(width, length), keep_text=False)
+                     .select("doc_id", "text_hash", F.monotonically_increasing_id().alias("row"), "s.*"), "near-sketches")
+    # A node is a set of shingles, numbered by its first row.
     nodes = saved(sketched.where("doc_id is not null").groupBy("name").agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes")), "near-nodes")
+        F.min(F.struct("doc_id", "row")).alias("least"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes"))
+        .select("name", F.col("least.row").alias("node"), "least", "copies", "prefixes"), "near-nodes")
     entries = nodes.select("node", F.posexplode("prefixes").alias("tree", "prefix"))
     groups = entries.groupBy("tree", "prefix").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     candidates = entries.join(groups, ["tree", "prefix"]).where("node <> first").select(
         F.col("node").alias("u"), F.col("first").alias("v"))
     clusters = connected_components(candidates)
     parts = saved(clusters.join(clusters.groupBy("component").agg(F.count("*").alias("n")), "component").select(
-        "node", "component", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("parts")), "near-clusters")
+        "node", "component", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("parts"))
+        .join(nodes.select("node", "name", "copies", "least.doc_id"), "node"), "near-clusters")
 
     def sets():
         codes = Codes()
-        return lambda texts: [shingles(t, width, codes).tobytes() for t in texts]
 
-    members = ids.join(parts, ids["doc_id"] == parts["node"]).drop("doc_id")
-    members = with_text_result(members, "text", "shingles", T.BinaryType(), sets, keep_text=False)
+        def work(texts: list[str]) -> list[dict]:
+            found = [shingles(t, width, codes).tobytes() for t in texts]
+            return [{"own": _name(s), "shingles": s} for s in found]
+
+        return work
+
+    # Another text with the same id has another name, and a repeated row is left out by the comparison.
+    members = with_text_result(ids.join(parts, "doc_id").drop("doc_id"), "text", "s", SET, sets, keep_text=False)
+    members = members.where("s.own = name").select("node", "component", "parts", "copies", "s.shingles")
     part = F.pmod(F.xxhash64("node"), "parts").cast("int")
-    met = (members.join(nodes.select("node", "copies"), "node").withColumn("part", part)
+    met = (members.withColumn("part", part)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
            .withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other")))
     compared = saved(met.groupBy("component", "i", "j").applyInPandas(
         _compare(similarity), "node long, links long, root long"), "near-links")
     classes = connected_components(compared.select(F.col("node").alias("u"), F.col("root").alias("v")))
+    firsts = classes.join(nodes.select("node", "least"), "node").groupBy("component").agg(F.min("least").alias("first"))
     linked = compared.groupBy("node").agg(F.sum("links").alias("links")).join(
-        classes.withColumnRenamed("component", "class"), "node", "left")
-    found = nodes.select("name", "node", "copies").join(linked, "node", "left")
-    joined = sketched.select("doc_id", "name").join(found, "name", "left")
+        classes.join(firsts, "component").select("node", "first"), "node", "left")
+    found = nodes.select("name", "node", "least", "copies").join(linked, "node", "left").select(
+        "name", F.coalesce("first", "least").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"))
     own = F.col("doc_id").isNull()
-    return joined.select(
-        "doc_id", F.when(~own, F.coalesce("class", "node")).alias("class_id"),
-        F.when(own, 0).otherwise(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n_links"),
-        (own | (F.col("doc_id") == F.coalesce("class", "node"))).alias("keeper"))
+    return sketched.select("doc_id", "text_hash", "row", "name").join(found, "name", "left").select(
+        "doc_id", "text_hash", F.when(~own, F.col("first.doc_id")).alias("class_id"),
+        F.when(own, 0).otherwise(F.col("n")).cast("long").alias("n_links"),
+        (own | (F.col("row") == F.col("first.row"))).alias("keeper"))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

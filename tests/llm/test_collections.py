@@ -71,6 +71,10 @@ def test_pipeline(spark):
         if name != "tokens":
             assert kept.schema.simpleString() == docs.schema.simpleString()
     assert docs.count() >= sizes["toxicity"] >= sizes["near duplicates"] == sizes["repeated passages"] <= sizes["source mix"] == sizes["tokens"]
+    text = " ".join(f"made{i}" for i in range(90))  # made up for the test, as are the rows with it
+    odd = spark.createDataFrame([(1, text), (1, text), (1, "another text"), (2, text + " x"), (None, text), (None, None)], "doc_id long, text string")
+    left = pipeline.drop_near_duplicates(spark, odd, data_dir("sf0.001")).collect()
+    assert sorted(map(str, left)) == sorted(map(str, odd.filter("doc_id is null or doc_id = 1").distinct().collect()))
     nothing = docs.limit(0)
     for _, stage in pipeline.STAGES:
         nothing = stage(spark, nothing, data_dir("sf0.001"))

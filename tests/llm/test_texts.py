@@ -112,6 +112,17 @@ def test_near_duplicates_in_large_groups(spark):
     assert {r["class_id"] for r in group} == {0} and {r["n_links"] for r in group} == {699}
 
 
+def test_near_duplicates_with_shared_ids(spark):
+    """Two texts under one id are judged apart, and one row of each class is the keeper."""
+    rng = random.Random(4)
+    a, b = words(rng, 100), words(rng, 100)
+    made = [(7, a), (7, b), (3, a + " end"), (9, b + " end"), (9, b + " end"), (8, a)]
+    found = near_duplicates.near_duplicate_join(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in found) == [
+        (3, 3, 2), (7, 3, 2), (7, 7, 2), (8, 3, 2), (9, 7, 2), (9, 7, 2)]
+    assert sorted(r["doc_id"] for r in found if r["keeper"]) == [3, 7]
+
+
 def test_components(spark):
     edges = [(1, 2), (2, 3), (5, 4), (7, 7), (None, 1), (9, 8), (8, 3), (1, 2)] + [(i, i + 1) for i in range(100, 160)]
     got = dict(map(tuple, components.connected_components(spark.createDataFrame(edges, "u long, v long")).collect()))
