@@ -23,7 +23,7 @@ from phasewise.operators.requests import answer_requests
 from phasewise.operators.versions import all_versions, study_rows
 from phasewise.plans import dashboards as D
 from phasewise.plans import extract as X
-from phasewise.plans.load import NOT_NDJSON, SKIPPED, file_outcomes, files_to_read, load_files
+from phasewise.plans.load import NOT_NDJSON, SKIPPED, file_outcomes, files_to_read, load_files, load_page_folder
 from phasewise.plans.model import FullLoad, Landing, StoredTables, as_timestamp
 from phasewise.plans.warehouse import Warehouse
 from phasewise.plans.workspace import job_folder
@@ -379,6 +379,19 @@ def extract_cohort_run(spark: SparkSession, data_dir: str, run_id: str = "cohort
                                 page_size=page_size, completed_at=completed_at)
 
 
+def cohort_warehouse(spark: SparkSession, data_dir: str, run_id: str = "cohort", start_year: str | None = None,
+                     page_size: int = X.DEFAULT_PAGE_SIZE, load_ts: Stamp = None) -> DataFrame:
+    """Write the current Phase 1 cohort as page files, load a new warehouse from these files alone,
+    and return its studies with their number of rows in each child table."""
+    folder = job_folder(spark, "cohort")
+    X.extract_cohort_run(Landing(spark, data_dir).lines, f"{folder}/landing", run_id, start_year=start_year, page_size=page_size)
+    wh = Warehouse(spark, f"{folder}/warehouse")
+    load_page_folder(wh, f"{folder}/landing/{LS.run_prefix(None, run_id)}", load_ts=as_timestamp(load_ts))
+    loaded = wh.current()
+    studies = wh.table("studies", loaded).select("nct_id", "overall_status", "start_date", "start_end")
+    return IN.rows_per_study(studies, {name: wh.table(name, loaded) for name in CHILD_BUILDERS})
+
+
 # -- filters and portfolio reports over the full load -----------------------
 
 def _full(spark: SparkSession, data_dir: str, warehouse: str | None = None):

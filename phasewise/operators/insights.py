@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,3 +62,13 @@ def study_history(versions: DataFrame) -> DataFrame:
     return starts.select(
         "nct_id", F.row_number().over(in_time).alias("version_no"), F.col("source_key").alias("from_key"),
         F.lead("source_key").over(in_time).alias("to_key"), *TRACKED)
+
+
+def rows_per_study(studies: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
+    """Each study with the number of its rows in every child table, a column of the table's name."""
+    counts = [df.groupBy("nct_id").agg(F.count("*").alias("n")).withColumn("of", F.lit(name))
+              for name, df in children.items()]
+    rows = reduce(DataFrame.unionByName, counts).groupBy("nct_id").agg(
+        *[F.sum(F.when(F.col("of") == name, F.col("n"))).alias(name) for name in children])
+    return studies.join(rows, "nct_id", "left").select(
+        *studies.columns, *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in children])

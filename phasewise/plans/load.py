@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 
 from phasewise.operators.children import CHILD_BUILDERS
 from phasewise.operators.versions import pick_winners, study_rows, with_documents
+from phasewise.plans.extract import read_pages
 from phasewise.plans.warehouse import Warehouse
 from phasewise.schemas import table_schema
+from phasewise.sources.landing import PAGE_SUFFIX
 from phasewise.sources.ndjson import MALFORMED, MISSING_ID, VALID, classify_lines
 
 OK = "ok"
@@ -218,3 +220,16 @@ def load_files(
     notify("processed_files")
     writer.commit(info, stream)
     return summary, outcomes
+
+
+def load_page_folder(warehouse: Warehouse, run_dir: str, *, force: bool = False,
+                     load_ts: Column) -> tuple[LoadSummary, DataFrame]:
+    """Load the NDJSON page files found in a folder, such as a run written by an extract.
+
+    File names are the keys of the ledger.  Spark's readers leave out zero-byte
+    files, so these have no outcome; blank and malformed lines are passed over
+    as in any load.
+    """
+    pages = (warehouse.spark.read.format("binaryFile").option("pathGlobFilter", f"*{PAGE_SUFFIX}").load(run_dir)
+             .select(F.col("_metadata.file_name").alias("object_key")))
+    return load_files(warehouse, pages, read_pages(warehouse.spark, run_dir), force=force, load_ts=load_ts)

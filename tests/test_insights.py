@@ -10,7 +10,10 @@ import pytest
 
 from phasewise import jobs
 from phasewise.plans.extract import accepted_start_year
-from phasewise.plans.load import files_to_read
+from phasewise.operators.children import CHILD_BUILDERS
+from phasewise.plans.load import files_to_read, load_page_folder
+from phasewise.plans.model import as_timestamp
+from phasewise.plans.warehouse import Warehouse
 from phasewise.sources import ndjson
 from tests import model as M
 from tests.conftest import data_dir
@@ -135,3 +138,30 @@ def test_version_shuffle_moves_no_text(spark):
 
 def test_start_year():
     assert [accepted_start_year(y) for y in ("+-2020", "--1", "+2020", " 2021 ", "²020", None, 1899)] == [None, None, 2020, 2021, None, None, None]
+
+
+def test_cohort_warehouse(spark, model):
+    cohort = [n for n, w in model.winners.items()
+              if "PHASE1" in (M.get(w["obj"], "protocolSection", "designModule", "phases") or [])]
+    children = {name: Counter(r[0] for r in model.tables[name]) for name in CHILD_BUILDERS}
+    got = jobs.cohort_warehouse(spark, data_dir("sf0.01"), page_size=40)
+    assert got.columns[4:] == list(CHILD_BUILDERS)
+    assert {r["nct_id"] for r in got.collect()} == set(cohort) and got.count() == len(cohort)
+    for r in got.collect():
+        stored = model.studies[r["nct_id"]]
+        assert (r["overall_status"], r["start_date"]) == (stored["overall_status"], stored["start_date"])
+        assert [r[name] for name in children] == [children[name][r["nct_id"]] for name in children]
+
+
+def test_page_folder_with_bad_files(spark, tmp_path):
+    """Page files made up for the test: a good one with bad lines, a malformed one, an empty one and another kind."""
+    study = json.dumps({"protocolSection": {"identificationModule": {"nctId": "NCT00000001"}}})
+    pages = tmp_path / "pages"
+    pages.mkdir()
+    for name, text in {"a.ndjson": f"{study}\n\n{study},\n", "b.ndjson": "{\n", "c.ndjson": "", "d.txt": study}.items():
+        (pages / name).write_text(text)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    _, outcomes = load_page_folder(warehouse, str(pages), load_ts=as_timestamp("2025-01-01"))
+    assert {(r["object_key"], r["status"]) for r in outcomes.collect()} == {("a.ndjson", "ok"), ("b.ndjson", "skipped")}
+    assert [r["nct_id"] for r in warehouse.table("studies").collect()] == ["NCT00000001"]
+    assert [r["source_key"] for r in warehouse.table("processed_files").collect()] == ["a.ndjson"]
