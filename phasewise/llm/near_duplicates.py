@@ -27,8 +27,9 @@ from phasewise.llm.frames import saved, table, with_text_result
 TREES = 32
 DEPTH = 12
 CACHE_WORDS = 500_000
-BLOCK_TEXTS = 512
-COLUMNS = 4096
+BLOCK_TEXTS = 2048
+COLUMNS = 2048
+ROWS = 256
 _seeds = np.random.default_rng(514_229)
 FACTORS = _seeds.integers(1, 1 << 31, (TREES, DEPTH), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -116,11 +117,13 @@ def _compare(similarity: float):
             held = np.zeros((n, min(COLUMNS, int(column[-1]) + 1 - start)), np.float32)
             held[owner[a:b], column[a:b] - start] = 1
             common += held @ held.T
-        linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-6
+        # Matrices of wider numbers are made for some rows at a time.
+        strips = [slice(at, at + ROWS) for at in range(0, n, ROWS)]
+        linked = np.concatenate([common[s] >= similarity * (sizes[s, None] + sizes - common[s]) - 1e-6 for s in strips])
         np.fill_diagonal(linked, False)
         root = np.arange(n)
         while True:
-            least = np.minimum(root, np.where(linked, root[None, :], n).min(1))
+            least = np.minimum(root, np.concatenate([np.where(linked[s], root, n).min(1) for s in strips]))
             least = least[least]
             if (least == root).all():
                 break
@@ -129,7 +132,7 @@ def _compare(similarity: float):
         # A block meets itself only in the pair (i, i), so that no link counts twice.
         counted = linked & ((first[:, None] != first[None, :]) | (i == j))
         copies = pdf["copies"].to_numpy()
-        return pdf[["node"]].assign(links=counted @ copies, root=pdf["node"].to_numpy()[root])
+        return pdf[["node"]].assign(links=np.concatenate([counted[s] @ copies for s in strips]), root=pdf["node"].to_numpy()[root])
 
     return run
 

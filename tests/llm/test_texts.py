@@ -100,8 +100,9 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates.near_duplicate_join(empty).count() == 0
 
 
-def test_near_duplicates_in_large_groups(spark):
+def test_near_duplicates_in_large_groups(spark, monkeypatch):
     """More near copies than fit one block, all different, with null and repeated ids beside them."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 256)
     rng = random.Random(3)
     base = words(rng, 200).split()
     texts = [" ".join([*base[:k], f"new{i}", *base[k + 1:]]) for i in range(700) if (k := i % 200) >= 0]
