@@ -28,6 +28,7 @@ TREES = 32
 DEPTH = 12
 CACHE_WORDS = 500_000
 BLOCK_TEXTS = 2048
+BLOCK_SHINGLES = 4_000_000
 COLUMNS = 2048
 ROWS = 256
 _seeds = np.random.default_rng(514_229)
@@ -79,14 +80,14 @@ def _sketches(width: int, length: int):
         out = []
         for text in texts:
             own = shingles(text, width, codes)
-            prefixes = []
+            prefixes = []  # one number for each tree, which differs between trees
             if len(own):
                 least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
                 half = (own >> np.uint64(32)).astype(np.uint32)
                 for at in range(0, len(own), 512):
                     np.minimum(least, (half[at: at + 512] * factors).min(1), out=least)
-                prefixes = [int.from_bytes(hashlib.blake2b(row.tobytes(), digest_size=8).digest(), "little", signed=True)
-                            for row in least.reshape(TREES, length)]
+                prefixes = [int.from_bytes(hashlib.blake2b(row.tobytes(), digest_size=8, salt=bytes([tree])).digest(), "little", signed=True)
+                            for tree, row in enumerate(least.reshape(TREES, length))]
             out.append({"name": _name(own.tobytes()), "size": len(own), "prefixes": prefixes})
         return out
 
@@ -158,16 +159,19 @@ def near_duplicate_join(docs: DataFrame, text_col: str = "text", width: int = 5,
                      .select("doc_id", "text_hash", F.monotonically_increasing_id().alias("row"), "s.*"), "near-sketches")
     # A node is a set of shingles, numbered by its first row.
     nodes = saved(sketched.where("doc_id is not null").groupBy("name").agg(
-        F.min(F.struct("doc_id", "row")).alias("least"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes"))
-        .select("name", F.col("least.row").alias("node"), "least", "copies", "prefixes"), "near-nodes")
-    entries = nodes.select("node", F.posexplode("prefixes").alias("tree", "prefix"))
-    groups = entries.groupBy("tree", "prefix").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    candidates = entries.join(groups, ["tree", "prefix"]).where("node <> first").select(
+        F.min(F.struct("doc_id", "row")).alias("least"), F.count("*").alias("copies"), F.first("size").alias("size"),
+        F.first("prefixes").alias("prefixes"))
+        .select("name", F.col("least.row").alias("node"), "least", "copies", "size", "prefixes"), "near-nodes")
+    entries = nodes.select("node", F.explode("prefixes").alias("prefix"))
+    groups = entries.groupBy("prefix").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    candidates = entries.join(groups.select("prefix", "first"), "prefix").where("node <> first").select(
         F.col("node").alias("u"), F.col("first").alias("v"))
     clusters = connected_components(candidates)
-    parts = saved(clusters.join(clusters.groupBy("component").agg(F.count("*").alias("n")), "component").select(
-        "node", "component", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("parts"))
-        .join(nodes.select("node", "name", "copies", "least.doc_id"), "node"), "near-clusters")
+    clustered = clusters.join(nodes.select("node", "name", "copies", "size", "least.doc_id"), "node")
+    # Both the number of texts and their length bound a block, so that long texts fit in memory too.
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    parts = saved(clustered.join(clustered.groupBy("component").agg(blocks.alias("parts")), "component")
+                  .drop("size"), "near-clusters")
 
     def sets():
         codes = Codes()
