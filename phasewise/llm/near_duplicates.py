@@ -29,6 +29,7 @@ DEPTH = 12
 CACHE_WORDS = 500_000
 BLOCK_TEXTS = 2048
 BLOCK_SHINGLES = 4_000_000
+MARKS = 1 << 24
 COLUMNS = 2048
 ROWS = 256
 _seeds = np.random.default_rng(514_229)
@@ -138,6 +139,20 @@ def _compare(similarity: float):
     return run
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out most rows of ``docs`` whose ``doc_id`` is not in ``wanted``, before their texts are shuffled.
+
+    Each wanted id sets one of ``MARKS`` bits, sent to all tasks as at most
+    ``MARKS / 64`` numbers.  No wanted row is lost; with many more ids than
+    bits, fewer of the others are left out.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    word, bit = F.shiftright(mark, 6).alias("word"), F.pmod(mark, F.lit(64)).cast("int").alias("bit")
+    bits = wanted.select(word, bit).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    return (docs.select("*", word, bit).join(F.broadcast(bits), "word")
+            .where(F.getbit("bits", F.col("bit")) == 1).select(docs.columns))
+
+
 def near_duplicate_join(docs: DataFrame, text_col: str = "text", width: int = 5, similarity: float = 0.8,
                         recall: float = 0.99) -> DataFrame:
     """Give each row of ``docs`` its class of near duplicates and its number of links.
@@ -183,7 +198,7 @@ def near_duplicate_join(docs: DataFrame, text_col: str = "text", width: int = 5,
         return work
 
     # Another text with the same id has another name, and a repeated row is left out by the comparison.
-    members = with_text_result(ids.join(parts, "doc_id").drop("doc_id"), "text", "s", SET, sets, keep_text=False)
+    members = with_text_result(_marked(ids, parts).join(parts, "doc_id").drop("doc_id"), "text", "s", SET, sets, keep_text=False)
     members = members.where("s.own = name").select("node", "component", "parts", "copies", "s.shingles")
     part = F.pmod(F.xxhash64("node"), "parts").cast("int")
     met = (members.withColumn("part", part)

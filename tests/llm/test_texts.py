@@ -124,6 +124,17 @@ def test_near_duplicates_with_shared_ids(spark):
     assert sorted(r["doc_id"] for r in found if r["keeper"]) == [3, 7]
 
 
+def test_marks_keep_every_wanted_row(spark, monkeypatch):
+    docs = spark.range(-500, 500).selectExpr("id as doc_id", "'t' as text")
+    wanted = docs.where("doc_id % 50 = 0").select("doc_id")
+    ids = {r["doc_id"] for r in wanted.collect()}
+    for marks in (64, 1 << 24):
+        monkeypatch.setattr(near_duplicates, "MARKS", marks)
+        kept = near_duplicates._marked(docs, wanted).collect()
+        assert len(kept) < 500 and ids <= {r["doc_id"] for r in kept}
+    assert len(kept) < 25
+
+
 def test_components(spark):
     edges = [(1, 2), (2, 3), (5, 4), (7, 7), (None, 1), (9, 8), (8, 3), (1, 2)] + [(i, i + 1) for i in range(100, 160)]
     got = dict(map(tuple, components.connected_components(spark.createDataFrame(edges, "u long, v long")).collect()))
