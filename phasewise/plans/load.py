@@ -219,6 +219,8 @@ def load_files(
                  .unionByName(entries))
     notify("processed_files")
     writer.commit(info, stream)
+    # The published tables hold all of this now; the outcomes are still read by the caller.
+    writer.discard_staging("scan", "documents")
     return summary, outcomes
 
 

@@ -138,6 +138,12 @@ class SnapshotWriter:
         """A folder for intermediate results of this load (never published)."""
         return f"{self.path}/_staging/{name}"
 
+    def discard_staging(self, *names: str) -> None:
+        """Remove intermediate results that this load wrote and no longer needs."""
+        for name in names:
+            fs, path = _fs(self.warehouse.spark, self.staging(name))
+            fs.delete(path, True)
+
     def write(self, name: str, df: DataFrame) -> None:
         assert name in TABLE_DDL, name
         target = f"{self.path}/{name}"

@@ -110,6 +110,8 @@ def test_same_id_twice_in_one_file(spark, tmp_path):
     assert load(wh, landing) == (1, 0, 1)
     assert [r.brief_title for r in wh.table("studies").collect()] == ["newer"]
     assert wh.table("processed_files").first().studies_upserted == 1
+    # The staged text of the lines goes once the tables are published.
+    assert [p.name for p in (tmp_path / "wh").glob("*/_staging/*")] == ["outcomes"]
 
 
 def test_stale_later_file_still_wins(spark, tmp_path):
