@@ -15,6 +15,9 @@ the same ``length - PERIOD + 1`` bytes.
    follows within ``PERIOD`` bytes.  Just these suffixes are sorted by their
    first ``length`` bytes, again one bucket at a time.
 
+Passages of a number of words are found in the same two steps, with a second
+difference cover over the numbers of the words instead of the bytes.
+
 Suffixes are ordered by 64-bit fingerprints of their prefixes, because only
 equality matters.  The text itself stays in compressed blocks on storage; what
 moves between tasks is packed fingerprints, and answers of one bit each.
@@ -40,6 +43,12 @@ from phasewise.llm.frames import saved, table
 PERIOD = 273
 #: A perfect difference set: every residue modulo 273 is a difference of two of these.
 COVER = np.array([1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256])
+#: The same modulo 21, for positions counted in words.
+WORD_PERIOD = 21
+WORD_COVER = np.array([3, 6, 7, 12, 14])
+#: White space of more than one byte.
+WIDE_SPACES = [c.encode() for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
+IS_SPACE = np.array([chr(b).isspace() and b < 0x80 for b in range(256)])
 BLOCK_BYTES = 2 << 20
 BUCKET_BYTES = 32 << 20
 
@@ -70,7 +79,7 @@ class Prints:
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.table[data] * self.powers[: len(data)], out=self.sums[1:])
 
-    def at(self, starts: np.ndarray, length: int) -> np.ndarray:
+    def at(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         value = (self.sums[starts + length] - self.sums[starts]) * self.inverses[starts]
         value ^= value >> np.uint64(32)
         value *= np.uint64(0xD6E8FEB86659FD93)
@@ -98,6 +107,28 @@ class Block:
             s + cover[: np.searchsorted(cover, e - s - length, "right")]
             for s, e in zip(self.starts, self.ends) if e - s >= length)])
 
+    def find_words(self) -> None:
+        """Set where the words of all texts start and end; words are what white space separates."""
+        data = self.data.tobytes()
+        for space in WIDE_SPACES:
+            data = data.replace(space, b" " * len(space))
+        inside = ~IS_SPACE[np.frombuffer(data, np.uint8)]
+        edge = np.zeros(len(inside) + 1, bool)
+        edge[self.starts] = edge[self.ends] = True
+        before, after = np.concatenate([[False], inside]), np.concatenate([inside, [False]])
+        self.word_starts = np.flatnonzero(after & (~before | edge))
+        self.word_ends = np.flatnonzero(before & (~after | edge))
+
+    def passages(self, words: int) -> np.ndarray:
+        """Numbers of the words that start a passage of ``words`` words within their text."""
+        first = np.arange(max(0, len(self.word_starts) - words + 1))
+        limit = self.ends[np.searchsorted(self.ends, self.word_starts[first], "right")]
+        return first[self.word_ends[first + words - 1] <= limit]
+
+    def word_prints(self, first: np.ndarray, words: int) -> np.ndarray:
+        starts = self.word_starts[first]
+        return self.prints.at(starts, self.word_ends[first + words - 1] - starts)
+
 
 def _pack(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Sorted distinct keys by bucket; buckets are equal ranges of the key space."""
@@ -151,20 +182,26 @@ def _ranked(keys: np.ndarray, buckets: int, answers: list | None, field: str = "
     return (_bits(answers, list(_pack(distinct, buckets)), field) | ((counts > 1) & (field == "tied")))[back]
 
 
-def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400, words: int | None = None) -> DataFrame:
     """Find every ``length``-byte string of the texts that also starts somewhere else.
 
+    With ``words``, every passage of so many whole words that occurs elsewhere
+    is found too, however few bytes it has.
+
     Texts are UTF-8 bytes; a null text is empty, and no match crosses from one
     row to another.  Every byte that such a string covers is removed, in all
     places where it occurs.  Repeated rows are copies like any others, so a row
     given twice loses all of its text if that is long enough.  All columns are
     kept; ``passages`` (replaced if there) gives ``n_bytes``, ``n_removed``,
     the removed ``spans`` as byte offsets, and the ``kept`` bytes, which may
-    begin or end within a character.  ``length`` must be at least 320.
+    begin or end within a character.  ``length`` must be at least 320, and
+    ``words`` at least 25.
     """
     short = length - PERIOD + 1
     if short < 48:
         raise ValueError("length must be at least 320")
+    if words is not None and words < WORD_PERIOD + 4:
+        raise ValueError("words must be at least 25")
     docs = docs.drop("passages")
     at = docs.columns.index(text_col)
 
@@ -197,28 +234,43 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
     def copy_keys(block: Block) -> np.ndarray:
         return np.frombuffer(b"".join(block.copies), np.uint64)
 
-    def cover_keys(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    def read(row: dict) -> Block:
+        block = Block(row["rows"], text_col)
+        if words is not None:
+            block.find_words()
+        return block
+
+    def cover_keys(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Covered bytes, covered words, and the fingerprints of what follows the former, then the latter."""
         places = block.covered(short)
-        return places, block.prints.at(places, short)
+        prints = block.prints.at(places, short)
+        if words is None:
+            return places, np.zeros(0, np.int64), prints
+        few = words - WORD_PERIOD + 1
+        first = block.passages(few)
+        first = first[np.isin(first % WORD_PERIOD, WORD_COVER)]
+        return places, first, np.concatenate([prints, block.word_prints(first, few)])
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
-            block = Block(row["rows"], text_col)
-            yield sent(row["block"], 0, cover_keys(block)[1])
+            block = read(row)
+            yield sent(row["block"], 0, cover_keys(block)[2])
             yield sent(row["block"], 1, copy_keys(block))
 
     def split(answers: list | None, kind: int) -> list:
         return [a | {"bucket": a["bucket"] - kind * buckets} for a in answers or () if a["bucket"] // buckets == kind]
 
-    def candidates(block: Block, answers: list | None) -> tuple[np.ndarray, np.ndarray]:
-        """Starts that may be repeated, in one text of each group of copies; and which texts have copies."""
+    def candidates(block: Block, answers: list | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of what may be repeated, in one text of each group of copies; and which texts have copies."""
         keys = copy_keys(block)
         copied = _ranked(keys, buckets, split(answers, 1))
         later = _ranked(keys, buckets, split(answers, 1), "later")
         first = np.zeros(len(keys), bool)
         first[np.unique(keys, return_index=True)[1]] = True
-        places, prints = cover_keys(block)
-        places = places[_ranked(prints, buckets, split(answers, 0))]
+        places, covered, prints = cover_keys(block)
+        tied = _ranked(prints, buckets, split(answers, 0))
+        covered = covered[tied[len(places):]]
+        places = places[tied[: len(places)]]
         steps = np.zeros(len(block.data) + 1, np.int32)
         owner = np.searchsorted(block.ends, places, "right")
         np.add.at(steps, np.maximum(places - PERIOD + 1, block.starts[owner]), 1)
@@ -226,24 +278,42 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
         possible = np.cumsum(steps[:-1]) > 0
         for s, e, own in zip(block.starts, block.ends, first & ~later):
             possible[max(s, e - length + 1) if own else s: e] = False
-        return np.flatnonzero(possible), copied
+        starts = np.flatnonzero(possible)
+        ends = starts + length
+        if words is not None:
+            passages = block.passages(words)
+            # A tied word follows the start of a repeated passage within the period.
+            following = np.searchsorted(covered, passages)
+            near = np.append(covered, np.iinfo(np.int64).max)[following] < passages + WORD_PERIOD
+            owner = np.searchsorted(block.ends, block.word_starts[passages], "right")
+            passages = passages[near & (first & ~later)[owner]]
+            starts = np.concatenate([starts, block.word_starts[passages]])
+            ends = np.concatenate([ends, block.word_ends[passages + words - 1]])
+        return starts, ends, copied
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
-            block = Block(row["rows"], text_col)
-            yield sent(row["block"], 0, block.prints.at(candidates(block, row["answers"])[0], length))
+            block = read(row)
+            starts, ends, _ = candidates(block, row["answers"])
+            yield sent(row["block"], 0, block.prints.at(starts, ends - starts))
 
     schema = T.StructType([*docs.schema.fields, T.StructField("passages", RESULT)])
     result_type = to_arrow_type(RESULT)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
-            block = Block(row["rows"], text_col)
-            starts, copied = candidates(block, row["answers"])
-            starts = starts[_ranked(block.prints.at(starts, length), buckets, row["repeated"])]
+            block = read(row)
+            starts, ends, copied = candidates(block, row["answers"])
+            found = _ranked(block.prints.at(starts, ends - starts), buckets, row["repeated"])
+            starts, ends = starts[found], ends[found]
+            if words is not None:
+                passages = block.passages(words)
+                passages = passages[copied[np.searchsorted(block.ends, block.word_starts[passages], "right")]]
+                starts = np.concatenate([starts, block.word_starts[passages]])
+                ends = np.concatenate([ends, block.word_ends[passages + words - 1]])
             steps = np.zeros(len(block.data) + 1, np.int32)
             np.add.at(steps, starts, 1)
-            np.add.at(steps, starts + length, -1)
+            np.add.at(steps, ends, -1)
             gone = np.cumsum(steps[:-1]) > 0
             results = []
             for s, e, copy in zip(block.starts, block.ends, copied):

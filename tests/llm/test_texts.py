@@ -61,9 +61,43 @@ def test_repeated_passages(docs, rows, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
-def test_difference_cover():
-    cover = repeated_passages.COVER.tolist()
-    assert {(a - b) % repeated_passages.PERIOD for a in cover for b in cover} == set(range(repeated_passages.PERIOD))
+def test_repeated_passages_of_words(spark, docs, rows):
+    """Passages of 51 words go whatever their length in bytes; those of 50 words stay."""
+    rng = random.Random(6)
+    short = [" ".join(rng.choice("abcdefgh") for _ in range(n)) for n in (50, 51, 60)]
+    made = [words(rng, 30 + i) + f" x{i}{'\u3000' if i % 2 else ' '}" + p + f"\ny{i} " + words(rng, 20) for i, p in enumerate(short * 2)]
+    made += [short[0] + " z", " " + short[1] + " copy", " " + short[1] + " copy", short[1].replace(" ", "\u00a0")] * 2
+    texts = {r[0]: (r[1] or "") for r in rows} | dict(enumerate(made, 100))
+
+    def passages(text):
+        spans = [m.span() for m in re.finditer(r"\S+", text)]
+        return [(a[0], b[1]) for a, b in zip(spans, spans[50:])]
+
+    seen = Counter(t[a:b] for t in texts.values() for a, b in passages(t))
+    seen_bytes = Counter(t[i: i + 400] for t in map(str.encode, texts.values()) for i in range(len(t) - 399))
+    more = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(made, 100)], SCHEMA)
+    for r in repeated_passages.remove_repeated_passages(docs.unionByName(more), words=51).collect():
+        text = texts[r["doc_id"]]
+        data = text.encode()
+        gone = bytearray(len(data))
+        for a, b in passages(text):
+            if seen[text[a:b]] > 1:
+                a, b = len(text[:a].encode()), len(text[:b].encode())
+                gone[a:b] = b"\1" * (b - a)
+        for i in range(len(data) - 399):
+            if seen_bytes[data[i: i + 400]] > 1:
+                gone[i: i + 400] = b"\1" * 400
+        assert bytes(r["passages"]["kept"]) == bytes(b for b, g in zip(data, gone) if not g)
+        if r["doc_id"] in (100, 103):
+            assert short[0].encode() in bytes(r["passages"]["kept"])
+        if r["doc_id"] in (101, 102, 104, 105):
+            assert r["passages"]["n_removed"] == len(short[(r["doc_id"] - 100) % 3])
+
+
+@pytest.mark.parametrize("cover, period", [
+    (repeated_passages.COVER, repeated_passages.PERIOD), (repeated_passages.WORD_COVER, repeated_passages.WORD_PERIOD)])
+def test_difference_cover(cover, period):
+    assert {(a - b) % period for a in cover.tolist() for b in cover.tolist()} == set(range(period))
 
 
 def test_byte_pairs(docs, rows, empty, spark):
