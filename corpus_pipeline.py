@@ -21,7 +21,7 @@ PASSAGE_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below the threshold; all labels are learned from."""
+    """Keep the documents that score below the threshold or have no evidence against them; all labels are learned from."""
     index = toxicity.fit(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return toxicity.score_toxicity(docs, index).where(F.col("toxicity.score") < TOXIC_SCORE).select(docs.columns)
 

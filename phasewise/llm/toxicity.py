@@ -54,8 +54,6 @@ class Index:
         self.ids = np.array([e["doc_id"] for _, e in found], np.int64)
         self.toxic = np.array([e["toxic"] for _, e in found], np.int32)
         self.prior = (sum(e["toxic"] for e in examples) + 0.5) / (len(examples) + 1)
-        blank = [e["toxic"] for v, e in vectors if not v]
-        self.blank = (sum(blank) + prior_weight * self.prior) / (len(blank) + prior_weight)
         self.lists: list[dict[int, tuple[np.ndarray, np.ndarray]]] = []
         self.most = np.zeros((math.ceil(len(found) / BLOCK), len(self.number)), np.float64)
         for b in range(len(self.most)):
@@ -92,7 +90,7 @@ class Index:
         """Votes weighted by closeness, drawn towards the overall share of toxic examples."""
         best = self.nearest(q) if (q := self.vector(counts)) else []
         if not best:
-            return {"score": self.blank, "evidence": []}
+            return {"score": 0.0, "evidence": []}
         near = np.array([s for s, _ in best])
         at = np.array([i for _, i in best])
         weight = 1 / (1.05 - np.minimum(near, 1))
@@ -167,8 +165,9 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, neighbours
 def score_toxicity(docs: DataFrame, index: Index, text_col: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``toxicity`` (replaced if there): ``score`` from 0 to 1 and the nearest examples as ``evidence``.
 
-    A null or empty text, or one without any term of the vocabulary, gets the
-    share of toxic documents among the examples without such terms.
+    A null or empty text, or one without any term of the vocabulary, has no
+    evidence against it and scores 0, whatever the share of toxic examples.
+    Without labels that holds for every text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by the number of examples
 

@@ -60,6 +60,18 @@ def test_mix(spark):
     assert mixing.mix_sources(df.limit(0), repetition=2.0).count() == 0
 
 
+def test_documents_without_evidence_stay(spark, tmp_path):
+    """No labels, or a few of which half are toxic, are no reason to drop a clean document."""
+    pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame([(i, f"made{i} text{i % 7} of{i % 3} words", "en", "s", 1) for i in range(60)] + [(60, None, "en", "s", 0)],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+    for n in (0, 20):
+        folder = tmp_path / str(n)
+        docs.write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(i, i % 2) for i in range(n)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        assert pipeline.drop_toxic(spark, docs, str(folder)).count() == 61
+
+
 def test_pipeline(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
