@@ -8,9 +8,11 @@ that find a partner is the coverage.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,47 +79,64 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+class Template:
+    """The words of a notice, how many of them must be there, and the words that lead to it."""
+
+    def __init__(self, licence: str, words: list[str], coverage: float, spread: Counter):
+        self.licence, self.words, self.counts = licence, words, Counter(words)
+        self.least = max(1, math.ceil(coverage * len(words) - 1e-9))
+        # One more place than may be missed; words of few templates first, then those with one place, then long ones.
+        self.keys: dict[str, tuple[int, int]] = {}
+        places = 0
+        for w in sorted(self.counts, key=lambda w: (spread[w], self.counts[w], -len(w), w)):
+            if places > len(words) - self.least:
+                break
+            self.keys[w] = words.index(w), len(words) - 1 - words[::-1].index(w)
+            places += self.counts[w]
+
+    def may_be_in(self, counts: Counter) -> bool:
+        """Whether enough words are there, in any order."""
+        return sum(min(n, counts.get(w, 0)) for w, n in self.counts.items()) >= self.least
+
+    def find(self, text: list[str]) -> Iterator[dict]:
+        done = -1
+        for at, w in enumerate(text):
+            if at <= done or w not in self.keys:
+                continue
+            first, last = self.keys[w]
+            start = max(done + 1, at - 2 * last - 2)
+            stretch = text[start: at + 2 * (len(self.words) - first) + 2]
+            if self.may_be_in(Counter(stretch)) and len(pairs := align(stretch, self.words)) >= self.least:
+                done = start + pairs[-1][0]
+                yield {"licence": self.licence, "coverage": len(pairs) / len(self.words), "start": start + pairs[0][0],
+                       "end": done + 1, "matched": len(pairs)}
+
+
 def scan_licences(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage: float = 0.85, text_col: str = "text") -> DataFrame:
     """Add ``licences`` (replaced if there): every notice found, with its coverage and the words it spans.
 
     Case and punctuation do not matter.  A notice is looked for around each
-    occurrence of its rarest word, in stretches of twice its length, so long
-    texts with many notices are read whole.  Of notices that overlap, the one
-    covered best stays, then the longest.  Null and empty texts have none.
+    occurrence of some of its words, one more than it may miss, in stretches of
+    twice its length, so long texts with many notices are read whole.  Of
+    notices that overlap, the one with most words found stays, then the one
+    covered best.  Null and empty texts have none.
     """
-    templates = {name: WORD.findall(text.lower()) for name, text in notices.items()}
-    spread = Counter(w for words in templates.values() for w in set(words))
-    # The word shared with the fewest templates leads to a notice; the longest of them on ties.
-    keys = {name: min(words, key=lambda w: (spread[w], -len(w), w)) for name, words in templates.items() if words}
+    split = [(name, WORD.findall(text.lower())) for name, text in notices.items()]
+    spread = Counter(w for _, words in split for w in set(words))
+    templates = [Template(name, words, coverage, spread) for name, words in split if words]
 
     def work(texts: list[str]) -> list[list[dict]]:
         out = []
         for text in texts:
-            lowered, hits = text.lower(), []
-            wanted = {n: k for n, k in keys.items() if k in lowered}
-            words = [(m.group(), m) for m in WORD.finditer(lowered)] if wanted else []
-            plain = [w for w, _ in words]
-            places: dict[str, list[int]] = {k: [] for k in wanted.values()}
-            for at, w in enumerate(plain):
-                if w in places:
-                    places[w].append(at)
-            for name, key in wanted.items():
-                template, done = templates[name], -1
-                offset = template.index(key)
-                for at in places[key]:
-                    if at <= done:
-                        continue
-                    start = max(done + 1, at - 2 * offset - 2)
-                    stretch = plain[start: at + 2 * (len(template) - offset) + 2]
-                    pairs = align(stretch, template)
-                    if pairs and len(pairs) >= coverage * len(template):
-                        done = start + pairs[-1][0]
-                        hits.append({"licence": name, "coverage": len(pairs) / len(template), "start": start + pairs[0][0], "end": done + 1})
+            words = WORD.findall(text.lower())
+            counts = Counter(words)
+            hits = [h for t in templates if len(words) >= t.least and not t.keys.keys().isdisjoint(counts) and t.may_be_in(counts)
+                    for h in t.find(words)]
             kept: list[dict] = []
-            for h in sorted(hits, key=lambda h: (-h["coverage"], h["start"] - h["end"], h["licence"])):
+            for h in sorted(hits, key=lambda h: (-h["matched"], -h["coverage"], h["start"], h["licence"])):
                 if all(h["end"] <= k["start"] or k["end"] <= h["start"] for k in kept):
                     kept.append(h)
-            out.append(sorted(kept, key=lambda h: h["start"]))
+            out.append([{f: h[f] for f in FOUND.elementType.names} for h in sorted(kept, key=lambda h: h["start"])])
         return out
 
     return with_text_result(docs, text_col, "licences", FOUND, lambda: work)

@@ -246,6 +246,15 @@ def test_licences(spark):
         ["Apache-2.0"], ["MIT"], [], [], [], ["Apache-2.0", "GPL-3.0"], ["CC-BY-NC-4.0"]]
 
 
+def test_licences_with_a_damaged_word(spark):
+    """Any single word of a long notice may be broken or missing; the damage is made up for the test."""
+    notice = licences.NOTICES["MIT-text"].split()
+    texts = [" ".join(["some text", *notice[:i], *new, *notice[i + 1:], "more text"]) for i, w in enumerate(notice)
+             for new in ([], [w[:1] + "-\n" + w[1:]])]
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[x["licence"] for x in r["licences"]] for r in found] == [["MIT-text"]] * len(texts)
+
+
 def test_alignment_is_common_subsequence():
     rng = random.Random(2)
     for _ in range(200):
