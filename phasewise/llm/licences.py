@@ -13,6 +13,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,56 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
+#: Creative Commons licences by the name of their terms.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+#: GNU licences by the word that sets their name apart.
+GNU = {"GPL-2.0": "", "GPL-3.0": "", "LGPL-2.1": "Lesser ", "LGPL-3.0": "Lesser ", "AGPL-3.0": "Affero "}
+
+#: Headers that the authors of the licences recommend for files.
+HEADERS = {
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to "
+        "in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY "
+        "KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to this software "
+        "to the public domain worldwide. This software is distributed without any warranty."],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0"],
+}
+
+
+def all_notices() -> dict[str, list[str]]:
+    """Short notices, file headers and, where the package has them, full texts of common licences."""
+    found = {name: [text] for name, text in NOTICES.items() if name != "MIT-text"}
+    found["MIT"].append(NOTICES["MIT-text"])
+    for name, texts in HEADERS.items():
+        found.setdefault(name, []).extend(texts)
+    for name, kind in GNU.items():
+        version = name.split("-")[1]
+        number = version.removesuffix(".0")
+        found.setdefault(name, []).extend([
+            f"is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published "
+            f"by the Free Software Foundation, either version {number} of the License, or (at your option) any later version.",
+            f"is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published "
+            f"by the Free Software Foundation, version {number}.",
+            f"This work is licensed under the GNU {kind}General Public License, version {number}."])
+    for kind, terms in CREATIVE_COMMONS.items():
+        for version, region in CREATIVE_COMMONS_VERSIONS.items():
+            found.setdefault(f"CC-{kind}-{version}", []).extend([
+                f"Licensed under CC {kind} {version}.",
+                f"This work is licensed under a Creative Commons {terms} {version} {region} License."])
+    for file in files("phasewise.llm").joinpath("licence_texts").iterdir():
+        found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text("utf-8"))
+    return {name: list(dict.fromkeys(found[name])) for name in sorted(found)}
+
+
 FOUND = T.ArrayType(T.StructType([
     T.StructField("licence", T.StringType()), T.StructField("coverage", T.DoubleType()),
     T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
@@ -112,16 +163,20 @@ class Template:
                        "end": done + 1, "matched": len(pairs)}
 
 
-def scan_licences(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage: float = 0.85, text_col: str = "text") -> DataFrame:
+def scan_licences(docs: DataFrame, notices: dict[str, str | list[str]] | None = None, coverage: float = 0.85,
+                  text_col: str = "text") -> DataFrame:
     """Add ``licences`` (replaced if there): every notice found, with its coverage and the words it spans.
 
+    ``notices`` has one text or several for each licence; without it, those of
+    ``all_notices`` are looked for.
     Case and punctuation do not matter.  A notice is looked for around each
     occurrence of some of its words, one more than it may miss, in stretches of
     twice its length, so long texts with many notices are read whole.  Of
     notices that overlap, the one with most words found stays, then the one
     covered best.  Null and empty texts have none.
     """
-    split = [(name, WORD.findall(text.lower())) for name, text in notices.items()]
+    split = [(name, WORD.findall(text.lower())) for name, texts in (all_notices() if notices is None else notices).items()
+             for text in ([texts] if isinstance(texts, str) else texts)]
     spread = Counter(w for _, words in split for w in set(words))
     templates = [Template(name, words, coverage, spread) for name, words in split if words]
 

@@ -251,10 +251,23 @@ def test_licences_with_a_damaged_word(spark):
     notice = licences.NOTICES["MIT-text"].split()
     texts = [" ".join(["some text", *notice[:i], *new, *notice[i + 1:], "more text"]) for i, w in enumerate(notice)
              for new in ([], [w[:1] + "-\n" + w[1:]])]
-    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licences.NOTICES).collect()
     assert [[x["licence"] for x in r["licences"]] for r in found] == [["MIT-text"]] * len(texts)
 
 
+def test_licence_headers_and_full_texts(spark):
+    """Every notice is told from those of other licences and versions, between other words."""
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+           "published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version.")
+    made = [("GPL-3.0", gnu), ("GPL-2.0", gnu.replace("version 3", "version 2")), ("AGPL-3.0", gnu.replace("GNU", "GNU Affero"))]
+    made += [(name, text) for name, texts in licences.all_notices().items() for text in texts]
+    assert {"LGPL-3.0", "ISC", "CC0-1.0", "BSD-3-Clause", "BSD-2-Clause", "MPL-2.0"} <= {name for name, _ in made}
+    rows = [(i, f"words before it {text} and words behind") for i, (_, text) in enumerate(made)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    got = {r["doc_id"]: [x["licence"] for x in r["licences"]] for r in found}
+    assert [(name, got[i]) for i, (name, _) in enumerate(made) if got[i] != [name]] == []
+
+
 def test_alignment_is_common_subsequence():
     rng = random.Random(2)
     for _ in range(200):
