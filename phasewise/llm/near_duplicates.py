@@ -1,9 +1,9 @@
 """Join of near-duplicate texts by the Jaccard similarity of their word shingles.
 
-Candidates come from a MinHash forest: each tree orders the texts by a sequence
-of minima, and texts are candidates when their sequences share a long enough
-prefix in any tree.  Prefixes are matched at full length first and shortened
-step by step until a pair of the wanted similarity is found with the wanted
+Candidates come from MinHash bands: each text has several sequences of minima,
+here called trees, and texts are candidates when a prefix of any of them is
+equal.  The length of the prefixes is fixed before any text is read: the
+longest at which a pair of the wanted similarity is found with the wanted
 probability.  Candidates that hang together form a cluster; the shingle sets of
 a cluster are then compared exactly, all with all, in blocks of bounded size.
 
