@@ -3,20 +3,18 @@
 Every five-word shingle is hashed once.  The top bits of the hash name one of
 256 bins, and each bin keeps its least hash.  An empty bin borrows the value of
 a bin that its own fixed probe sequence reaches first, so like texts borrow
-alike.  Four low bits of each value are kept, as one hexadecimal digit; two
-fingerprints then agree by chance in a sixteenth of the bins, which the
-estimate of the similarity takes off.
+alike.  Of each value, hashed once more with the number of its bin, four bits are
+kept as one hexadecimal digit.  Two fingerprints then agree by chance in a sixteenth
+of the bins, which the estimate of the similarity takes off; the bin number makes
+this hold also for short texts, where many bins borrow the same value.
 """
 
 from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from phasewise.llm.frames import table
 
 BINS = 256
 WIDTH = 5
@@ -51,7 +49,8 @@ def fingerprint(text: Column) -> Column:
                 F.xxhash64(i, bin_of(x)).alias("order"), x.alias("value")))).value
 
         def digit(bins: Column):
-            return lambda i: F.hex(F.coalesce(bins[i], *[bins[p[i]] for p in probes], borrowed(i)).bitwiseAND(F.lit(15)))
+            return lambda i: F.hex(F.xxhash64(
+                F.coalesce(bins[i], *[bins[p[i]] for p in probes], borrowed(i)), i).bitwiseAND(F.lit(15)))
 
         bins = F.map_from_arrays(F.transform(values, bin_of), values)
         return _let(bins, lambda b: F.lower(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), digit(b)), "")))
@@ -64,48 +63,3 @@ def likeness(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity of two fingerprinted texts, corrected for digits that agree by chance."""
     same = F.size(F.filter(F.sequence(F.lit(1), F.lit(BINS)), lambda i: F.substring(a, i, F.lit(1)) == F.substring(b, i, F.lit(1))))
     return F.greatest(F.lit(0.0), (same / BINS - 1 / 16) / (1 - 1 / 16))
-
-
-def with_next(docs: DataFrame, columns: list[str], ranges: int) -> DataFrame:
-    """Add ``next_<column>``: the values of the row that follows by descending ``doc_id``, the first after the last.
-
-    Rows are dealt into ranges of ids, and the first row of each range is also
-    sent to the end of the one before, so no task sees more than its range.
-    Null ids come last; rows with equal ids follow each other.
-    """
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 10_000)).first()[0] if ranges > 1 else []
-    edges = F.lit(sorted(set(cuts or []))).cast("array<long>")
-    ranged = docs.withColumn("part", F.size(F.filter(edges, lambda x: x < F.coalesce("doc_id", F.lit(-(2**63))))))
-    heads = sorted((r["part"], r["head"]) for r in ranged.groupBy("part").agg(F.max("doc_id").alias("head")).collect())
-    above = [*heads[1:], *heads[:1]]
-    targets = docs.sparkSession.createDataFrame(
-        [(head, up) for (_, head), (up, _) in zip(heads, above)], "head long, above int")
-    part = F.struct(F.col("part"), F.lit(False).alias("ghost"))
-    dealt = (ranged.join(F.broadcast(targets), F.col("doc_id").eqNullSafe(F.col("head")), "left")
-             .withColumn("place", F.explode(F.when(F.col("above").isNull(), F.array(part)).otherwise(
-                 F.array(part, F.struct(F.col("above").alias("part"), F.lit(True).alias("ghost")))))))
-    order = Window.partitionBy("place.part").orderBy("place.ghost", F.desc("doc_id"), *columns)
-    return (dealt.select(*docs.columns, "place", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
-            .where("not place.ghost").drop("place"))
-
-
-def compare_edited(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text and an edited one whose last third comes from the next document."""
-    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("print", fingerprint(F.col("text")))
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paired = with_next(own, ["text", "print"], ranges)
-    n = F.length("text")
-    third = F.floor(n / 3).cast("int")
-    edited = (paired.withColumn("n_chars", n.cast("long"))
-              .withColumn("edited", F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third)))
-              .select("doc_id", "n_chars", "print", "next_print", "edited", F.sha2("edited", 256).alias("edited_sha256"))
-              .withColumn("edited_print", fingerprint(F.col("edited"))))
-    return edited.select(
-        "doc_id", "n_chars", "edited_sha256", F.col("print").alias("fingerprint"), F.col("edited_print").alias("edited_fingerprint"),
-        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        likeness(F.col("print"), F.col("next_print")).alias("near_next"))
-
-
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents, compared with their edited text and with the next document."""
-    return compare_edited(table(spark, folder, "documents"))

@@ -222,19 +222,24 @@ def test_language_model(docs, rows, empty):
     assert language_model.score_texts(empty, language_model.fit(empty, none), none).count() == 0
 
 
-def test_fingerprints(docs, rows, empty):
-    texts = [r[1] or "" for r in rows]
-    found = {r["doc_id"]: r for r in fingerprints.compare_edited(docs).collect()}
-    assert len(found) == len(rows)
-    for i, text in enumerate(texts):
-        third, following = len(text) // 3, texts[i - 1]
-        edited = text[: len(text) - third] + following[:third]
-        assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-        assert found[i]["n_chars"] == len(text) and len(found[i]["fingerprint"]) == fingerprints.BINS
-        assert (found[i]["fingerprint"] == found[i - 1 if i else len(rows) - 1]["fingerprint"]) == (found[i]["near_next"] == 1)
-    assert found[0]["fingerprint"] == found[1]["fingerprint"] and found[2]["near_next"] > 0.85
-    assert found[4]["near_next"] < 0.4 and found[12]["near_next"] < 0.1
-    assert fingerprints.compare_edited(empty).count() == 0
+def test_fingerprints(spark, docs, rows):
+    """The likeness of two fingerprints is close to the true Jaccard similarity of the texts, short ones included."""
+    def shingles(text):
+        w = re.split(r"\s+", (text or "").strip(" \t\n\x0b\f\r"))
+        return {tuple(w[i: i + 5]) for i in range(max(1, len(w) - 4))}
+
+    prints = docs.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("p"))
+    pairs = prints.alias("a").join(prints.alias("b"), F.col("a.doc_id") < F.col("b.doc_id")).select(
+        F.col("a.doc_id"), F.col("b.doc_id"), F.col("a.p") == F.col("b.p"), fingerprints.likeness(F.col("a.p"), F.col("b.p")))
+    found = pairs.collect()
+    assert len(found) == len(rows) * (len(rows) - 1) // 2
+    for i, k, equal, near in found:
+        a, b = shingles(rows[i][1]), shingles(rows[k][1])
+        assert near == pytest.approx(len(a & b) / len(a | b), abs=0.12)
+        assert equal == (a == b)
+    # Made-up texts of one shingle each.
+    short = spark.createDataFrame([(f"Pa{i}que eaux", f"Pa{i}que. ee") for i in range(300)], "a string, b string")
+    assert short.select(F.max(fingerprints.likeness(*[fingerprints.fingerprint(F.col(c)) for c in "ab"]))).first()[0] < 0.1
 
 
 def test_licences(spark):
