@@ -30,6 +30,7 @@ from phasewise.plans.workspace import job_folder
 from phasewise.schemas import DATA_TABLES, DOCUMENT_DDL, table_schema
 from phasewise.sources import landing as LS
 from phasewise.sources import ndjson as NJ
+from phasewise.sources import pages as P
 from phasewise.streaming.ingest import start_ingest
 from phasewise.streaming.quarantine import start_quarantine
 from phasewise.streaming.status import start_status_counts
@@ -337,7 +338,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, load_ts: Stamp = None) ->
     folder = job_folder(spark, "stream_ingest")
     wh = Warehouse(spark, f"{folder}/warehouse", land.ledger)
     events = _stream_of(spark, data_dir, "arrival_events")
-    start_ingest(events, wh, land.listing, land.lines, f"{folder}/checkpoint",
+    start_ingest(events, wh, land.listing, P.table_reader(land.lines), f"{folder}/checkpoint",
                  as_timestamp(load_ts)).awaitTermination()
     return wh.table("arrival_outcomes").select("object_key", "status", "reason", "studies_upserted")
 
@@ -366,7 +367,7 @@ def paged_ndjson_export(spark: SparkSession, data_dir: str, page_size: int = X.D
     docs = FullLoad(Landing(spark, data_dir), listed=False).documents
     run_dir = f"{job_folder(spark, 'export')}/run"
     X.paged_ndjson_export(X.export_documents(docs), run_dir, page_size)
-    back = NJ.classify_lines(X.read_pages(spark, run_dir))
+    back = NJ.classify_lines(P.read_pages(spark, run_dir))
     return back.filter(F.col("status") != NJ.BLANK).select("nct_id", F.col("record").alias("document"))
 
 

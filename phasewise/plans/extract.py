@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phasewise.functions.dates import registry_date
 from phasewise.functions.text import strip_text
 from phasewise.operators.versions import current_documents
 from phasewise.sources.landing import DEFAULT_PREFIX, PAGE_SUFFIX, normalize_prefix
-from phasewise.sources.ndjson import BLANK, classify_lines
+from phasewise.sources.pages import write_pages
 
 DEFAULT_PAGE_SIZE = 1000
 DEFAULT_PHASE = "PHASE1"
@@ -61,73 +60,15 @@ def cohort(documents: DataFrame, phase: str = DEFAULT_PHASE, start_year: str | i
     return kept
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def paged_ndjson_export(documents: DataFrame, run_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Write one JSON text per line (column ``document``) into pages of at most ``page_size`` lines
+    under ``run_dir``, and return the written pages with their numbers of records.
 
-
-def paged_ndjson_export(documents: DataFrame, run_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> list[str]:
-    """Write one JSON text per line (column ``document``) into files of at most
-    ``page_size`` lines named ``page_NNNNN.ndjson`` under ``run_dir``.
-
-    Rows are range-partitioned by ``nct_id`` into about one partition per
-    page; ``maxRecordsPerFile`` caps every file, and empty partitions write
-    nothing.  No input writes no file.  Returns the page file names in order.
-    """
-    spark = documents.sparkSession
-    # Stage the documents once: counting them and writing the pages then read
-    # the staged copy instead of recomputing how the documents were chosen.
-    staged_dir = f"{run_dir}/_documents"
-    documents.select("nct_id", "document").write.parquet(staged_dir)
-    staged = spark.read.parquet(staged_dir)
-    rows = staged.count()
-    fs, staged_path = _fs(spark, staged_dir)
-    if rows == 0:
-        fs.delete(staged_path, True)
-        return []
-    pages = max(1, math.ceil(rows / page_size))
-    parts_dir = f"{run_dir}/_parts"
-    (
-        staged.repartitionByRange(pages, "nct_id")
-        .sortWithinPartitions("nct_id")
-        .select("document")
-        .write.option("maxRecordsPerFile", page_size)
-        .text(parts_dir)
-    )
-    fs, parts = _fs(spark, parts_dir)
-    written = sorted(
-        s.getPath().getName() for s in fs.listStatus(parts) if s.getPath().getName().startswith("part-")
-    )
-    names = []
-    width = max(5, len(str(len(written))))  # names keep their order at any number of pages
-    jvm = spark.sparkContext._jvm
-    for i, part in enumerate(written, start=1):
-        name = f"page_{i:0{width}d}{PAGE_SUFFIX}"
-        fs.rename(jvm.org.apache.hadoop.fs.Path(f"{parts_dir}/{part}"),
-                  jvm.org.apache.hadoop.fs.Path(f"{run_dir}/{name}"))
-        names.append(name)
-    fs.delete(parts, True)
-    fs.delete(staged_path, True)
-    return names
-
-
-def read_pages(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Lines of the page files under ``run_dir`` as (source_key, line_no, line).
-
-    Each page is read whole, so line numbers are exact; a page holds at most
-    one page size of records.
+    No page is empty, and no document means no page.
     """
-    files = (
-        spark.read.option("wholetext", "true").option("pathGlobFilter", f"*{PAGE_SUFFIX}")
-        .text(run_dir)
-        .select(F.col("_metadata.file_name").alias("source_key"), "value")
-    )
-    parts = F.split("value", "\n")
-    # A page ends with a line break, which leaves one empty piece at the end.
-    pieces = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select("source_key", F.posexplode(pieces).alias("pos", "line")).select(
-        "source_key", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    index = f"{run_dir}/_pages"
+    write_pages(documents, run_dir, page_size).write.parquet(index)
+    return documents.sparkSession.read.schema("page string, records long").parquet(index)
 
 
 def export_documents(documents: DataFrame) -> DataFrame:
@@ -152,22 +93,19 @@ def extract_cohort_run(
     The cohort is the winning record of every study over all landed page
     files.  Fails when the cohort is empty.  Returns the manifest row.
     """
-    spark = lines.sparkSession
     docs = current_documents(lines.filter(F.col("source_key").endswith(PAGE_SUFFIX)))
-    selected = cohort(docs, phase, start_year)
     run_key = f"{normalize_prefix(prefix)}{run_id}"
     run_dir = f"{landing_root.rstrip('/')}/{run_key}"
-    names = paged_ndjson_export(export_documents(selected), run_dir, page_size)
-    if not names:
-        raise EmptyCohort(f"no {phase} study to extract for run {run_id}")
-    written = read_pages(spark, run_dir)
-    records = classify_lines(written).filter(F.col("status") != BLANK).count()
+    pages = paged_ndjson_export(export_documents(cohort(docs, phase, start_year)), run_dir, page_size)
     year = accepted_start_year(start_year)
-    manifest = spark.createDataFrame(
-        [(run_id, phase, None if year is None else str(year), len(names), records,
-          [f"{run_key}/{n}" for n in names], completed_at or dt.datetime.now(dt.timezone.utc))],
-        MANIFEST_DDL,
-    )
+    manifest = pages.agg(
+        F.lit(run_id).alias("run_timestamp"), F.lit(phase).alias("phase_filter"),
+        F.lit(None if year is None else str(year)).cast("string").alias("start_year_filter"),
+        F.count(F.lit(1)).alias("total_pages"), F.coalesce(F.sum("records"), F.lit(0)).alias("total_records_fetched"),
+        F.sort_array(F.collect_list(F.concat(F.lit(f"{run_key}/"), "page"))).alias("files"),
+        F.lit(completed_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("completed_at"))
+    if manifest.first()["total_pages"] == 0:
+        raise EmptyCohort(f"no {phase} study to extract for run {run_id}")
     manifest.coalesce(1).write.options(**JSON_OPTIONS).json(f"{run_dir}/_manifest")
     return manifest
 
@@ -183,8 +121,8 @@ def run_manifests(listing: DataFrame, lines: DataFrame, prefix: str = DEFAULT_PR
     if run_id is not None:
         pages = pages.filter(F.col("run_timestamp") == run_id)
     records = (
-        classify_lines(lines.join(pages.select(F.col("object_key").alias("source_key")), "source_key", "left_semi"))
-        .filter(F.col("status") != BLANK)
+        lines.join(pages.select(F.col("object_key").alias("source_key")), "source_key", "left_semi")
+        .filter(strip_text(F.col("line")) != "")
         .groupBy(F.col("source_key").alias("object_key"))
         .agg(F.count(F.lit(1)).alias("records"))
     )

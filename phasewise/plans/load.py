@@ -11,10 +11,10 @@ Steps, each a distributed job reading the previous step's output:
    ledger, or of all files when forced, and stage the result;
 2. decide each file's outcome from the ledger and its records;
 3. pick the winning record per id among the files to load, parse it once and
-   stage the documents;
+   stage the documents in the layout of the stored tables;
 4. upsert ``studies`` (the batch replaces every column of an id, the first
    load time is kept) and replace the eight child tables' rows of every
-   loaded id;
+   loaded id, in the partitions that hold these ids;
 5. quarantine malformed and id-less lines;
 6. write the file ledger, and only then commit the snapshot.
 """
@@ -29,11 +29,10 @@ from pyspark.sql import functions as F
 
 from phasewise.operators.children import CHILD_BUILDERS
 from phasewise.operators.versions import pick_winners, study_rows, with_documents
-from phasewise.plans.extract import read_pages
-from phasewise.plans.warehouse import Warehouse
-from phasewise.schemas import table_schema
+from phasewise.plans.warehouse import SnapshotWriter, Warehouse
 from phasewise.sources.landing import PAGE_SUFFIX
 from phasewise.sources.ndjson import MALFORMED, MISSING_ID, VALID, classify_lines
+from phasewise.sources.pages import read_pages
 
 OK = "ok"
 SKIPPED = "skipped"
@@ -94,27 +93,51 @@ def summarize(outcomes: DataFrame) -> LoadSummary:
     return LoadSummary(int(row["processed"]), int(row["skipped"]), int(row["upserted"]), int(row["loaded"]))
 
 
-def merge_studies(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert by ``nct_id``: an incoming row replaces every column, NULLs too,
+def merge_studies(stored: DataFrame | None, docs: DataFrame, load_ts: Column) -> DataFrame:
+    """Upsert by ``nct_id``: a row from ``docs`` replaces every column, NULLs too,
     keeps the stored ``created_at`` and sets ``updated_at``; nothing is deleted."""
-    columns = table_schema("studies").fieldNames()
-    old = current.alias("old")
-    new = incoming.withColumn("_incoming", F.lit(True)).alias("new")
-    joined = old.join(new, F.col("old.nct_id") == F.col("new.nct_id"), "full_outer")
-    hit = F.coalesce(F.col("new._incoming"), F.lit(False))
-    out = []
-    for c in columns:
-        if c == "created_at":
-            expr = F.coalesce(F.col("old.created_at"), F.col("new.created_at"))
-        else:
-            expr = F.when(hit, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}"))
-        out.append(expr.alias(c))
-    return joined.select(*out)
-
-
-def replace_rows(current: DataFrame, loaded_ids: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Drop every current row of a loaded id, then add the incoming rows."""
-    return current.join(loaded_ids, "nct_id", "left_anti").unionByName(incoming)
+    incoming = study_rows(docs, load_ts)
+    if stored is None:
+        return incoming
+    first_load = stored.select("nct_id", F.col("created_at").alias("first_load"))
+    updated = (incoming.join(first_load, "nct_id", "left")
+               .withColumn("created_at", F.coalesce("first_load", "created_at")).drop("first_load"))
+    return replace_rows(stored, docs, updated)
+
+
+def replace_rows(stored: DataFrame | None, docs: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Drop every stored row of a study in ``docs``, then add the incoming rows."""
+    if stored is None:
+        return incoming
+    return stored.join(docs.select("nct_id"), "nct_id", "left_anti").unionByName(incoming)
+
+
+def changed_tables(writer: SnapshotWriter, docs: DataFrame, parts: set[str],
+                   load_ts: Column) -> dict[str, DataFrame]:
+    """The new content of the partitions ``parts`` of ``studies`` and its child tables.
+
+    ``docs`` is staged in the layout of the stored tables, so no row of either side is moved.
+    """
+    tables = {"studies": merge_studies(writer.stored("studies", parts), docs, load_ts)}
+    for name, build in CHILD_BUILDERS.items():
+        tables[name] = replace_rows(writer.stored(name, parts), docs, build(docs))
+    return tables
+
+
+def quarantine(writer: SnapshotWriter, touched: DataFrame, rejected: DataFrame) -> bool:
+    """Make ``rejected`` the quarantined lines of the ``touched`` files; False if they are so already."""
+    if "rejected_lines" not in writer.tables:
+        writer.write("rejected_lines", rejected)
+        return True
+    parts = writer.parts_of(touched, "source_key")
+    stored = writer.warehouse.table("rejected_lines", writer.base, parts)
+    before = stored.join(touched, "source_key", "left_semi")
+    differ = (before.withColumn("n", F.lit(1)).unionByName(rejected.withColumn("n", F.lit(-1)))
+              .groupBy("source_key", "line_no", "reason", F.sha2("line", 256)).agg(F.sum("n").alias("n")).where("n <> 0"))
+    if differ.isEmpty():
+        return False
+    writer.write("rejected_lines", stored.join(touched, "source_key", "left_anti").unionByName(rejected), parts)
+    return True
 
 
 def load_files(
@@ -126,8 +149,7 @@ def load_files(
     load_ts: Column,
     load_order: Column | None = None,
     after_write: Callable[[str], None] | None = None,
-    extra_tables: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
-    stream: tuple[str, int] | None = None,
+    extra_rows: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
 ) -> tuple[LoadSummary, DataFrame]:
     """Load ``files`` (column ``object_key``) as one batch.
 
@@ -135,16 +157,21 @@ def load_files(
     of at least these files.  Files load in ascending key order unless
     ``load_order`` (a column of ``files``) says otherwise.  Returns the
     summary and the per-file outcomes.  ``after_write`` is called with each
-    table name once that table is written.  ``extra_tables`` maps the
-    per-file outcomes to further tables published in the same snapshot (a
-    snapshot is then committed even when no file loads); ``stream`` is the
-    (name, micro-batch id) recorded with the commit.
+    table name once that table is written.  ``extra_rows`` maps the
+    per-file outcomes to rows of further tables published in the same snapshot.
+    A load that changes no table writes nothing to the warehouse.
     """
-    spark = files.sparkSession
-    notify = after_write or (lambda name: None)
-    base = warehouse.current()
     writer = warehouse.begin()
-    ledger = warehouse.table("processed_files", base)
+    try:
+        return _load(writer, files, lines, force, load_ts, load_order, after_write or (lambda name: None), extra_rows)
+    finally:
+        writer.release()
+        writer.discard_staging("scan", "documents")
+
+
+def _load(writer, files, lines, force, load_ts, load_order, notify, extra_rows) -> tuple[LoadSummary, DataFrame]:
+    spark = files.sparkSession
+    ledger = writer.warehouse.table("processed_files", writer.base)
     ordered = files.select("object_key", (load_order if load_order is not None
                                           else F.col("object_key")).alias("load_position"))
     keyed = files_to_read(ordered, ledger, force).select(F.col("object_key").alias("source_key"), "load_position")
@@ -160,67 +187,46 @@ def load_files(
     file_outcomes(files.select("object_key"), ledger, scan, force).write.parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     summary = summarize(outcomes)
+    changed = False
+
+    if summary.files_loaded > 0:
+        loaded = outcomes.filter(F.col("status") == OK).select(F.col("object_key").alias("source_key"))
+        batch = scan.join(loaded, "source_key", "left_semi").filter(F.col("status") == VALID)
+        winners = pick_winners(batch, F.col("load_position"))
+        docs, parts = writer.stage(
+            "documents", with_documents(winners.select("nct_id", "source_key", "line_no", "line"))
+            .select("nct_id", "doc"), "nct_id")
+        tables = changed_tables(writer, docs, parts, load_ts)
+        writer.write("studies", tables.pop("studies"), parts, aligned=True)
+        notify("studies")
+        writer.write_all({name: (df, parts) for name, df in tables.items()})
+        for name in tables:
+            notify(name)
+        changed = True
+
     touched = outcomes.filter(F.col("reason").isNull() | (F.col("reason") == EMPTY_FILE)) \
         .select(F.col("object_key").alias("source_key"))
-    loaded = outcomes.filter(F.col("status") == OK).select(F.col("object_key").alias("source_key"))
-    info = {"files_processed": summary.files_processed, "files_skipped": summary.files_skipped,
-            "studies_upserted": summary.studies_upserted}
     rejected = scan.join(touched, "source_key", "left_semi") \
         .filter(F.col("status").isin(MALFORMED, MISSING_ID)) \
         .select("source_key", "line_no", F.col("status").alias("reason"), "line")
-    quarantine = warehouse.table("rejected_lines", base)
-    kept = quarantine.join(touched, "source_key", "left_anti")
-    if summary.files_loaded == 0:
-        # No file loads, so no data table changes; only the quarantine of the
-        # files looked at (and any extra tables) may.
-        changed = False
-        if not rejected.isEmpty() or not quarantine.join(touched, "source_key", "left_semi").isEmpty():
-            writer.write("rejected_lines", kept.unionByName(rejected))
-            notify("rejected_lines")
-            changed = True
-        if extra_tables is not None:
-            for name, df in extra_tables(outcomes).items():
-                writer.write(name, df)
-                notify(name)
-            changed = True
-        if changed:
-            writer.commit(info, stream)
-        return summary, outcomes
-
-    docs_path = writer.staging("documents")
-    batch = scan.join(loaded, "source_key", "left_semi").filter(F.col("status") == VALID)
-    winners = pick_winners(batch, F.col("load_position"))
-    with_documents(winners.select("nct_id", "source_key", "line_no", "line")) \
-        .select("nct_id", "doc").write.parquet(docs_path)
-    docs = spark.read.parquet(docs_path)
-    loaded_ids = docs.select("nct_id")
-
-    writer.write("studies", merge_studies(warehouse.table("studies", base), study_rows(docs, load_ts)))
-    notify("studies")
-    writer.write_all({name: replace_rows(warehouse.table(name, base), loaded_ids, build(docs))
-                      for name, build in CHILD_BUILDERS.items()})
-    for name in CHILD_BUILDERS:
-        notify(name)
-
-    writer.write("rejected_lines", kept.unionByName(rejected))
-    notify("rejected_lines")
-    if extra_tables is not None:
-        for name, df in extra_tables(outcomes).items():
-            writer.write(name, df)
+    if quarantine(writer, touched, rejected):
+        notify("rejected_lines")
+        changed = True
+    if extra_rows is not None:
+        for name, rows in extra_rows(outcomes).items():
+            writer.upsert(name, rows)
             notify(name)
-
-    entries = outcomes.filter(F.col("status") == OK).select(
-        F.col("object_key").alias("source_key"),
-        F.col("studies_upserted").cast("int"),
-        load_ts.cast("timestamp").alias("processed_at"),
-    )
-    ledger_keys = entries.select("source_key")
-    writer.write("processed_files", ledger.join(ledger_keys, "source_key", "left_anti")
-                 .unionByName(entries))
-    notify("processed_files")
-    writer.commit(info, stream)
-    # The published tables hold all of this now; the outcomes are still read by the caller.
-    writer.discard_staging("scan", "documents")
+            changed = True
+    if summary.files_loaded > 0:
+        writer.upsert("processed_files", outcomes.filter(F.col("status") == OK).select(
+            F.col("object_key").alias("source_key"),
+            F.col("studies_upserted").cast("int"),
+            load_ts.cast("timestamp").alias("processed_at"),
+        ))
+        notify("processed_files")
+    if changed:
+        writer.commit({"files_processed": summary.files_processed, "files_skipped": summary.files_skipped,
+                       "studies_upserted": summary.studies_upserted})
     return summary, outcomes
 
 

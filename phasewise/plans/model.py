@@ -11,17 +11,24 @@ from pyspark.sql import functions as F
 
 from phasewise.operators.children import CHILD_BUILDERS
 from phasewise.operators.versions import current_documents, study_rows
-from phasewise.sources.landing import DEFAULT_PREFIX, lines_of, page_files, page_lines, spread
+from phasewise.sources.landing import DEFAULT_PREFIX, lines_of, page_files, page_lines
 
 INPUT_TABLES = ["registry_lines", "landing_objects", "ledger_entries", "arrival_events",
                 "dashboard_requests"]
 
+PARSE_PARTITIONS = "spark.phasewise.parsePartitions"
+
 
 @dataclass
 class Landing:
     """The landing-side inputs: landed lines, the object listing, the ledger
     left by earlier loads, object-created notifications and logged dashboard
-    requests."""
+    requests.
+
+    Landed lines are parsed in as many tasks as their scan has splits.  Where they
+    lie in few large row groups, set ``spark.phasewise.parsePartitions`` in the
+    session: they are then dealt to that many tasks first, whatever their size.
+    """
 
     spark: SparkSession
     directory: str
@@ -31,7 +38,9 @@ class Landing:
 
     @property
     def lines(self) -> DataFrame:
-        return spread(self.table("registry_lines"))
+        lines = self.table("registry_lines")
+        tasks = self.spark.conf.get(PARSE_PARTITIONS, None)
+        return lines.repartition(int(tasks)) if tasks else lines
 
     @property
     def listing(self) -> DataFrame:

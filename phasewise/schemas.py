@@ -112,6 +112,10 @@ TABLE_DDL = {"studies": STUDIES_DDL, **CHILD_TABLES_DDL, "processed_files": LEDG
 # Data tables in publication order: the parent first, then its children.
 DATA_TABLES = ["studies", *CHILD_TABLES_DDL]
 
+# The column whose hash assigns the rows of a table to its partitions; other tables are kept whole.
+TABLE_KEYS = {**dict.fromkeys(DATA_TABLES, "nct_id"), "processed_files": "source_key",
+              "rejected_lines": "source_key", "arrival_outcomes": "object_key"}
+
 
 def table_schema(name: str) -> StructType:
     return StructType.fromDDL(TABLE_DDL[name])

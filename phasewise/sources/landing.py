@@ -46,20 +46,6 @@ def landing_files(listing: DataFrame, prefix: str | None = DEFAULT_PREFIX,
     return files
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer splits than cores.
-
-    Parquet splits at row groups, so one large row group of landed lines is
-    parsed by a single task.  Such a scan is redistributed round-robin before
-    the expensive JSON parse; a scan with enough splits (any large landing
-    area) is left as it is, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Landed lines of the given files (``object_key`` column); a file with no
     lines contributes none."""

@@ -1,77 +1,74 @@
 """Loading page files as object-created notifications arrive.
 
-Each micro-batch of notifications is reduced to its distinct object keys
-(duplicates and redeliveries collapse; keys handled by an earlier batch are
-ignored) and handled as a load of those files, in order of each key's first
-delivery.  The batch's snapshot records the micro-batch id, so a batch that
-is replayed after a restart finds itself committed and does nothing; the
+Each micro-batch of notifications is reduced to its distinct object keys.  Keys that the
+stream has handled before are ignored, so duplicates, redeliveries and batches replayed
+after a restart change nothing.  The others are loaded in order of their first delivery,
+at most ``pages_per_load`` at a time, and a load reads only the pages it was told of.  The
 file ledger is shared with batch loads and never bypassed.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phasewise.plans.load import ALREADY_PROCESSED, MISSING_OBJECT, NOT_NDJSON, SKIPPED, load_files
 from phasewise.plans.warehouse import Warehouse
+from phasewise.plans.workspace import job_folder
+from phasewise.schemas import table_schema
 from phasewise.sources.landing import PAGE_SUFFIX
+from phasewise.sources.pages import PageReader
 
-STREAM_NAME = "arrivals"
+PAGES_PER_LOAD = 1000
 
 
-def _skipped(keys: DataFrame, reason: str) -> DataFrame:
-    return keys.select("object_key", F.lit(SKIPPED).alias("status"), F.lit(reason).alias("reason"),
-                       F.lit(None).cast("int").alias("studies_upserted"), "first_received_at")
+def _reason(row) -> str | None:
+    """Why a key cannot be loaded, or None."""
+    if not row["object_key"].endswith(PAGE_SUFFIX):
+        return NOT_NDJSON
+    if row["ledgered"]:
+        return ALREADY_PROCESSED
+    return None if row["listed"] else MISSING_OBJECT
 
 
-def handle_arrivals(warehouse: Warehouse, listing: DataFrame, lines: DataFrame, events: DataFrame,
-                    batch_id: int, load_ts: Column) -> None:
-    """Handle one micro-batch of notifications (idempotent per ``batch_id``)."""
-    if warehouse.stream_progress(STREAM_NAME) >= batch_id:
-        return
-    handled = warehouse.table("arrival_outcomes")
-    keys = (
-        events.groupBy("object_key").agg(F.min("received_at").alias("first_received_at"))
-        .join(handled.select("object_key"), "object_key", "left_anti")
-    )
-    spark = events.sparkSession
-    keys_path = f"{warehouse.root}/_arrivals/batch={batch_id}-{uuid.uuid4().hex[:12]}"
-    keys.write.parquet(keys_path)
-    keys = spark.read.parquet(keys_path)
+def handle_arrivals(warehouse: Warehouse, listing: DataFrame, read_pages: PageReader, events: DataFrame,
+                    load_ts: Column, pages_per_load: int = PAGES_PER_LOAD) -> None:
+    """Handle one micro-batch of notifications; handling it again has no effect."""
+    spark = warehouse.spark
+    arrived = f"{job_folder(spark, 'arrivals')}/keys"
+    events.groupBy("object_key").agg(F.min("received_at").alias("first_received_at")).write.parquet(arrived)
+    keys = spark.read.parquet(arrived)
+    listed = listing.select("object_key", F.lit(True).alias("listed"))
+    while True:
+        new = keys.join(warehouse.table("arrival_outcomes").select("object_key"), "object_key", "left_anti")
+        ledger = warehouse.table("processed_files").select(F.col("source_key").alias("object_key"),
+                                                           F.lit(True).alias("ledgered"))
+        first = (new.orderBy("first_received_at", "object_key").limit(pages_per_load)
+                 .join(listed, "object_key", "left").join(ledger, "object_key", "left").collect())
+        if not first:
+            return
+        skipped = [(r["object_key"], SKIPPED, _reason(r), None, r["first_received_at"]) for r in first if _reason(r)]
+        pages = spark.createDataFrame([(r["object_key"], r["first_received_at"]) for r in first if not _reason(r)],
+                                      "object_key string, first_received_at timestamp")
 
-    ledger_keys = warehouse.table("processed_files").select(F.col("source_key").alias("object_key"))
-    listed = listing.select("object_key")
-    pages = keys.filter(F.col("object_key").endswith(PAGE_SUFFIX))
-    absent = pages.join(listed, "object_key", "left_anti")
-    early = (
-        _skipped(keys.filter(~F.col("object_key").endswith(PAGE_SUFFIX)), NOT_NDJSON)
-        .unionByName(_skipped(absent.join(ledger_keys, "object_key", "left_semi"), ALREADY_PROCESSED))
-        .unionByName(_skipped(absent.join(ledger_keys, "object_key", "left_anti"), MISSING_OBJECT))
-    )
-    present = pages.join(listed, "object_key", "left_semi")
+        def handled(outcomes: DataFrame) -> dict[str, DataFrame]:
+            rows = outcomes.join(pages, "object_key").select(*table_schema("arrival_outcomes").fieldNames())
+            return {"arrival_outcomes": rows.unionByName(
+                spark.createDataFrame(skipped, table_schema("arrival_outcomes")))}
 
-    def outcomes_table(outcomes: DataFrame) -> dict[str, DataFrame]:
-        loaded = outcomes.join(present, "object_key").select(
-            "object_key", "status", "reason", "studies_upserted", "first_received_at")
-        return {"arrival_outcomes": handled.unionByName(early).unionByName(loaded)}
-
-    load_files(
-        warehouse, present, lines, force=False, load_ts=load_ts,
-        load_order=F.struct(F.col("first_received_at"), F.col("object_key")),
-        extra_tables=outcomes_table, stream=(STREAM_NAME, batch_id),
-    )
+        load_files(
+            warehouse, pages, read_pages([r["object_key"] for r in first if not _reason(r)]), force=False,
+            load_ts=load_ts, load_order=F.struct("first_received_at", "object_key"), extra_rows=handled)
 
 
-def start_ingest(events: DataFrame, warehouse: Warehouse, listing: DataFrame, lines: DataFrame,
-                 checkpoint: str, load_ts: Column, available_now: bool = True) -> StreamingQuery:
+def start_ingest(events: DataFrame, warehouse: Warehouse, listing: DataFrame, read_pages: PageReader,
+                 checkpoint: str, load_ts: Column, available_now: bool = True,
+                 pages_per_load: int = PAGES_PER_LOAD) -> StreamingQuery:
     """Start the ingest stream over a streaming DataFrame of notifications."""
     writer = (
         events.writeStream.foreachBatch(
-            lambda batch, batch_id: handle_arrivals(warehouse, listing, lines, batch, batch_id, load_ts))
+            lambda batch, batch_id: handle_arrivals(warehouse, listing, read_pages, batch, load_ts, pages_per_load))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -5,10 +5,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from phasewise.plans.load import load_files
+from phasewise.operators.versions import pick_winners, with_documents
+from phasewise.plans.load import changed_tables, load_files
 from phasewise.plans.model import as_timestamp
-from phasewise.plans.warehouse import Warehouse
+from phasewise.plans.warehouse import PARTITIONS, Warehouse
 from phasewise.sources.landing import NoLandedFiles, landing_files
+from phasewise.sources.ndjson import classify_lines
 
 LINES = "source_key string, run_id string, line_no int, line string"
 LISTING = "object_key string, size_bytes bigint"
@@ -110,8 +112,58 @@ def test_same_id_twice_in_one_file(spark, tmp_path):
     assert load(wh, landing) == (1, 0, 1)
     assert [r.brief_title for r in wh.table("studies").collect()] == ["newer"]
     assert wh.table("processed_files").first().studies_upserted == 1
-    # The staged text of the lines goes once the tables are published.
-    assert [p.name for p in (tmp_path / "wh").glob("*/_staging/*")] == ["outcomes"]
+
+
+def test_only_partitions_of_the_loaded_ids_are_written(spark, tmp_path):
+    files = {RUN1: [doc(f"N{i}", "old", ["US"] * 2) for i in range(200)], RUN2: [doc("N7", "new", ["DE"])]}
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    load(wh, Landing(spark, files), "20240101T060000Z")
+    before = wh.current()
+    assert load(wh, Landing(spark, files), ts="2024-02-02 00:00:00") == (1, 1, 1)
+    after = wh.current()
+    for name in ["studies", "study_locations"]:
+        moved = [part for part, folder in after.tables[name].items() if before.tables[name][part] != folder]
+        assert len(before.tables[name]) == PARTITIONS and len(moved) == 1
+    assert wh.table("studies").count() == 200 and wh.table("study_locations").count() == 399
+    row = wh.table("studies").where("nct_id = 'N7'").first()
+    assert row.brief_title == "new" and row.created_at < row.updated_at
+    assert wh.table("studies", before).where("brief_title = 'new'").count() == 0
+
+    # Only what this object wrote and the newest snapshot no longer uses is removed.
+    retired = wh.retire_superseded()
+    assert len(retired) == len(set(retired)) > 0 and not any((tmp_path / "wh" / f.split("/wh/")[1]).exists() for f in retired)
+    assert wh.table("study_locations").count() == 399
+    assert Warehouse(spark, str(tmp_path / "wh")).retire_superseded() == []
+
+
+def test_stored_rows_are_not_moved(spark, tmp_path):
+    """The plans of a load hold no exchange above the stored rows of any table."""
+    landing = Landing(spark, {RUN1: [doc(f"N{i}", "old", ["US"]) for i in range(50)]})
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    load(wh, landing)
+    writer = wh.begin()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        winners = pick_winners(classify_lines(landing.lines.limit(9)).where("status = 'valid'").drop("doc"))
+        docs, parts = writer.stage("documents", with_documents(winners).select("nct_id", "doc"), "nct_id")
+        changed = changed_tables(writer, docs, parts, as_timestamp(None))
+        for name in ["studies", "study_locations"]:
+            plan = changed[name]._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange" not in plan and "SortMergeJoin" in plan, name
+            assert 9 <= changed[name].count() <= 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        writer.release()
+
+
+def test_a_load_without_news_writes_nothing(spark, tmp_path):
+    landing = Landing(spark, {RUN1: [doc("X")], BAD: ["{not json", "[]x"]})
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    assert load(wh, landing) == (2, 0, 1)
+    before = sorted(p.name for p in (tmp_path / "wh").rglob("*"))
+    assert load(wh, landing) == (1, 1, 0)
+    assert sorted(p.name for p in (tmp_path / "wh").rglob("*")) == before
 
 
 def test_stale_later_file_still_wins(spark, tmp_path):

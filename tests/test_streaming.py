@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from phasewise import jobs
 from phasewise.plans.model import Landing, as_timestamp
 from phasewise.plans.warehouse import Warehouse
-from phasewise.streaming.ingest import start_ingest
+from phasewise.sources.pages import folder_reader, table_reader
+from phasewise.streaming.ingest import handle_arrivals, start_ingest
 from phasewise.streaming.quarantine import start_quarantine
 from phasewise.streaming.status import start_status_counts
 from tests.conftest import data_dir
@@ -73,17 +74,17 @@ def test_ingest_stream_restart_matches_one_pass(spark, tmp_path):
     chunks = _split_by(events, "received_at", 2, str(tmp_path / "chunks"))
     ts = as_timestamp("2025-01-06 06:00:00")
 
-    def run(name, steps):
+    def run(name, steps, pages=1000):
         source, cp = str(tmp_path / f"{name}-src"), str(tmp_path / f"{name}-cp")
         wh = Warehouse(spark, str(tmp_path / f"{name}-wh"), land.ledger)
         for upto in steps:
             _feed(spark, chunks, source, upto)
             stream = spark.readStream.schema(events.schema).parquet(source)
-            start_ingest(stream, wh, land.listing, land.lines, cp, ts).awaitTermination()
+            start_ingest(stream, wh, land.listing, table_reader(land.lines), cp, ts, pages_per_load=pages).awaitTermination()
         return wh
 
     once = run("once", [2])
-    twice = run("twice", [1, 2, 2])
+    twice = run("twice", [1, 2, 2], pages=40)
     outcome = lambda wh: sorted(map(tuple, wh.table("arrival_outcomes")
                                     .select("object_key", "status", "reason", "studies_upserted").collect()))
     assert outcome(once) == outcome(twice)
@@ -94,3 +95,38 @@ def test_ingest_stream_restart_matches_one_pass(spark, tmp_path):
         sorted(map(tuple, twice.table("studies").select(*cols).collect()))
     ledger = once.table("processed_files")
     assert ledger.count() == ledger.select("source_key").distinct().count()
+
+
+def test_a_load_reads_only_the_pages_that_arrived(spark, tmp_path):
+    """Invented page files; those without a notification are not valid UTF-8 text files but folders, which no reader opens."""
+    root = tmp_path / "landing + area"
+    keys = [f"phase1/run {r}/page_{n}.ndjson" for r in (1, 2) for n in (1, 2)]
+    for i, key in enumerate(keys[:3]):
+        (root / key).parent.mkdir(parents=True, exist_ok=True)
+        (root / key).write_text(
+            '{"protocolSection": {"identificationModule": {"nctId": "N%d"}}}\n\n{"cut": \n' % (i // 2))
+    (root / keys[3]).mkdir()
+    listing = spark.createDataFrame([(k,) for k in keys], "object_key string")
+    events = spark.createDataFrame(
+        [(k, f"2024-01-0{n}") for k, n in [(keys[2], 3), (keys[0], 1), (keys[0], 4), (keys[1], 2), ("phase1/x.txt", 1)]],
+        "object_key string, received_at string").withColumn("received_at", F.col("received_at").cast("timestamp"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    read, asked = folder_reader(spark, str(root)), []
+
+    def reader(wanted):
+        asked.append(wanted)
+        return read(wanted)
+
+    for _ in range(2):
+        handle_arrivals(wh, listing, reader, events, as_timestamp("2025-01-06"), pages_per_load=2)
+        assert asked == [[keys[0]], [keys[1], keys[2]]]
+    assert {r.object_key: (r.status, r.studies_upserted) for r in wh.table("arrival_outcomes").collect()} == {
+        keys[0]: ("ok", 1), keys[1]: ("ok", 1), keys[2]: ("ok", 1), "phase1/x.txt": ("skipped", None)}
+    assert sorted(r.nct_id for r in wh.table("studies").collect()) == ["N0", "N1"]
+    assert {(r.source_key, r.line_no) for r in wh.table("rejected_lines").collect()} == {(k, 3) for k in keys[:3]}
+
+
+def test_table_pages_reach_the_scan_as_a_filter(spark):
+    lines = table_reader(Landing(spark, data_dir(D)).lines)(["phase1/a.ndjson", "phase1/b.ndjson"])
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(source_key, [phase1/a.ndjson,phase1/b.ndjson])" in plan
