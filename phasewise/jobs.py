@@ -18,19 +18,23 @@ from phasewise.operators import insights as IN
 from phasewise.operators import reports as R
 from phasewise.operators import sketches as SK
 from phasewise.operators.children import CHILD_BUILDERS
+from phasewise.operators.eligibility import criteria
 from phasewise.operators.flatten import date_columns, study_columns, text_columns
 from phasewise.operators.requests import answer_requests
 from phasewise.operators.versions import all_versions, study_rows
 from phasewise.plans import dashboards as D
 from phasewise.plans import extract as X
+from phasewise.plans.answers import dashboard_answers as dashboard_answers_of
 from phasewise.plans.load import NOT_NDJSON, SKIPPED, file_outcomes, files_to_read, load_files, load_page_folder
 from phasewise.plans.model import FullLoad, Landing, StoredTables, as_timestamp
+from phasewise.plans.refresh import study_changes
 from phasewise.plans.warehouse import Warehouse
 from phasewise.plans.workspace import job_folder
 from phasewise.schemas import DATA_TABLES, DOCUMENT_DDL, table_schema
 from phasewise.sources import landing as LS
 from phasewise.sources import ndjson as NJ
 from phasewise.sources import pages as P
+from phasewise.sources.recovery import recovered_records, with_gain
 from phasewise.streaming.ingest import start_ingest
 from phasewise.streaming.quarantine import start_quarantine
 from phasewise.streaming.status import start_status_counts
@@ -404,49 +408,53 @@ def _full(spark: SparkSession, data_dir: str, warehouse: str | None = None):
     return FullLoad(Landing(spark, data_dir))
 
 
-def filter_completed(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_completed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Completed studies with a known, non-negative duration."""
-    return FL.completed(_full(spark, data_dir).studies).select("nct_id", "start_end")
+    return FL.completed(_full(spark, data_dir, warehouse).studies).select("nct_id", "start_end")
 
 
-def filter_completion_year(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+def filter_completion_year(spark: SparkSession, data_dir: str, year: int | None = None,
+                           warehouse: str | None = None) -> DataFrame:
     """Completed studies that completed in a given year (all when unset)."""
-    pop = FL.completed(_full(spark, data_dir).studies)
+    pop = FL.completed(_full(spark, data_dir, warehouse).studies)
     return FL.completion_in_year(pop, year).select("nct_id")
 
 
 def filter_healthy_volunteers(spark: SparkSession, data_dir: str,
-                              healthy_volunteers: bool | None = None) -> DataFrame:
+                              healthy_volunteers: bool | None = None,
+                              warehouse: str | None = None) -> DataFrame:
     """Completed studies by whether they accept healthy volunteers (all when unset)."""
-    pop = FL.completed(_full(spark, data_dir).studies)
+    pop = FL.completed(_full(spark, data_dir, warehouse).studies)
     return FL.healthy_volunteers_is(pop, healthy_volunteers).select("nct_id")
 
 
 def filter_geography(spark: SparkSession, data_dir: str, multicountry: bool = False,
-                     country: str | None = None) -> DataFrame:
+                     country: str | None = None,
+                     warehouse: str | None = None) -> DataFrame:
     """Completed studies with sites in several countries, or with a site in one country."""
-    fl = _full(spark, data_dir)
+    fl = _full(spark, data_dir, warehouse)
     return FL.geography(FL.completed(fl.studies), fl.sites, multicountry, country).select("nct_id")
 
 
-def filter_country(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
+def filter_country(spark: SparkSession, data_dir: str, country: str | None = None,
+                   warehouse: str | None = None) -> DataFrame:
     """Completed studies with a site in ``country`` (default: the first country choice)."""
-    fl = _full(spark, data_dir)
+    fl = _full(spark, data_dir, warehouse)
     if country is None:
         first = R.countries_completed(fl.studies, fl.sites).first()
         country = first["label"] if first else ""
     return FL.with_site_in(FL.completed(fl.studies), fl.sites, country).select("nct_id")
 
 
-def filter_multicountry(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_multicountry(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Completed studies with sites in more than one known country."""
-    fl = _full(spark, data_dir)
+    fl = _full(spark, data_dir, warehouse)
     return FL.multicountry(FL.completed(fl.studies), fl.sites).select("nct_id")
 
 
-def study_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_country_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct known site countries of every current study (0 without sites)."""
-    fl = _full(spark, data_dir)
+    fl = _full(spark, data_dir, warehouse)
     return FL.country_counts(fl.studies, fl.sites)
 
 
@@ -529,9 +537,10 @@ duration_share_of_max = _duration(R.duration_share_of_max)
 
 def duration_quantiles_approx(spark: SparkSession, data_dir: str, year: int | None = None,
                               healthy_volunteers: bool | None = None, multicountry: bool = False,
-                              country: str | None = None) -> DataFrame:
+                              country: str | None = None,
+                              warehouse: str | None = None) -> DataFrame:
     """Approximate duration quantiles of the filtered completed population."""
-    fl = _full(spark, data_dir)
+    fl = _full(spark, data_dir, warehouse)
     pop = FL.duration_population(fl.studies, fl.sites,
                                  _filters(year, healthy_volunteers, multicountry, country))
     return SK.duration_quantiles(pop)
@@ -549,6 +558,15 @@ def request_duration_summaries(spark: SparkSession, data_dir: str, warehouse: st
     return D.request_duration_summaries(Landing(spark, data_dir).requests, fl.studies, fl.sites)
 
 
+def dashboard_answers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Full answers to every distinct dashboard request, from stored tables: those of ``warehouse``
+    when given, else those of a full load done first."""
+    wh = Warehouse(spark, warehouse) if warehouse else full_warehouse(spark, data_dir, seeded=False)
+    stored = StoredTables(wh)
+    children = {name: stored.child(name) for name in ["study_conditions", "study_locations", "study_interventions"]}
+    return dashboard_answers_of(Landing(spark, data_dir).requests, stored.studies, children)
+
+
 def answer_dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged dashboard requests decoded as the endpoint answers them."""
     return answer_requests(Landing(spark, data_dir).requests)
@@ -607,14 +625,14 @@ def distinct_studies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return SK.distinct_ids(valid)
 
 
-def country_study_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_study_counts_approx(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Approximate distinct studies per country, for every country."""
-    return SK.country_study_counts(_full(spark, data_dir).sites)
+    return SK.country_study_counts(_full(spark, data_dir, warehouse).sites)
 
 
-def top_conditions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_conditions_approx(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Approximate most frequent condition names, in one pass."""
-    return SK.heavy_hitters(_full(spark, data_dir).child("study_conditions"), "condition_name")
+    return SK.heavy_hitters(_full(spark, data_dir, warehouse).child("study_conditions"), "condition_name")
 
 
 # -- findings across tables and versions --------------------------------------
@@ -639,6 +657,54 @@ def study_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return IN.study_history(flat.select("*", *[f"study.{c}" for c in IN.TRACKED]).drop("study"))
 
 
+def study_eligibility(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One row per inclusion or exclusion criterion of every current study."""
+    return criteria(_full(spark, data_dir, warehouse).studies)
+
+
+def running_studies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """How many studies run in each month, in total and per country."""
+    fl = _full(spark, data_dir, warehouse)
+    return IN.running_studies(fl.studies, fl.sites)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Values that reports count apart only for case or white space, with the spelling to keep."""
+    fl = _full(spark, data_dir, warehouse)
+    return IN.spelling_variants({"nct_id": fl.studies, "overall_status": fl.studies, "lead_sponsor_name": fl.studies,
+                                 "condition_name": fl.child("study_conditions"), "country": fl.child("study_locations")})
+
+
+def recover_rejected_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Study records still whole inside rejected lines, written as NDJSON, with what loading them would add."""
+    rejected = NJ.rejected_records(Landing(spark, data_dir).lines)
+    folder = job_folder(spark, "recovered")
+    found = D.materialize(recovered_records(rejected), f"{folder}/found")
+    found.select("record").write.text(f"{folder}/records")
+    return with_gain(found.drop("record"), _full(spark, data_dir, warehouse).studies)
+
+
+def weekly_refresh(spark: SparkSession, data_dir: str, prefix: str = LS.DEFAULT_PREFIX, load_ts: Stamp = None,
+                   warehouse: str | None = None) -> DataFrame:
+    """Load the pending pages into a standing warehouse and report what changed in each study they hold.
+
+    Without ``warehouse``, a standing one is first made from the pages that the
+    ledger lists, as if loaded a week before.
+    """
+    land, now = Landing(spark, data_dir), as_timestamp(load_ts)
+    pages = LS.landing_files(land.listing, prefix).select("object_key")
+    wh = _warehouse(spark, data_dir, "weekly", root=warehouse)
+    if wh.current() is None:
+        ledgered = pages.join(land.ledger.select(F.col("source_key").alias("object_key")), "object_key", "left_semi")
+        load_files(wh, ledgered, land.lines, force=True, load_ts=now - F.expr("INTERVAL 7 DAYS"),
+                   keep_ledger_entries=True)
+    before = wh.current()
+    load_files(wh, pages, land.lines, force=False, load_ts=now)
+    changes = D.materialize(study_changes(wh, before, wh.current()), f"{job_folder(spark, 'changes')}/studies")
+    wh.retire_superseded()
+    return changes
+
+
 def reload_stale_pages(spark: SparkSession, data_dir: str, prefix: str = LS.DEFAULT_PREFIX,
                        load_ts: Stamp = None, warehouse: str | None = None) -> DataFrame:
     """Load again exactly the ledgered pages that were uploaded anew after their load."""
@@ -671,6 +737,6 @@ def notification_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.notification_latency(Landing(spark, data_dir).events)
 
 
-def sponsor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def sponsor_portfolio(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per lead sponsor: studies, completed studies and median duration."""
-    return R.sponsor_portfolio(_full(spark, data_dir).studies)
+    return R.sponsor_portfolio(_full(spark, data_dir, warehouse).studies)

@@ -3,7 +3,9 @@ run totals and reconciliation of the listing with notifications and ledger."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phasewise.schemas import CHILD_KEYS, CHILD_TABLES_DDL
@@ -13,39 +15,45 @@ from phasewise.sources.ndjson import BLANK, CLASSIFIED_LINES_SQL, MALFORMED, MIS
 ID_LENGTH_LIMIT = 20
 
 
-def _extra_rows(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows beyond the first per key, as a one-row count."""
-    return df.groupBy(*key).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("v"))
-
-
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of the warehouse's keys, not-null and foreign-key rules and
-    of the id length, one row per check (zero counts included)."""
-    studies = tables["studies"]
-    checks: list[DataFrame] = [
-        studies.agg(F.count_if(F.col("nct_id").isNull()).alias("v")).withColumn("check_name",
-                                                                                 F.lit("studies_null_id")),
-        _extra_rows(studies.filter(F.col("nct_id").isNotNull()), ["nct_id"])
-        .withColumn("check_name", F.lit("studies_duplicate_id")),
-        studies.agg(F.count_if(F.length("nct_id") > ID_LENGTH_LIMIT).alias("v"))
-        .withColumn("check_name", F.lit("studies_id_too_long")),
-    ]
-    ids = studies.select("nct_id").filter(F.col("nct_id").isNotNull())
+    of the id length, one row per check (zero counts included).
+
+    Every table is read once.  The rows of ``studies`` and its child tables are
+    counted together, per id, table and unique key, and then per id, where a
+    missing parent shows.
+    """
+    keys = {"studies": ["nct_id"], **CHILD_KEYS}
+    names = ["studies", *CHILD_TABLES_DDL]
+    tagged = [tables[name].select("nct_id", F.lit(name).alias("of"),
+                                  F.array(*[F.col(c).cast("string") for c in keys.get(name, [])]).alias("key"))
+              for name in names]
+    per_key = reduce(DataFrame.unionByName, tagged).groupBy("nct_id", "of", "key").agg(F.count(F.lit(1)).alias("n"))
+    n, extra = F.col("n"), F.when(F.size("key") > 0, F.col("n") - 1).otherwise(0)
+
+    def total(amount: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("of") == name, amount)), F.lit(0))
+
+    per_id = per_key.groupBy("nct_id").agg(
+        *[total(n, name).alias(name) for name in names],
+        *[total(extra, name).alias(f"{name}_extra") for name in keys])
+    no_id, has_id = F.col("nct_id").isNull(), F.col("nct_id").isNotNull()
+    checks = {
+        "studies_null_id": F.when(no_id, F.col("studies")),
+        "studies_duplicate_id": F.when(has_id, F.col("studies_extra")),
+        "studies_id_too_long": F.when(F.length("nct_id") > ID_LENGTH_LIMIT, F.col("studies")),
+    }
     for name in CHILD_TABLES_DDL:
-        child = tables[name]
-        checks.append(child.agg(F.count_if(F.col("nct_id").isNull()).alias("v"))
-                      .withColumn("check_name", F.lit(f"{name}_null_id")))
-        checks.append(child.filter(F.col("nct_id").isNotNull()).join(ids, "nct_id", "left_anti")
-                      .agg(F.count(F.lit(1)).alias("v")).withColumn("check_name", F.lit(f"{name}_orphan")))
+        checks[f"{name}_null_id"] = F.when(no_id, F.col(name))
+        checks[f"{name}_orphan"] = F.when(has_id & (F.col("studies") == 0), F.col(name))
         if name in CHILD_KEYS:
-            checks.append(_extra_rows(child, CHILD_KEYS[name])
-                          .withColumn("check_name", F.lit(f"{name}_duplicate_key")))
-    checks.append(_extra_rows(tables["processed_files"], ["source_key"])
-                  .withColumn("check_name", F.lit("processed_files_duplicate_key")))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out.select("check_name", F.col("v").cast("bigint").alias("violations"))
+            checks[f"{name}_duplicate_key"] = F.col(f"{name}_extra")
+    counted = per_id.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in checks.items()]).select(
+        F.inline(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("violations"))
+                           for name in checks])))
+    ledger = tables["processed_files"].groupBy("source_key").count().agg(
+        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("violations"))
+    return counted.unionByName(ledger.select(F.lit("processed_files_duplicate_key").alias("check_name"), "violations"))
 
 
 def duplicate_ids_in_file(lines: DataFrame) -> DataFrame:

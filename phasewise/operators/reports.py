@@ -38,11 +38,12 @@ DURATION_BUCKETS = [("< 6 mo", 180), ("6-12 mo", 365), ("1-2 yr", 730), ("2-3 yr
 YEAR_RANGE = (1990, 2030)
 
 
-def rounded_mean(values: Column) -> Column:
+def rounded_mean(values: Column, times: Column | None = None) -> Column:
     """Mean of whole numbers rounded half away from zero, in exact integer
-    arithmetic (1096.5 gives 1097); NULL over no values."""
-    total = F.sum(values.cast("long"))
-    n = F.count(values)
+    arithmetic (1096.5 gives 1097); NULL over no values.  ``times`` says how
+    often each value counts."""
+    total = F.sum(values.cast("long") if times is None else values.cast("long") * times)
+    n = F.count(values) if times is None else F.sum(times)
     half_up = F.floor((F.abs(total) * 2 + n) / (n * 2))
     return F.when(n > 0, (F.signum(total) * half_up).cast("long"))
 
@@ -169,11 +170,15 @@ def countries_completed(studies: DataFrame, locations: DataFrame) -> DataFrame:
 
 # -- duration reports over the filtered completed population --------------
 
-def duration_stats(durations: Column) -> list[Column]:
+def duration_bucket(days: Column) -> Column:
+    return _bucket(days, DURATION_BUCKETS, lower_bounds=False)
+
+
+def duration_stats(durations: Column, times: Column | None = None) -> list[Column]:
     return [
-        F.count(durations).alias("total_studies"),
-        rounded_mean(durations).alias("avg_duration_days"),
-        F.percentile(durations, 0.5).alias("median_duration_days"),
+        (F.count(durations) if times is None else F.sum(times)).alias("total_studies"),
+        rounded_mean(durations, times).alias("avg_duration_days"),
+        F.percentile(durations, 0.5, 1 if times is None else times).alias("median_duration_days"),
         F.min(durations).alias("min_duration_days"),
         F.max(durations).alias("max_duration_days"),
     ]
@@ -190,7 +195,7 @@ def duration_histogram(studies: DataFrame, locations: DataFrame,
     pop = duration_population(studies, locations, filters)
     d = F.col("start_end")
     return (
-        pop.groupBy(_bucket(d, DURATION_BUCKETS, lower_bounds=False).alias("bucket"))
+        pop.groupBy(duration_bucket(d).alias("bucket"))
         .agg(F.count(F.lit(1)).alias("count"), F.min(d).alias("sort_key"))
         .orderBy("sort_key")
     )
@@ -219,6 +224,18 @@ def duration_by_sponsor(studies: DataFrame, locations: DataFrame,
     )
 
 
+def study_durations(counted: DataFrame) -> DataFrame:
+    """The columns that the dashboard lists of a study; ``counted`` has its ``num_countries``."""
+    return counted.select(
+        "nct_id", "brief_title",
+        F.date_format("start_date", "yyyy-MM-dd").alias("start_date"),
+        F.date_format("completion_date", "yyyy-MM-dd").alias("completion_date"),
+        F.col("start_end").alias("duration_days"),
+        "lead_sponsor_name", "lead_sponsor_class", "enrollment_count", "healthy_volunteers",
+        F.coalesce(F.col("num_countries"), F.lit(0)).cast("bigint").alias("num_countries"),
+    )
+
+
 def duration_studies(studies: DataFrame, locations: DataFrame,
                      filters: DurationFilters | None = None, k: int = 100) -> DataFrame:
     pop = duration_population(studies, locations, filters)
@@ -228,17 +245,7 @@ def duration_studies(studies: DataFrame, locations: DataFrame,
     else:
         counts = country_counts(longest, locations.join(longest.select("nct_id"), "nct_id", "left_semi"))
         counted = longest.join(counts, "nct_id", "left")
-    return (
-        counted.select(
-            "nct_id", "brief_title",
-            F.date_format("start_date", "yyyy-MM-dd").alias("start_date"),
-            F.date_format("completion_date", "yyyy-MM-dd").alias("completion_date"),
-            F.col("start_end").alias("duration_days"),
-            "lead_sponsor_name", "lead_sponsor_class", "enrollment_count", "healthy_volunteers",
-            F.coalesce(F.col("num_countries"), F.lit(0)).cast("bigint").alias("num_countries"),
-        )
-        .orderBy(F.desc("duration_days"), "nct_id")
-    )
+    return study_durations(counted).orderBy(F.desc("duration_days"), "nct_id")
 
 
 def duration_share_of_max(studies: DataFrame, locations: DataFrame,

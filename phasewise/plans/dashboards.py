@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phasewise.operators import reports as R
@@ -97,43 +97,58 @@ def duration_summary_by_country(studies: DataFrame, locations: DataFrame) -> Dat
     return _stats_with_empty(labels, ["country"], stats).orderBy("country")
 
 
+def filter_set() -> Column:
+    """The filter columns of a request as one value; equal for requests that select the same studies."""
+    multi = F.coalesce("multicountry", F.lit(False))
+    return F.struct(
+        F.col("year").cast("int").alias("year"), "healthy_volunteers",
+        F.when(multi, "multi").when(F.col("country").isNotNull(), "country").otherwise("all").alias("geo"),
+        F.when(~multi, F.col("country")).alias("country"))
+
+
 def filter_set_keys(studies: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every filter set each completed study belongs to, as equi-join keys.
+    """Every filter set each completed study belongs to, one row each.
 
     A study matches the year filter unset or its completion year; the
     volunteers filter unset or its own flag; and the geography choice "all",
     "multi" when it has sites in several countries, or "country" for each of
-    its site countries.  Joining these keys with the requested filter sets
+    its site countries.  Joining ``filter_set`` with the requested filter sets
     replaces evaluating each filter set separately.
     """
-    cols = ["nct_id", "start_end", "completion_date", "healthy_volunteers"]
-    if "site_countries" in studies.columns:
-        # Every geography key of a study from its own row: no join.
-        pop = completed(studies)
-        keys = F.concat(
-            F.array(F.struct(F.lit("all").alias("geo"), F.lit(None).cast("string").alias("geo_country"))),
-            F.when(F.size("site_countries") > 1,
-                   F.array(F.struct(F.lit("multi").alias("geo"), F.lit(None).cast("string").alias("geo_country"))))
-            .otherwise(F.array().cast("array<struct<geo:string,geo_country:string>>")),
-            F.transform("site_countries", lambda c: F.struct(F.lit("country").alias("geo"), c.alias("geo_country"))),
-        )
-        geo = pop.select(*cols, F.inline(keys))
-    else:
-        pop = completed(studies).select(*cols)
-        pairs = locations.filter(F.col("country").isNotNull()).select("nct_id", "country").distinct()
-        per_country = pop.join(pairs, "nct_id").select(
-            *cols, F.lit("country").alias("geo"), F.col("country").alias("geo_country"))
-        multi_ids = pairs.groupBy("nct_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("nct_id")
-        multi = pop.join(multi_ids, "nct_id", "left_semi").select(
-            "*", F.lit("multi").alias("geo"), F.lit(None).cast("string").alias("geo_country"))
-        everyone = pop.select("*", F.lit("all").alias("geo"), F.lit(None).cast("string").alias("geo_country"))
-        geo = everyone.unionByName(multi).unionByName(per_country)
-    year_keys = F.array_distinct(F.array(F.lit(None).cast("int"), F.year("completion_date")))
-    hv_keys = F.array_distinct(F.array(F.lit(None).cast("boolean"), F.col("healthy_volunteers")))
-    return geo.select(
-        "nct_id", "start_end", "geo", "geo_country", "healthy_volunteers",
-        F.explode(year_keys).alias("key_year"),
-    ).select("nct_id", "start_end", "geo", "geo_country", "key_year", F.explode(hv_keys).alias("key_hv"))
+    pop = completed(studies)
+    if "site_countries" not in studies.columns:
+        countries = (locations.filter(F.col("country").isNotNull()).groupBy("nct_id")
+                     .agg(F.collect_set("country").alias("site_countries")))
+        pop = pop.join(countries, "nct_id", "left")
+    sites = F.coalesce("site_countries", F.array().cast("array<string>"))
+    none = F.lit(None).cast("string")
+
+    def choice(geo: str, country: Column) -> Column:
+        return F.struct(F.lit(geo).alias("geo"), country.alias("country"))
+
+    geography = F.concat(
+        F.array(choice("all", none)),
+        F.filter(F.array(choice("multi", none)), lambda g: F.size(sites) > 1),
+        F.transform(sites, lambda c: choice("country", c)))
+    years = F.array_distinct(F.array(F.lit(None).cast("int"), F.year("completion_date")))
+    volunteers = F.array_distinct(F.array(F.lit(None).cast("boolean"), F.col("healthy_volunteers")))
+    kept = ["nct_id", "start_end", F.year("completion_date").alias("completion_year"),
+            F.coalesce("lead_sponsor_class", F.lit("UNKNOWN")).alias("sponsor_class")]
+    return (pop.select(*kept, geography.alias("g"), years.alias("y"), volunteers.alias("v"))
+            .withColumn("g", F.explode("g")).withColumn("y", F.explode("y")).withColumn("v", F.explode("v"))
+            .select("nct_id", "start_end", "completion_year", "sponsor_class",
+                    F.struct(F.col("y").alias("year"), F.col("v").alias("healthy_volunteers"), "g.geo", "g.country")
+                    .alias("filter_set")))
+
+
+def filter_set_counts(studies: DataFrame, locations: DataFrame) -> DataFrame:
+    """Completed studies per filter set, duration, completion year and sponsor class.
+
+    Counting comes first, so a set that holds every study sends no more rows to
+    one task than there are different durations, years and classes.
+    """
+    return filter_set_keys(studies, locations).groupBy(
+        "filter_set", "start_end", "completion_year", "sponsor_class").agg(F.count(F.lit(1)).alias("n"))
 
 
 def requested_filter_sets(requests: DataFrame) -> DataFrame:
@@ -146,24 +161,10 @@ def requested_filter_sets(requests: DataFrame) -> DataFrame:
 
 def request_duration_summaries(requests: DataFrame, studies: DataFrame, locations: DataFrame) -> DataFrame:
     """``duration_summary`` for every distinct filter set users requested."""
-    sets = requested_filter_sets(requests)
-    geo = (F.when(F.coalesce(F.col("multicountry"), F.lit(False)), F.lit("multi"))
-           .when(F.col("country").isNotNull(), F.lit("country")).otherwise(F.lit("all")))
-    keyed = sets.select(
-        "*", geo.alias("geo"),
-        F.when(geo == "country", F.col("country")).alias("geo_country"),
-    )
-    on = ["year", "healthy_volunteers", "geo", "geo_country"]
-    wanted = keyed.select(*on).distinct().alias("w")
-    keys = filter_set_keys(studies, locations).alias("k")
-    matched = wanted.join(
-        keys,
-        F.col("w.year").eqNullSafe(F.col("k.key_year"))
-        & F.col("w.healthy_volunteers").eqNullSafe(F.col("k.key_hv"))
-        & (F.col("w.geo") == F.col("k.geo"))
-        & F.col("w.geo_country").eqNullSafe(F.col("k.geo_country")),
-    ).select(*[F.col(f"w.{c}").alias(c) for c in on], F.col("k.start_end").alias("start_end"))
-    stats = matched.groupBy(*on).agg(*R.duration_stats(F.col("start_end")))
-    out = _stats_with_empty(keyed, on, stats)
-    return out.select("year", "healthy_volunteers", "multicountry", "country", "requests", "total_studies",
-                      "avg_duration_days", "median_duration_days", "min_duration_days", "max_duration_days")
+    sets = requested_filter_sets(requests).withColumn("filter_set", filter_set())
+    stats = (filter_set_counts(studies, locations).join(sets, "filter_set", "left_semi")
+             .groupBy("filter_set").agg(*R.duration_stats(F.col("start_end"), F.col("n"))))
+    return sets.join(stats, "filter_set", "left").select(
+        "year", "healthy_volunteers", "multicountry", "country", "requests",
+        F.coalesce("total_studies", F.lit(0)).alias("total_studies"),
+        "avg_duration_days", "median_duration_days", "min_duration_days", "max_duration_days")

@@ -150,6 +150,7 @@ def load_files(
     load_order: Column | None = None,
     after_write: Callable[[str], None] | None = None,
     extra_rows: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
+    keep_ledger_entries: bool = False,
 ) -> tuple[LoadSummary, DataFrame]:
     """Load ``files`` (column ``object_key``) as one batch.
 
@@ -159,17 +160,20 @@ def load_files(
     summary and the per-file outcomes.  ``after_write`` is called with each
     table name once that table is written.  ``extra_rows`` maps the
     per-file outcomes to rows of further tables published in the same snapshot.
+    With ``keep_ledger_entries``, files that are in the ledger keep their entry.
     A load that changes no table writes nothing to the warehouse.
     """
     writer = warehouse.begin()
     try:
-        return _load(writer, files, lines, force, load_ts, load_order, after_write or (lambda name: None), extra_rows)
+        return _load(writer, files, lines, force, load_ts, load_order, after_write or (lambda name: None), extra_rows,
+                     keep_ledger_entries)
     finally:
         writer.release()
         writer.discard_staging("scan", "documents")
 
 
-def _load(writer, files, lines, force, load_ts, load_order, notify, extra_rows) -> tuple[LoadSummary, DataFrame]:
+def _load(writer, files, lines, force, load_ts, load_order, notify, extra_rows,
+          keep_ledger_entries) -> tuple[LoadSummary, DataFrame]:
     spark = files.sparkSession
     ledger = writer.warehouse.table("processed_files", writer.base)
     ordered = files.select("object_key", (load_order if load_order is not None
@@ -218,11 +222,14 @@ def _load(writer, files, lines, force, load_ts, load_order, notify, extra_rows)
             notify(name)
             changed = True
     if summary.files_loaded > 0:
-        writer.upsert("processed_files", outcomes.filter(F.col("status") == OK).select(
+        entries = outcomes.filter(F.col("status") == OK).select(
             F.col("object_key").alias("source_key"),
             F.col("studies_upserted").cast("int"),
             load_ts.cast("timestamp").alias("processed_at"),
-        ))
+        )
+        if keep_ledger_entries:
+            entries = entries.join(ledger.select("source_key"), "source_key", "left_anti")
+        writer.upsert("processed_files", entries)
         notify("processed_files")
     if changed:
         writer.commit({"files_processed": summary.files_processed, "files_skipped": summary.files_skipped,

@@ -4,6 +4,8 @@ import statistics
 from collections import defaultdict
 
 from phasewise import jobs
+from phasewise.operators.audit import integrity_audit
+from phasewise.schemas import DATA_TABLES, table_schema
 from tests import model as M
 from tests.conftest import data_dir
 
@@ -89,3 +91,26 @@ def test_duplicate_ids_in_file(spark):
             groups[(r["source_key"], r["nct_id"])].append(r["record"])
     want = {(k[0], k[1], len(v), len(set(v))) for k, v in groups.items() if len(v) > 1}
     assert {tuple(r) for r in jobs.duplicate_ids_in_file(spark, d).collect()} == want
+
+
+def test_integrity_audit_counts_violations(spark):
+    """Invented rows that break every rule."""
+    broken = {
+        "studies": ["A", "A", "A", "B", None, None, "C" * 21],
+        "study_phases": [("A", "P1"), ("A", "P1"), ("A", "P2"), ("X", "P1"), (None, "P1"), (None, "P1")],
+        "study_sponsors": [("B", "lead", "n", "c1"), ("B", "lead", "n", "c2"), ("B", "other", "n", "c2"), ("B", "lead", None, None)],
+        "study_locations": [("X",), ("X",), (None,), ("A",)],
+        "processed_files": [("f",), ("f",), ("g",)],
+    }
+    tables = {}
+    for name in [*DATA_TABLES, "processed_files"]:
+        schema = table_schema(name)
+        rows = [r if isinstance(r, tuple) else (r,) for r in broken.get(name, [])]
+        tables[name] = spark.createDataFrame([(*r, *[None] * (len(schema) - len(r))) for r in rows], schema)
+    found = dict(map(tuple, integrity_audit(tables).collect()))
+    assert len(found) == 23
+    assert {k: v for k, v in found.items() if v} == {
+        "studies_null_id": 2, "studies_duplicate_id": 2, "studies_id_too_long": 1,
+        "study_phases_null_id": 2, "study_phases_orphan": 1, "study_phases_duplicate_key": 2,
+        "study_sponsors_duplicate_key": 1, "study_locations_null_id": 1, "study_locations_orphan": 2,
+        "processed_files_duplicate_key": 1}

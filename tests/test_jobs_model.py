@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -17,54 +18,45 @@ STATIC = {"summary_stats", "status_breakdown", "studies_by_year", "sponsor_class
           "enrollment_distribution", "countries_completed"}
 
 
-def _truthy(v):
-    return bool(v)
+UNANSWERED = (None,) * 5
 
 
-def _py_int(v):
-    """int() as the endpoint applies it to a truthy year; None when it raises."""
+def members(row):
+    """What a request asks for, as a dict; or the status that refuses it."""
+    if row["http_method"].upper() != "POST":
+        return {"query": row["query_param"]}
     try:
-        return int(v)
-    except (TypeError, ValueError):
-        return None
+        sent = json.loads("{}" if row["body"] is None else row["body"])
+    except ValueError:
+        return 400
+    return sent if isinstance(sent, dict) else 500
+
+
+def effective_filters(sent):
+    """(year, healthy_volunteers, multicountry, country) of a duration query; ValueError for a year that is no integer."""
+    sent = sent if isinstance(sent, dict) else {}
+    year, volunteers, multi, country = map(sent.get, ["year", "healthy_volunteers", "multicountry", "country"])
+    if isinstance(year, (list, dict)) and year:
+        raise ValueError(year)
+    return (int(year) if year else None, None if volunteers is None else bool(volunteers), bool(multi),
+            None if multi else country or None)
 
 
 def decode(row):
+    """(method, query, status, unknown, then the four filters) by the rules of the endpoint."""
     method = row["http_method"].upper()
     if method == "OPTIONS":
-        return (method, None, 200, None, None, None, None, None)
-    filters = {}
-    if method == "POST":
+        return (method, None, 200, *UNANSWERED)
+    asked = members(row)
+    if isinstance(asked, int) or not asked.get("query"):
+        return (method, None, asked if isinstance(asked, int) else 400, *UNANSWERED)
+    name = asked["query"]
+    if name in DURATION:
         try:
-            body = json.loads(row["body"] or "{}", parse_constant=lambda c: float(c))
+            return (method, name, 200, False, *effective_filters(asked.get("filters")))
         except ValueError:
-            return (method, None, 400, None, None, None, None, None)
-        if not isinstance(body, dict):
-            return (method, None, 500, None, None, None, None, None)
-        name = body.get("query", "")
-        filters = body.get("filters", {})
-        if not isinstance(filters, dict):
-            filters = {}
-    else:
-        name = row["query_param"] or ""
-    if not name:
-        return (method, None, 400, None, None, None, None, None)
-    unknown = name not in DURATION | STATIC
-    if name not in DURATION:
-        return (method, name, 200, unknown, None, None, None, None)
-    year = filters.get("year")
-    if year:
-        if isinstance(year, bool) or _py_int(year) is None:
-            if not isinstance(year, bool):
-                return (method, name, 500, unknown, None, None, None, None)
-        year = _py_int(year)
-    else:
-        year = None
-    hv = filters.get("healthy_volunteers")
-    hv = None if hv is None else bool(hv)
-    multi = _truthy(filters.get("multicountry"))
-    country = filters.get("country") if not multi and filters.get("country") else None
-    return (method, name, 200, unknown, year, hv, multi, country)
+            return (method, name, 500, False, *UNANSWERED[1:])
+    return (method, name, 200, name not in STATIC, *UNANSWERED[1:])
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -169,3 +161,61 @@ def test_integrity_audit_is_clean_after_a_full_load(spark):
     too_long = rows.pop("studies_id_too_long")
     assert too_long >= 0
     assert set(rows.values()) == {0}
+
+
+def as_text(value):
+    if isinstance(value, bool):
+        return str(value).lower()
+    return None if value is None else str(value)
+
+
+def test_dashboard_answers(spark, tmp_path):
+    """Every distinct request, answered row by row."""
+    d, root = data_dir("sf0.01"), str(tmp_path / "warehouse")
+    jobs.force_reload_all(spark, d, warehouse=root)
+    m = M.Model(d)
+    asked = {(r[1], *r[4:]) for r in map(decode, M.read_rows(d, "dashboard_requests")) if r[2] == 200 and r[3] is False}
+    portfolio = {name: [r.asDict() for r in getattr(jobs, name)(spark, d, warehouse=root).collect()] for name in STATIC}
+    # Between equal counts, an answer numbers the missing status last.
+    portfolio["status_breakdown"].sort(key=lambda r: (-r["value"], r["label"] is None, (r["label"] or "").encode()))
+    limits = [("< 6 mo", 180), ("6-12 mo", 365), ("1-2 yr", 730), ("2-3 yr", 1095), ("3-5 yr", 1825), ("5+ yr", math.inf)]
+
+    def mean(studies):
+        return M.round_half_away(Fraction(sum(s["start_end"] for s in studies), len(studies)))
+
+    def groups(studies, key):
+        found = defaultdict(list)
+        for s in studies:
+            found[key(s)].append(s)
+        return found
+
+    def answer(name, *filters):
+        if name in STATIC:
+            return portfolio[name]
+        pop = m.population(*filters)
+        if name == "duration_summary":
+            names = ["total_studies", "avg_duration_days", "median_duration_days", "min_duration_days", "max_duration_days"]
+            return [dict(zip(names, M.duration_summary(pop)))]
+        if name == "duration_histogram":
+            buckets = groups(pop, lambda s: next(label for label, below in limits if s["start_end"] < below))
+            return sorted(({"bucket": b, "count": len(ss), "sort_key": min(s["start_end"] for s in ss)}
+                           for b, ss in buckets.items()), key=lambda r: r["sort_key"])
+        if name == "duration_by_year":
+            years = groups((s for s in pop if s["completion_date"]), lambda s: s["completion_date"].year)
+            return [{"year": y, "studies": len(years[y]), "avg_duration_days": mean(years[y])}
+                    for y in sorted(years) if 1990 <= y <= 2030]
+        if name == "duration_by_sponsor":
+            rows = [{"sponsor_class": c, "studies": len(ss), "avg_duration_days": mean(ss)}
+                    for c, ss in groups(pop, lambda s: s["lead_sponsor_class"] or "UNKNOWN").items()]
+            return sorted(rows, key=lambda r: (-r["avg_duration_days"], r["sponsor_class"].encode()))
+        shown = ["nct_id", "brief_title", "start_date", "completion_date", "duration_days", "lead_sponsor_name",
+                 "lead_sponsor_class", "enrollment_count", "healthy_volunteers", "num_countries"]
+        longest = sorted(pop, key=lambda s: (-s["start_end"], s["nct_id"].encode()))[:100]
+        return [{c: {**s, "duration_days": s["start_end"], "num_countries": len(m.countries(s["nct_id"]))}[c] for c in shown}
+                for s in longest]
+
+    want = {(*request, n, column): as_text(value) for request in asked
+            for n, row in enumerate(answer(*request), 1) for column, value in row.items()}
+    found = jobs.dashboard_answers(spark, d, warehouse=root).collect()
+    assert len(found) == len(want)
+    assert {tuple(r[:7]): r[7] for r in found} == want
