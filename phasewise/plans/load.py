@@ -201,8 +201,6 @@ def _load(writer, files, lines, force, load_ts, load_order, notify, extra_rows,
             "documents", with_documents(winners.select("nct_id", "source_key", "line_no", "line"))
             .select("nct_id", "doc"), "nct_id")
         tables = changed_tables(writer, docs, parts, load_ts)
-        writer.write("studies", tables.pop("studies"), parts, aligned=True)
-        notify("studies")
         writer.write_all({name: (df, parts) for name, df in tables.items()})
         for name in tables:
             notify(name)
