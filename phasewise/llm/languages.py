@@ -12,7 +12,7 @@ grouped sums, so a host with very many pages is summed in parts.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +23,8 @@ from phasewise.llm.frames import saved, table, with_text_result
 
 WORD = re.compile(r"[^\W\d_]+")
 HIDDEN = re.compile(r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;")
-WORDS_PER_LANGUAGE = 20_000
-MAX_LANGUAGES = 200
+SHARED_WORDS = 50_000
+UNSEEN = 1e-7  # share of a word in a language that it was not seen in
 #: A page's words repeat each other's evidence; the log-likelihood is divided by the root of their number, times this.
 SHARPNESS = 4.0
 
@@ -33,10 +33,11 @@ def visible(html: str) -> str:
     return HIDDEN.sub(" ", html)
 
 
-def word_model(labelled: DataFrame) -> dict[str, dict[str, float]]:
-    """For each language the log-probability of its most frequent words, from ``text`` and ``lang``.
+def word_model(labelled: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """How often each word occurs in each language, and the number of words per language.
 
-    Counts run over all labelled texts; the words kept are bounded in number.
+    ``labelled`` has ``text`` and ``lang``.  The table has one row per ``word`` with ``n``, its
+    occurrences in all languages, and ``found``, a map from language to occurrences.
     """
     def count(texts: list[str]) -> list[list[dict]]:
         return [[{"word": w, "n": n} for w, n in Counter(WORD.findall(t.lower())).items()] for t in texts]
@@ -44,35 +45,54 @@ def word_model(labelled: DataFrame) -> dict[str, dict[str, float]]:
     kind = T.ArrayType(T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.IntegerType())]))
     known = labelled.where("lang is not null and text is not null").select("lang", "text")
     words = with_text_result(known, "text", "words", kind, lambda: count, keep_text=False)
-    counts = saved(words.select("lang", F.explode("words").alias("w")).groupBy("lang", "w.word").agg(F.sum("w.n").alias("n")),
-                   "language-words")
-    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(MAX_LANGUAGES).collect()}
-    model: dict[str, dict[str, float]] = defaultdict(dict)
-    for lang, total in totals.items():
-        for r in counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(WORDS_PER_LANGUAGE).collect():
-            model[r["word"]][lang] = r["n"] / total
-    return {lang: {w: float(np.log(p.get(lang, 0) + 1e-7)) for w, p in model.items()} for lang in sorted(totals)}
+    counts = words.select("lang", F.explode("words").alias("w")).groupBy("lang", "w.word").agg(F.sum("w.n").alias("n"))
+    table = saved(counts.groupBy("word").agg(F.sum("n").alias("n"), F.map_from_entries(
+        F.collect_list(F.struct("lang", "n"))).alias("found")), "language-words")
+    totals = table.select(F.explode("found").alias("lang", "n")).groupBy("lang").agg(F.sum("n").alias("n")).collect()
+    return table, {r["lang"]: r["n"] for r in sorted(totals, key=lambda r: r["lang"])}
 
 
-def text_evidence(pages: DataFrame, model: dict[str, dict[str, float]]) -> DataFrame:
-    """Add ``likelihood``, one log-likelihood for each language of the model in its order."""
-    shared = pages.sparkSession.sparkContext.broadcast(model)  # bounded: languages times words kept
+def text_evidence(pages: DataFrame, words: DataFrame, totals: dict[str, int]) -> DataFrame:
+    """Replace ``html`` by ``likelihood``, one log-likelihood for each language of ``totals`` in its order.
+
+    The most frequent words are looked up by the workers; the others, however rare, by a join.
+    """
+    languages = list(totals)
+    frequent = {r["word"]: r["found"] for r in words.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).collect()}
+    shared = pages.sparkSession.sparkContext.broadcast(frequent)  # at most SHARED_WORDS words
+    count = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.IntegerType())])
+    kind = T.StructType([T.StructField("likelihood", T.ArrayType(T.DoubleType())), T.StructField("n", T.LongType()),
+                         T.StructField("rare", T.ArrayType(count))])
 
     def make():
-        languages = list(shared.value)
-        weights = {w: np.array([shared.value[g][w] for g in languages]) for w in next(iter(shared.value.values()), {})}
+        weights = {w: np.log(np.array([found.get(g, 0) / totals[g] for g in languages]) + UNSEEN)
+                   for w, found in shared.value.items()}
 
-        def work(texts: list[str]) -> list[list[float]]:
+        def work(texts: list[str]) -> list[dict]:
             out = []
             for html in texts:
-                found = [weights[w] for w in WORD.findall(visible(html).lower()) if w in weights]
-                total = np.sum(found, axis=0) if found else np.zeros(len(languages))
-                out.append((total / max(1.0, len(found)**0.5 / SHARPNESS)).tolist())
+                seen = WORD.findall(visible(html).lower())
+                known = [weights[w] for w in seen if w in weights]
+                out.append({"likelihood": (np.sum(known, axis=0) if known else np.zeros(len(languages))).tolist(),
+                            "n": len(known),
+                            "rare": [{"word": w, "n": n} for w, n in Counter(w for w in seen if w not in weights).items()]})
             return out
 
         return work
 
-    return with_text_result(pages, "html", "likelihood", T.ArrayType(T.DoubleType()), make, keep_text=False)
+    read = with_text_result(pages, "html", "e", kind, make, keep_text=False)
+    read = saved(read.withColumn("row", F.monotonically_increasing_id()), "frequent-words")
+    share = [F.coalesce(F.col("found")[g], F.lit(0)) / totals[g] for g in languages]
+    rare = (read.select("row", F.explode("e.rare").alias("w")).select("row", "w.word", F.col("w.n").alias("times"))
+            .join(words.select("word", "found"), "word").groupBy("row").agg(
+                F.sum("times").alias("more"),
+                F.array(*[F.sum(F.col("times") * F.log(p + UNSEEN)) for p in share]).alias("rarer")))
+    total = F.when(F.col("more").isNull(), F.col("e.likelihood")).otherwise(
+        F.zip_with("e.likelihood", "rarer", lambda a, b: a + b))
+    scale = F.greatest(F.lit(1.0), F.sqrt(F.col("e.n") + F.coalesce("more", F.lit(0))) / SHARPNESS)
+    return (read.join(rare, "row", "left").withColumn("scale", scale)
+            .withColumn("likelihood", F.transform(total, lambda x: x / F.col("scale")))
+            .drop("e", "row", "more", "rarer", "scale"))
 
 
 def _softmax(scores: Column) -> Column:
@@ -88,18 +108,18 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, host_weight: float
     evidence counts for nothing.  ``labelled`` has ``text`` and ``lang``; without
     any labelled text the language is null.  Repeated pages are judged one by one.
     """
-    model = word_model(labelled)
-    languages = F.lit(list(model)) if model else F.array().cast("array<string>")
-    count = len(model)
+    words, totals = word_model(labelled)
+    languages = F.lit(list(totals)) if totals else F.array().cast("array<string>")
+    count = len(totals)
     host = F.lower(F.regexp_extract("url", r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     declared = F.lower(F.regexp_extract("html", r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
     read = pages.select("page_id", F.coalesce(host, F.lit("")).alias("host"), F.coalesce(declared, F.lit("")).alias("declared"), "html")
     read = (read.withColumn("domain", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1))
             .withColumn("suffix", F.regexp_extract("host", r"\.([a-z]+)$", 1)))
-    judged = saved(text_evidence(read, model).withColumn("belief", _softmax(F.col("likelihood"))), "language-evidence")
     if not count:
-        return judged.select("page_id", F.lit(None).cast("string").alias("lang"), F.lit(0.0).alias("confidence"),
-                             F.lit(None).cast("string").alias("text_lang"), "declared", "suffix", "host")
+        return read.select("page_id", F.lit(None).cast("string").alias("lang"), F.lit(0.0).alias("confidence"),
+                           F.lit(None).cast("string").alias("text_lang"), "declared", "suffix", "host")
+    judged = saved(text_evidence(read, words, totals).withColumn("belief", _softmax(F.col("likelihood"))), "language-evidence")
 
     def sums(key: str) -> DataFrame:
         return judged.groupBy(key).agg(F.array(*[F.sum(F.col("belief")[i]) for i in range(count)]).alias(f"{key}_sum"))
@@ -115,8 +135,10 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, host_weight: float
         return F.transform(F.array(size), lambda n: F.zip_with(rest, towards, lambda r, p: (r + host_weight * p) / (n + host_weight)))[0]
 
     def witness(total: Column, value: str) -> Column:
-        """Log-probability of a declared value or suffix under each language; none if the value is missing."""
-        odds = F.zip_with(total, F.lit(overall.tolist()), lambda t, n: F.log((t + 0.5) / (n + 1.0)))
+        """Log-probability of a declared value or suffix under each language, by all other pages; none if it is missing."""
+        rest = F.zip_with(total, F.col("belief"), lambda t, b: F.greatest(t - b, F.lit(0.0)))
+        others = F.zip_with(F.lit(overall.tolist()), F.col("belief"), lambda n, b: n - b)
+        odds = F.zip_with(rest, others, lambda t, n: F.log((t + 0.5) / (n + 1.0)))
         return F.when(F.col(value) == "", F.array_repeat(F.lit(0.0), count)).otherwise(odds)
 
     joined = judged

@@ -26,8 +26,7 @@ from phasewise.llm.near_duplicates import Codes, shingles
 
 WORD = re.compile(r"[^\W\d_]+")
 EXAMPLES = 20_000
-MAX_TERMS = 1_000
-MIN_EXCESS = 7.0
+CHANCE_TERMS = 0.05  # how many terms may be expected to stand out in toxic examples by chance
 BLOCK = 64
 CACHE_WORDS = 500_000
 
@@ -147,11 +146,15 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, neighbours
     n = sum(totals.values())
     counts = texts.mapInArrow(count, "term string, seen long, toxic long").groupBy("term").agg(
         F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-    # How many standard deviations the toxic examples with a term exceed their expected number.
-    expected = F.col("seen") * (totals.get(1, 0) / max(n, 1))
-    found = (counts.withColumn("excess", (F.col("toxic") - expected) / F.sqrt(expected + 0.5))
-             .where((F.col("toxic") > F.col("seen") / 2) & (F.col("excess") > MIN_EXCESS))
-             .orderBy(F.desc("excess"), "term").limit(MAX_TERMS).collect())
+    # Log-likelihood gained by giving the examples with a term their own share of toxic ones.  Chance alone
+    # gains x with a probability of at most exp(-x), so among all terms hardly one passes by chance.
+    share = totals.get(1, 0) / max(n, 1)
+    clean = F.col("seen") - F.col("toxic")
+    gain = F.col("toxic") * F.log(F.col("toxic") / (F.col("seen") * share)) + F.when(
+        clean > 0, clean * F.log(clean / (F.col("seen") * (1 - share)))).otherwise(0.0)
+    tested = saved(counts.where(f"toxic > 0 and toxic > seen / 2 and toxic > seen * {share}").select("term", "seen", gain.alias("gain")),
+                   "toxicity-terms")
+    found = tested.where(F.col("gain") > math.log(max(counts.count(), 1) / CHANCE_TERMS)).collect()
     idf = {r["term"]: math.log((1 + n) / (1 + r["seen"])) + 1 for r in found}
 
     def vectors(texts: list[str]) -> list[dict[str, int]]:

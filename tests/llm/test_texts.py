@@ -299,3 +299,22 @@ def test_ranks_cover_all_bytes():
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE)
     first = open(path, "rb").readline().split()[0]
     assert base64.b64decode(first) and {bytes([b]) for b in range(256)} <= set(byte_pairs.read_ranks(path))
+
+
+def test_rare_words_count_like_frequent_ones(spark, monkeypatch):
+    """Made-up pages give the same evidence whether the workers know their words or a join finds them."""
+    rng = random.Random(4)
+    labelled = spark.createDataFrame(
+        [(" ".join(f"{'xy'[i % 2]}{rng.randrange(60)}" for _ in range(30)), "ab"[i % 2]) for i in range(40)], "text string, lang string")
+    pages = spark.createDataFrame(
+        [(i, f"<p>{' '.join(f'{rng.choice("xy")}{rng.randrange(90)}' for _ in range(i))}</p>") for i in range(60)], "page_id long, html string")
+
+    def evidence():
+        return {r["page_id"]: r["likelihood"] for r in languages.text_evidence(pages, *languages.word_model(labelled)).collect()}
+
+    known = evidence()
+    monkeypatch.setattr(languages, "SHARED_WORDS", 5)
+    joined = evidence()
+    assert len(known) == 60 and known.keys() == joined.keys()
+    for page, values in known.items():
+        assert joined[page] == pytest.approx(values)
