@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phasewise.operators import audit as A
+from phasewise.operators import comparable as C
 from phasewise.operators import filters as FL
 from phasewise.operators import insights as IN
 from phasewise.operators import reports as R
@@ -649,6 +650,14 @@ def treatments_by_condition(spark: SparkSession, data_dir: str, warehouse: str |
                                      fl.child("intervention_mesh_terms"))
 
 
+def comparable_studies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The ten completed studies most like each study by their headings, and how long those took."""
+    fl = _full(spark, data_dir, warehouse)
+    headings = C.study_headings(fl.child("condition_mesh_terms"), fl.child("intervention_mesh_terms"))
+    path = f"{job_folder(spark, 'comparable-studies')}/headings"
+    return C.comparable_studies(D.materialize(headings, path), FL.completed(fl.studies))
+
+
 def study_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each study's status, completion date and enrollment changed from load to load."""
     versions = all_versions(_full(spark, data_dir).lines)
