@@ -5,7 +5,10 @@ one of many fine cells.  A query scores the centroids of both halves and visits
 cells in the order of the summed distance, kept by a heap, until it has seen a
 set share of all vectors; the vectors of these cells are then scored exactly.
 The share is measured beforehand: it is the smallest that finds the wanted part
-of the true neighbours within a bounded sample.
+of the true neighbours within a bounded sample.  Codebooks grow with the
+collection, so that cells get finer and the share falls.  Cells are visited in
+order, so the summed distance of the last one tells a task which of its cells a
+query visits; no lists of cells are sent.
 
 Equal vectors are stored once, with the ids that can be among the nearest.  The
 cells are packed into chunks of bounded size, so a cell that holds much of the
@@ -54,7 +57,7 @@ class MultiIndex:
         cells, needed = self.cells(sample), []
         for q, best in zip(sample[tests], near):
             seen, when = 0, {}
-            for cell in self.walk(q, len(sample)):
+            for cell in self.walk(q, len(sample))[0]:
                 seen += self.counts[cell]
                 when[cell] = seen
             needed.extend(when[c] / len(sample) for c in cells[best])
@@ -65,15 +68,25 @@ class MultiIndex:
                          for part, b in zip((vectors[:, : self.half], vectors[:, self.half:]), self.books))
         return first * len(self.books[1]) + second
 
-    def walk(self, query: np.ndarray, wanted: float) -> list[int]:
-        """Cells by descending summed inner product of their centroids, until ``wanted`` vectors are seen."""
-        scores = [part @ b.T for part, b in zip((query[: self.half], query[self.half:]), self.books)]
+    def scores(self, query: np.ndarray) -> list[np.ndarray]:
+        """Inner products of both halves with the centroids of their codebooks."""
+        return [(part @ b.T).astype(np.float64) for part, b in zip((query[: self.half], query[self.half:]), self.books)]
+
+    def visited(self, query: np.ndarray, cells: np.ndarray, least: float) -> np.ndarray:
+        """Which of ``cells`` a walk visits that ended at the summed inner product ``least``."""
+        first, second = self.scores(query)
+        codes = np.divmod(cells, len(self.books[1]))
+        return first[codes[0]] + second[codes[1]] >= least - 1e-6
+
+    def walk(self, query: np.ndarray, wanted: float) -> tuple[list[int], float]:
+        """Cells by descending summed inner product of their centroids, until ``wanted`` vectors are seen; and the last sum."""
+        scores = self.scores(query)
         a, b = (np.argsort(-s, kind="stable") for s in scores)
         sa, sb = (-s[o] for s, o in zip(scores, (a, b)))
         a, b, sa, sb = a.tolist(), b.tolist(), sa.tolist(), sb.tolist()
-        heap, found, seen, width = [(sa[0] + sb[0], 0, 0)], [], 0, len(b)
+        heap, found, seen, width, last = [(sa[0] + sb[0], 0, 0)], [], 0, len(b), 0.0
         while heap and seen < wanted:
-            _, i, j = heapq.heappop(heap)
+            last, i, j = heapq.heappop(heap)
             cell = a[i] * width + b[j]
             if self.counts[cell]:
                 found.append(cell)
@@ -82,7 +95,7 @@ class MultiIndex:
                 heapq.heappush(heap, (sa[i] + sb[j + 1], i, j + 1))
             if j == 0 and i + 1 < len(a):
                 heapq.heappush(heap, (sa[i + 1] + sb[0], i + 1, 0))
-        return found
+        return found, -last
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -101,7 +114,7 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
             .groupBy("id").agg(F.min("vector").alias("vector")))
 
 
-def nearest(vectors: DataFrame, every: int = 20, k: int = 20, recall: float = 0.97, id_col: str = "vec_id",
+def nearest(vectors: DataFrame, every: int = 20, k: int = 20, recall: float = 0.95, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
     """For each id divisible by ``every``, its ``k`` nearest other vectors by inner product.
 
@@ -122,7 +135,7 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, recall: float = 0.
     share = min(1.0, 1.2 * SAMPLE / total)
     picked = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(SAMPLE).select("vector")
     sample = np.array([r["vector"] for r in picked.collect()] or [rows.first()["vector"]], np.float32)
-    codes = int(np.clip(round(total**0.5 / 8), 4, 256))
+    codes = int(np.clip(round(total**0.5 / 2), 4, 256))
     index = MultiIndex(np.unique(sample, axis=0), codes, k, recall)
     shared = spark.sparkContext.broadcast(index)  # bounded by the number of codes
 
@@ -166,19 +179,18 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, recall: float = 0.
                 matrix = part.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(ids), -1)
                 visits: dict[int, list] = {}
                 for row, query in enumerate(matrix):
-                    to: dict[int, list[int]] = {}
-                    for cell in index.walk(query, wanted):
-                        for chunk in range(first[cell], first[cell] + parts[cell]):
-                            to.setdefault(int(chunk), []).append(cell)
-                    for chunk, cells in to.items():
-                        visits.setdefault(chunk, []).append({"id": ids[row], "vector": query.tobytes(), "cells": cells})
+                    cells, least = index.walk(query, wanted)
+                    spans = set(zip(first[cells].tolist(), parts[cells].tolist()))
+                    for chunk in {start + part for start, n in spans for part in range(n)}:
+                        visits.setdefault(chunk, []).append({"id": ids[row], "vector": query.tobytes(), "least": least})
                 yield pa.RecordBatch.from_arrays([pa.array(visits.keys(), pa.int32()), pa.array(visits.values(), visit_type)], names=["chunk", "queries"])
 
-    visit_type = pa.list_(pa.struct([("id", pa.int64()), ("vector", pa.binary()), ("cells", pa.list_(pa.int32()))]))
+    visit_type = pa.list_(pa.struct([("id", pa.int64()), ("vector", pa.binary()), ("least", pa.float64())]))
     asked = rows.where(F.col("id") % every == 0).select("id", "vector").mapInArrow(
-        visit, "chunk int, queries array<struct<id:long,vector:binary,cells:array<int>>>")
+        visit, "chunk int, queries array<struct<id:long,vector:binary,least:double>>")
 
     def score(batches):
+        index = layout.value[0]
         for batch in batches:
             for queries, stored in zip(batch.column(0), batch.column(1)):
                 stored = stored.values
@@ -186,8 +198,9 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, recall: float = 0.
                 matrix = _matrix(stored.field("vector")).astype(np.float64)
                 asked, near, scores = [], [], []
                 for q in queries.values.to_pylist():
-                    rows = np.flatnonzero(np.isin(cells, q["cells"]))
-                    query = np.frombuffer(q["vector"], np.float32).astype(np.float64)
+                    query = np.frombuffer(q["vector"], np.float32)
+                    rows = np.flatnonzero(index.visited(query, cells, q["least"]))
+                    query = query.astype(np.float64)
                     rough = matrix[rows] @ query
                     if len(rows) > k + 1:
                         cut = np.partition(rough, len(rows) - k - 1)[len(rows) - k - 1]
