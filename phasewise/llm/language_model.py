@@ -1,7 +1,10 @@
 """Score texts with a log-bilinear language model trained by noise-contrastive estimation.
 
 Tokens fall into classes: each of the most frequent words is a class of its
-own, and the other words share one class for each final letter.  The model
+own, and the other words share one class for each final letter.  The number of
+words with a class of their own grows with the fourth root of the number of
+distinct words, so that the counts of neighbouring classes, a square matrix,
+grow with its square root.  The model
 gives the next class from the last one: the score of a class is the product of
 its vector with the vector predicted from the context, plus its bias.  Within
 a class a word has its smoothed share of the class.  Spark gathers the word
@@ -28,7 +31,7 @@ from phasewise.llm.frames import saved, table, with_text_result
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 END = ""
-OWN_CLASS = 700
+OWN_CLASS = 45  # times the fourth root of the number of distinct words
 TAIL_CLASSES = 68
 KNOWN_WORDS = 200_000
 
@@ -85,12 +88,12 @@ def train_noise_contrastive(pairs: np.ndarray, size: int = 48, noise: int = 10,
     """
     n = len(pairs)
     rng = np.random.default_rng(seed)
-    share = (pairs.sum(0) + 1) / (pairs.sum() + n)
+    share = ((pairs.sum(0) + 1) / (pairs.sum() + n)).astype(np.float32)
     context_total = pairs.sum(1)
     weight = 1 / np.maximum(context_total, 1)[:, None]
-    observed = pairs * weight                              # each context counts alike, by its own distribution
-    importance = np.sqrt(context_total / max(context_total.max(), 1))[:, None]
-    parameters = [rng.normal(0, 0.1, (n, size)), rng.normal(0, 0.1, (n, size)), np.log(share)]
+    observed = (pairs * weight).astype(np.float32)         # each context counts alike, by its own distribution
+    importance = np.sqrt(context_total / max(context_total.max(), 1))[:, None].astype(np.float32)
+    parameters = [*rng.normal(0, 0.1, (2, n, size)).astype(np.float32), np.log(share)]
     first, second = ([np.zeros_like(p) for p in parameters] for _ in range(2))
     log_noise = np.log(noise * share)
     for step in range(1, steps + 1):
@@ -103,7 +106,7 @@ def train_noise_contrastive(pairs: np.ndarray, size: int = 48, noise: int = 10,
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             p += rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
-    context, target, bias = parameters
+    context, target, bias = (p.astype(np.float64) for p in parameters)
     scores = context @ target.T + bias
     scores -= scores.max(1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
@@ -149,7 +152,7 @@ def fit(docs: DataFrame, counts: DataFrame) -> Model:
     """Learn from all texts of ``docs``; ``counts`` holds their word counts."""
     totals = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     known = {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()}
-    frequent = [END, *[w for w in known if w != END][: OWN_CLASS - 1]]
+    frequent = [END, *[w for w in known if w != END][: round(OWN_CLASS * totals["v"] ** 0.25)]]
     last = F.ascii(F.right("word", F.lit(1)))
     tail_class = F.when(last.between(97, 122), last - 97).otherwise(26 + last % (TAIL_CLASSES - 26))
     own = docs.sparkSession.createDataFrame([(w,) for w in frequent], "word string")
