@@ -98,7 +98,11 @@ def train_noise_contrastive(pairs: np.ndarray, size: int = 48, noise: int = 10,
     log_noise = np.log(noise * share)
     for step in range(1, steps + 1):
         context, target, bias = parameters
-        data = 1 / (1 + np.exp(np.clip(log_noise - (context @ target.T + bias), -30, 30)))
+        data = context @ target.T  # worked on in place, as it is the largest array
+        np.clip(log_noise - bias - data, -30, 30, out=data)
+        np.exp(data, out=data)
+        data += 1
+        np.reciprocal(data, out=data)
         slope = importance * (observed * (1 - data) - (context_total > 0)[:, None] * noise * share * data)
         gradients = [slope @ target - 1e-5 * context, slope.T @ context - 1e-5 * target, slope.sum(0)]
         rate = 0.05 * (1 - step / (steps + 1))
@@ -109,7 +113,8 @@ def train_noise_contrastive(pairs: np.ndarray, size: int = 48, noise: int = 10,
     context, target, bias = (p.astype(np.float64) for p in parameters)
     scores = context @ target.T + bias
     scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
+    return scores
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
