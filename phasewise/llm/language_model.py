@@ -88,32 +88,39 @@ def train_noise_contrastive(pairs: np.ndarray, size: int = 48, noise: int = 10,
     """
     n = len(pairs)
     rng = np.random.default_rng(seed)
-    share = ((pairs.sum(0) + 1) / (pairs.sum() + n)).astype(np.float32)
-    context_total = pairs.sum(1)
-    weight = 1 / np.maximum(context_total, 1)[:, None]
-    observed = (pairs * weight).astype(np.float32)         # each context counts alike, by its own distribution
+    share = ((pairs.sum(0, dtype=np.float64) + 1) / (pairs.sum(dtype=np.float64) + n)).astype(np.float32)
+    context_total = pairs.sum(1, dtype=np.float64)
+    observed = pairs / np.maximum(context_total, 1)[:, None].astype(np.float32)  # each context by its own distribution
     importance = np.sqrt(context_total / max(context_total.max(), 1))[:, None].astype(np.float32)
     parameters = [*rng.normal(0, 0.1, (2, n, size)).astype(np.float32), np.log(share)]
     first, second = ([np.zeros_like(p) for p in parameters] for _ in range(2))
-    log_noise = np.log(noise * share)
+    expected = noise * share
+    log_noise = np.log(expected)
+    # The arrays as large as the counts are made once and worked on in place.
+    data, slope = np.empty((2, n, n), np.float32)
     for step in range(1, steps + 1):
         context, target, bias = parameters
-        data = context @ target.T  # worked on in place, as it is the largest array
-        np.clip(log_noise - bias - data, -30, 30, out=data)
+        np.matmul(context, target.T, out=data)
+        np.subtract(log_noise - bias, data, out=data)
+        np.clip(data, -30, 30, out=data)
         np.exp(data, out=data)
         data += 1
         np.reciprocal(data, out=data)
-        slope = importance * (observed * (1 - data) - (context_total > 0)[:, None] * noise * share * data)
+        np.add(observed, expected, out=slope)
+        slope *= data
+        np.subtract(observed, slope, out=slope)
+        slope *= importance
         gradients = [slope @ target - 1e-5 * context, slope.T @ context - 1e-5 * target, slope.sum(0)]
         rate = 0.05 * (1 - step / (steps + 1))
         for p, g, m, v in zip(parameters, gradients, first, second):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             p += rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
-    context, target, bias = (p.astype(np.float64) for p in parameters)
-    scores = context @ target.T + bias
+    context, target, bias = parameters
+    scores = np.matmul(context, target.T, out=data)
+    scores += bias
     scores -= scores.max(1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
+    scores -= np.log(np.exp(scores, out=slope).sum(1, keepdims=True, dtype=np.float64)).astype(np.float32)
     return scores
 
 
@@ -146,17 +153,19 @@ def class_pairs(docs: DataFrame, frequent: list[str], known: list[str]) -> np.nd
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["pair", "n"])
 
-    pairs = np.zeros(size * size)
-    found = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    rows = found.toPandas()  # at most one row for each pair of classes
-    pairs[rows["pair"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
+    pairs = np.zeros(size * size, np.float32)
+    found = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").cast("float").alias("n"))
+    # At most one row for each pair of classes.
+    for batch in found.select(F.col("pair").cast("int"), "n").toArrow().to_batches():
+        pairs[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
     return pairs.reshape(size, size)
 
 
 def fit(docs: DataFrame, counts: DataFrame) -> Model:
     """Learn from all texts of ``docs``; ``counts`` holds their word counts."""
     totals = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    known = {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()}
+    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    known = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
     frequent = [END, *[w for w in known if w != END][: round(OWN_CLASS * totals["v"] ** 0.25)]]
     last = F.ascii(F.right("word", F.lit(1)))
     tail_class = F.when(last.between(97, 122), last - 97).otherwise(26 + last % (TAIL_CLASSES - 26))
@@ -166,8 +175,9 @@ def fit(docs: DataFrame, counts: DataFrame) -> Model:
     size = np.ones(TAIL_CLASSES)
     for r in tails:
         size[r["c"]] = r["n"] + r["v"] + 1
-    return Model(frequent, known, totals["n"] or 0, totals["v"],
-                 train_noise_contrastive(class_pairs(docs, frequent, list(known))) / np.log(10), np.log10(size))
+    transitions = train_noise_contrastive(class_pairs(docs, frequent, list(known)))
+    transitions /= np.float32(np.log(10))
+    return Model(frequent, known, totals["n"] or 0, totals["v"], transitions, np.log10(size))
 
 
 SCORED = T.StructType([
@@ -205,7 +215,7 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
                 rare = Counter([words[i] for i in np.flatnonzero(row >= len(m.known)).tolist()])
                 tail = kind >= classes.own
                 # A word of a shared class adds log(count + 1) less the log of the class's total.
-                score = (m.transitions[np.concatenate([[first], kind[:-1]]), kind].sum()
+                score = (m.transitions[np.concatenate([[first], kind[:-1]]), kind].sum(dtype=np.float64)
                          + counts[row[tail]].sum() - m.tail_log[kind[tail] - classes.own].sum())
                 out.append({
                     "n_tokens": len(words), "n_known": int((row < len(m.known)).sum()),
