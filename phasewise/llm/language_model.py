@@ -238,7 +238,10 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
 
 
 def held_out() -> Column:
-    """Documents the model never learns from: a seventh, chosen by the id's checksum."""
+    """Documents the model never learns from: a seventh, chosen by the id's checksum.
+
+    Null for a document without an id, which is not learned from either.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % 7 == 2
 
 

@@ -202,7 +202,10 @@ def score_toxicity(docs: DataFrame, index: Index, text_col: str = "text", keep_t
 
 
 def held_out() -> Column:
-    """Documents that the toxicity labels are never learned from: a quarter, chosen by the id's checksum."""
+    """Documents whose toxicity labels are never learned from: a quarter, chosen by the id's checksum.
+
+    Null for a document without an id, whose label is not learned from either.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
