@@ -4,7 +4,7 @@ The most frequent distinct words of the collection are encoded once, by Spark's
 higher-order functions: a fold over the word's bytes merges the neighbours of
 lowest rank until none has a rank.  The ranks are a literal, an array of small
 maps found by checksum.  The encoded words, a bounded number, go to the workers
-as a dictionary.  Rarer words are merged there by the same rule.
+as a dictionary.  Rarer words are merged there by the same rule, many at a time.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ import heapq
 import json
 import os
 import zlib
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from phasewise.llm.frames import table, with_text_result
+from phasewise.llm.frames import SLICE_ROWS, table, with_text_result
 
 #: The split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,6 +32,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 FREQUENT_WORDS = 50_000
 LONGEST_FOLDED = 64
 CACHE_WORDS = 500_000
+WORDS_AT_ONCE = 4096
 SLOTS = 1 << 14
 UNRANKED = 1 << 30
 
@@ -113,6 +115,51 @@ def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[i:e]] for i, e in enumerate(ends) if e]
 
 
+class Merges:
+    """The same rule for many short words at once, one merge of each word at a time.
+
+    Pieces are known by their ids, so a rank is found by the ids of two neighbours.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        joined = {ranks[p[:i]] << 32 | ranks[p[i:]]: r for p, r in ranks.items()
+                  for i in range(1, len(p)) if p[:i] in ranks and p[i:] in ranks}
+        self.pairs = np.array([*sorted(joined), np.iinfo(np.int64).max])
+        self.ranks = np.array([*(joined[k] for k in sorted(joined)), UNRANKED], np.int32)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of joined neighbours; an id of -1 stands for no piece."""
+        pair = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.ranks[at], UNRANKED)
+
+    def merged(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word, as the bytes of 32-bit numbers."""
+        sizes = np.array([len(w) for w in words])
+        width = int(sizes.max()) + 1              # a row for each word, with at least one empty place at its end
+        ids = np.full((len(words), width), -1, np.int32)
+        ids[np.arange(width) < sizes[:, None]] = self.single[np.frombuffer(b"".join(words), np.uint8)]
+        pairs = np.full(ids.shape, UNRANKED, np.int32)
+        pairs[:, :-1] = self.rank(ids[:, :-1], ids[:, 1:])
+        piece, pair = ids.ravel(), pairs.ravel()  # views; before the first place of a row lies an empty one
+        after, before = np.arange(1, ids.size + 1), np.arange(-1, ids.size - 1)
+        rows = np.arange(len(words))
+        while len(rows):
+            at = rows * width + pairs[rows].argmin(1)
+            ranked = pair[at] != UNRANKED
+            rows, at = rows[ranked], at[ranked]
+            gone = after[at]
+            following, previous = after[gone], before[at]
+            piece[at], piece[gone], pair[gone] = pair[at], -1, UNRANKED
+            after[at], before[following] = following, at
+            pair[at] = self.rank(piece[at], piece[following])
+            pair[previous] = self.rank(piece[previous], piece[at])
+        left = ids >= 0
+        packed = ids[left].tobytes()
+        return [packed[a:b] for a, b in pairwise([0, *(left.sum(1).cumsum() * 4).tolist()])]
+
+
 def frequent_words(docs: DataFrame, text_col: str, most: int) -> DataFrame:
     """The ``most`` frequent distinct words of all texts, ``word`` and ``n``."""
     words = F.regexp_extract_all(text_col, F.lit(f"(?U){PATTERN}"), F.lit(0))
@@ -128,29 +175,43 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", mos
     """
     spark = docs.sparkSession
     words = frequent_words(docs, text_col, most).repartition(spark.sparkContext.defaultParallelism, "word")
-    known = {r["word"]: tuple(r["ids"]) for r in words.select("word", encoded_word(F.col("word"), ranks).alias("ids")).collect()}
-    shared = spark.sparkContext.broadcast((known, ranks))  # at most ``most`` words, and the vocabulary
+    known = {r["word"]: np.array(r["ids"], np.int32).tobytes()
+             for r in words.select("word", encoded_word(F.col("word"), ranks).alias("ids")).collect()}
+    shared = spark.sparkContext.broadcast((known, ranks, Merges(ranks)))  # at most ``most`` words, and the vocabulary
 
     def make():
-        known, ranks = shared.value
+        known, ranks, merges = shared.value
         find = regex.compile(PATTERN).findall
-
-        class Words(dict):
-            def __missing__(self, word: str) -> tuple[int, ...]:
-                if len(self) >= CACHE_WORDS:
-                    self.clear()
-                    self.update(known)
-                ids = tuple(merged(word.encode(), ranks))
-                if len(word) <= LONGEST_FOLDED:
-                    self[word] = ids
-                return ids
-
-        words = Words(known)
+        words = dict(known)
+
+        def learn(new: set[str]) -> list[str]:
+            """Add the ids of new words; return those too long to keep."""
+            short, long = [], []
+            for word in new:
+                data = word.encode()
+                if data in ranks or len(data) > LONGEST_FOLDED:
+                    words[word] = np.array(merged(data, ranks), np.int32).tobytes()
+                    if len(data) > LONGEST_FOLDED:
+                        long.append(word)
+                else:
+                    short.append((len(data), data, word))
+            short.sort()
+            for start in range(0, len(short), WORDS_AT_ONCE):
+                _, data, names = zip(*short[start: start + WORDS_AT_ONCE])
+                words.update(zip(names, merges.merged(data)))
+            return long
 
         def work(texts: list[str]) -> pa.Array:
-            ids = [np.fromiter(chain.from_iterable(map(words.__getitem__, find(t))), np.int32) for t in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+            found = [find(t) for t in texts]
+            long = learn(set(chain.from_iterable(found)).difference(words))
+            ids = [b"".join(map(words.__getitem__, f)) for f in found]
+            for word in long:
+                del words[word]
+            if len(words) > CACHE_WORDS:
+                words.clear()
+                words.update(known)
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
         return work
 
@@ -161,16 +222,22 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") ->
     """Add ``decoded`` (replaced if there): the pieces of the ids, concatenated.  Null ids give no bytes."""
     kept = encoded.drop("decoded")
     at = kept.columns.index(ids_col)
-    shared = encoded.sparkSession.sparkContext.broadcast({i: p for p, i in ranks.items()})
+    by_id = {i: p for p, i in ranks.items()}
+    shared = encoded.sparkSession.sparkContext.broadcast([by_id.get(i) for i in range(max(by_id) + 1)])
     schema = T.StructType([*kept.schema.fields, T.StructField("decoded", T.BinaryType())])
 
     def run(batches):
-        piece = shared.value.__getitem__
+        pieces = pa.array(shared.value, pa.binary())
         for batch in batches:
-            column = batch.column(at)
-            texts = [b"".join(map(piece, column[i].values.to_numpy().tolist())) if column[i].is_valid else b""
-                     for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=schema.names)
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                ids = part.column(at)
+                found = pieces.take(ids.flatten())
+                if found.null_count:
+                    raise ValueError("an id has no piece in the vocabulary")
+                ends = np.cumsum([0, *pa.compute.fill_null(pa.compute.list_value_length(ids), 0).to_pylist()])
+                texts = pa.compute.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found), b"")
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=schema.names)
 
     return kept.mapInArrow(run, schema)
 

@@ -5,8 +5,10 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,6 +119,20 @@ def test_byte_pairs(docs, rows, empty, spark):
         assert r["ids"] == byte_pairs.merged(r["w"].encode(), ranks) == reference.encode_ordinary(r["w"])
 
 
+def test_rare_words_are_merged_together():
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
+    merges = byte_pairs.Merges(ranks)
+    draw = random.Random(3)  # made-up words
+    words = ["".join(draw.choices(" aeinorstlßé漢😀", k=draw.randint(1, 15))).encode() for _ in range(20_000)]
+    words = [w for w in words if w not in ranks]
+    start = time.process_time()
+    alone = [byte_pairs.merged(w, ranks) for w in words]
+    middle = time.process_time()
+    together = merges.merged(words)
+    assert time.process_time() - middle < middle - start
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in together] == alone
+
+
 def test_near_duplicates(docs, rows, empty):
     def runs(text):
         own = (text or "").split()
