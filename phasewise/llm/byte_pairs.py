@@ -14,7 +14,8 @@ import heapq
 import json
 import os
 import zlib
-from itertools import chain, pairwise
+from collections import defaultdict
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -134,8 +135,8 @@ class Merges:
         at = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[at] == pair, self.ranks[at], UNRANKED)
 
-    def merged(self, words: list[bytes]) -> list[bytes]:
-        """Token ids of each word, as the bytes of 32-bit numbers."""
+    def merged(self, words: list[bytes]) -> pa.ListArray:
+        """Token ids of each word."""
         sizes = np.array([len(w) for w in words])
         width = int(sizes.max()) + 1              # a row for each word, with at least one empty place at its end
         ids = np.full((len(words), width), -1, np.int32)
@@ -156,8 +157,50 @@ class Merges:
             pair[at] = self.rank(piece[at], piece[following])
             pair[previous] = self.rank(piece[previous], piece[at])
         left = ids >= 0
-        packed = ids[left].tobytes()
-        return [packed[a:b] for a, b in pairwise([0, *(left.sum(1).cumsum() * 4).tolist()])]
+        return _lists(left.sum(1), ids[left])
+
+
+def _lists(sizes: np.ndarray | list[int], values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values))
+
+
+class Encoder:
+    """Encodes texts in one task.  Every distinct word has a number, by which its ids are found."""
+
+    def __init__(self, known: dict[str, list[int]], ranks: dict[bytes, int], merges: Merges):
+        self.known, self.ranks, self.merges = list(known), ranks, merges
+        self.known_ids = pa.array(known.values(), pa.list_(pa.int32()))
+        self.find = regex.compile(PATTERN).findall
+        self.forget()
+
+    def forget(self) -> None:
+        """Keep only the frequent words."""
+        self.ids = self.known_ids
+        self.numbers = defaultdict(count(len(self.known)).__next__, zip(self.known, count()))
+
+    def learned(self, words: list[bytes]) -> pa.ListArray:
+        """Token ids of new words."""
+        alone, order = [], []
+        for i in sorted(range(len(words)), key=lambda i: len(words[i])):
+            (alone if words[i] in self.ranks or len(words[i]) > LONGEST_FOLDED else order).append(i)
+        parts = [self.merges.merged([words[i] for i in order[start: start + WORDS_AT_ONCE]])
+                 for start in range(0, len(order), WORDS_AT_ONCE)]
+        parts.append(pa.array([merged(words[i], self.ranks) for i in alone], pa.list_(pa.int32())))
+        return pa.concat_arrays(parts).take(pa.array(np.argsort(order + alone)))
+
+    def __call__(self, texts: list[str]) -> pa.ListArray:
+        before = len(self.numbers)
+        found = [np.fromiter(map(self.numbers.__getitem__, self.find(t)), np.int64) for t in texts]
+        new = [*islice(reversed(self.numbers), len(self.numbers) - before)][::-1]
+        self.ids = pa.concat_arrays([self.ids, self.learned([w.encode() for w in new])])
+        ids = self.ids.take(pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+        ends = ids.offsets.to_numpy()[np.cumsum([0, *map(len, found)])]
+        for word in new:
+            if len(word) > LONGEST_FOLDED:
+                del self.numbers[word]
+        if len(self.ids) > CACHE_WORDS:
+            self.forget()
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.values)
 
 
 def frequent_words(docs: DataFrame, text_col: str, most: int) -> DataFrame:
@@ -175,47 +218,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", mos
     """
     spark = docs.sparkSession
     words = frequent_words(docs, text_col, most).repartition(spark.sparkContext.defaultParallelism, "word")
-    known = {r["word"]: np.array(r["ids"], np.int32).tobytes()
-             for r in words.select("word", encoded_word(F.col("word"), ranks).alias("ids")).collect()}
+    known = {r["word"]: r["ids"] for r in words.select("word", encoded_word(F.col("word"), ranks).alias("ids")).collect()}
     shared = spark.sparkContext.broadcast((known, ranks, Merges(ranks)))  # at most ``most`` words, and the vocabulary
-
-    def make():
-        known, ranks, merges = shared.value
-        find = regex.compile(PATTERN).findall
-        words = dict(known)
-
-        def learn(new: set[str]) -> list[str]:
-            """Add the ids of new words; return those too long to keep."""
-            short, long = [], []
-            for word in new:
-                data = word.encode()
-                if data in ranks or len(data) > LONGEST_FOLDED:
-                    words[word] = np.array(merged(data, ranks), np.int32).tobytes()
-                    if len(data) > LONGEST_FOLDED:
-                        long.append(word)
-                else:
-                    short.append((len(data), data, word))
-            short.sort()
-            for start in range(0, len(short), WORDS_AT_ONCE):
-                _, data, names = zip(*short[start: start + WORDS_AT_ONCE])
-                words.update(zip(names, merges.merged(data)))
-            return long
-
-        def work(texts: list[str]) -> pa.Array:
-            found = [find(t) for t in texts]
-            long = learn(set(chain.from_iterable(found)).difference(words))
-            ids = [b"".join(map(words.__getitem__, f)) for f in found]
-            for word in long:
-                del words[word]
-            if len(words) > CACHE_WORDS:
-                words.clear()
-                words.update(known)
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-
-        return work
-
-    return with_text_result(docs, text_col, "ids", T.ArrayType(T.IntegerType()), make, keep_text)
+    return with_text_result(docs, text_col, "ids", T.ArrayType(T.IntegerType()), lambda: Encoder(*shared.value), keep_text)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") -> DataFrame:

@@ -8,7 +8,6 @@ import re
 import time
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,7 +129,7 @@ def test_rare_words_are_merged_together():
     middle = time.process_time()
     together = merges.merged(words)
     assert time.process_time() - middle < middle - start
-    assert [np.frombuffer(ids, np.int32).tolist() for ids in together] == alone
+    assert together.to_pylist() == alone
 
 
 def test_near_duplicates(docs, rows, empty):
