@@ -17,7 +17,6 @@ from phasewise.llm.frames import saved, table
 
 TOXIC_SCORE = 0.3
 REPETITION = 1.5
-PASSAGE_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of over 50 words, or of 400 bytes, that occur more than once; a null text stays null."""
-    found = repeated_passages.remove_repeated_passages(docs, words=PASSAGE_WORDS)
-    kept = F.make_valid_utf8(F.col("passages.kept").cast("string"))
-    return (found.withColumn("text", F.when(F.col("passages.n_removed") > 0, kept).otherwise(F.col("text")))
+    found = repeated_passages.remove_repeated_passages(docs, words=repeated_passages.PASSAGE_WORDS)
+    return (found.withColumn("text", repeated_passages.remaining_text())
             .withColumn("n_chars", F.coalesce(F.length("text"), F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
             .select(docs.columns))
 

@@ -33,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -46,6 +46,9 @@ COVER = np.array([1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234,
 #: The same modulo 21, for positions counted in words.
 WORD_PERIOD = 21
 WORD_COVER = np.array([3, 6, 7, 12, 14])
+#: Sets the fingerprints of passages apart from those of byte strings at the same place.
+PASSAGE_MARK = np.uint64(0x5851F42D4C957F2D)
+PASSAGE_WORDS = 51
 #: White space of more than one byte.
 WIDE_SPACES = [c.encode() for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
 IS_SPACE = np.array([chr(b).isspace() and b < 0x80 for b in range(256)])
@@ -182,11 +185,14 @@ def _ranked(keys: np.ndarray, buckets: int, answers: list | None, field: str = "
     return (_bits(answers, list(_pack(distinct, buckets)), field) | ((counts > 1) & (field == "tied")))[back]
 
 
-def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400, words: int | None = None) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400, words: int | None = None,
+                             apart: bool = False) -> DataFrame:
     """Find every ``length``-byte string of the texts that also starts somewhere else.
 
     With ``words``, every passage of so many whole words that occurs elsewhere
-    is found too, however few bytes it has.
+    is found too, however few bytes it has.  With ``apart``, the column
+    ``strings`` (replaced if there) has the fields of ``passages`` as they are
+    when only the ``length``-byte strings are removed.
 
     Texts are UTF-8 bytes; a null text is empty, and no match crosses from one
     row to another.  Every byte that such a string covers is removed, in all
@@ -202,7 +208,8 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
         raise ValueError("length must be at least 320")
     if words is not None and words < WORD_PERIOD + 4:
         raise ValueError("words must be at least 25")
-    docs = docs.drop("passages")
+    names = ["strings", "passages"] if apart else ["passages"]
+    docs = docs.drop(*names)
     at = docs.columns.index(text_col)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,8 +267,11 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
     def split(answers: list | None, kind: int) -> list:
         return [a | {"bucket": a["bucket"] - kind * buckets} for a in answers or () if a["bucket"] // buckets == kind]
 
-    def candidates(block: Block, answers: list | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and ends of what may be repeated, in one text of each group of copies; and which texts have copies."""
+    def candidates(block: Block, answers: list | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, int, np.ndarray]:
+        """What may be repeated, in one text of each group of copies; and which texts have copies.
+
+        Gives starts, ends and fingerprints, of byte strings first; and the number of these strings.
+        """
         keys = copy_keys(block)
         copied = _ranked(keys, buckets, split(answers, 1))
         later = _ranked(keys, buckets, split(answers, 1), "later")
@@ -279,7 +289,7 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
         for s, e, own in zip(block.starts, block.ends, first & ~later):
             possible[max(s, e - length + 1) if own else s: e] = False
         starts = np.flatnonzero(possible)
-        ends = starts + length
+        ends, strings = starts + length, len(starts)
         if words is not None:
             passages = block.passages(words)
             # A tied word follows the start of a repeated passage within the period.
@@ -289,40 +299,48 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
             passages = passages[near & (first & ~later)[owner]]
             starts = np.concatenate([starts, block.word_starts[passages]])
             ends = np.concatenate([ends, block.word_ends[passages + words - 1]])
-        return starts, ends, copied
+        prints = block.prints.at(starts, ends - starts)
+        prints[strings:] ^= PASSAGE_MARK
+        return starts, ends, prints, strings, copied
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
             block = read(row)
-            starts, ends, _ = candidates(block, row["answers"])
-            yield sent(row["block"], 0, block.prints.at(starts, ends - starts))
+            yield sent(row["block"], 0, candidates(block, row["answers"])[2])
 
-    schema = T.StructType([*docs.schema.fields, T.StructField("passages", RESULT)])
+    schema = T.StructType([*docs.schema.fields, *(T.StructField(n, RESULT) for n in names)])
     result_type = to_arrow_type(RESULT)
 
+    def left(block: Block, starts: np.ndarray, ends: np.ndarray, copied: np.ndarray) -> pa.Array:
+        """The texts of a block without the given stretches, and without long texts that have copies."""
+        steps = np.zeros(len(block.data) + 1, np.int32)
+        np.add.at(steps, starts, 1)
+        np.add.at(steps, ends, -1)
+        gone = np.cumsum(steps[:-1]) > 0
+        results = []
+        for s, e, copy in zip(block.starts, block.ends, copied):
+            out = gone[s:e] | (copy and e - s >= length)
+            edges = np.flatnonzero(np.diff(out.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+            results.append({"n_bytes": int(e - s), "n_removed": int(out.sum()), "kept": block.data[s:e][~out].tobytes(),
+                            "spans": [{"start": int(a), "end": int(b)} for a, b in edges]})
+        return pa.array(results, result_type)
+
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
             block = read(row)
-            starts, ends, copied = candidates(block, row["answers"])
-            found = _ranked(block.prints.at(starts, ends - starts), buckets, row["repeated"])
+            starts, ends, prints, strings, copied = candidates(block, row["answers"])
+            found = _ranked(prints, buckets, row["repeated"])
+            strings = int(found[:strings].sum())
             starts, ends = starts[found], ends[found]
+            results = [left(block, starts[:strings], ends[:strings], copied)] if apart else []
             if words is not None:
                 passages = block.passages(words)
                 passages = passages[copied[np.searchsorted(block.ends, block.word_starts[passages], "right")]]
                 starts = np.concatenate([starts, block.word_starts[passages]])
                 ends = np.concatenate([ends, block.word_ends[passages + words - 1]])
-            steps = np.zeros(len(block.data) + 1, np.int32)
-            np.add.at(steps, starts, 1)
-            np.add.at(steps, ends, -1)
-            gone = np.cumsum(steps[:-1]) > 0
-            results = []
-            for s, e, copy in zip(block.starts, block.ends, copied):
-                out = gone[s:e] | (copy and e - s >= length)
-                edges = np.flatnonzero(np.diff(out.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-                results.append({"n_bytes": int(e - s), "n_removed": int(out.sum()), "kept": block.data[s:e][~out].tobytes(),
-                                "spans": [{"start": int(a), "end": int(b)} for a, b in edges]})
+            results.append(left(block, starts, ends, copied))
             for batch in block.table.to_batches():
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(results, result_type)], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*batch.columns, *results], names=schema.names)
 
     tied = saved(_answers(blocks.mapInArrow(cover, "block long, bucket int, keys binary")), "passage-cover")
     ranked = blocks.join(tied, "block", "left")
@@ -331,10 +349,20 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
     return ranked.join(repeated, "block", "left").mapInArrow(remove, schema)
 
 
+def remaining_text(text_col: str = "text") -> Column:
+    """The text without what ``passages`` removes, as valid UTF-8; a null text stays null."""
+    kept = F.make_valid_utf8(F.col("passages.kept").cast("string"))
+    return F.when(F.col("passages.n_removed") > 0, kept).otherwise(F.col(text_col))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when passages of 400 bytes that occur elsewhere are removed."""
-    found = remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
-    return found.select(
-        "doc_id", "passages.n_bytes", "passages.n_removed",
-        F.size("passages.spans").cast("long").alias("n_spans"),
-        F.sha2("passages.kept", 256).alias("kept_sha256"))
+    """What each document loses when strings of 400 bytes that occur elsewhere are removed.
+
+    ``text`` is what remains when passages of over 50 words that occur elsewhere are removed as well.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs, words=PASSAGE_WORDS, apart=True).select(
+        "doc_id", "strings.n_bytes", "strings.n_removed",
+        F.size("strings.spans").cast("long").alias("n_spans"),
+        F.sha2("strings.kept", 256).alias("kept_sha256"),
+        remaining_text().alias("text"))

@@ -95,6 +95,31 @@ def test_repeated_passages_of_words(spark, docs, rows):
             assert r["passages"]["n_removed"] == len(short[(r["doc_id"] - 100) % 3])
 
 
+def test_strings_and_passages_apart(spark, tmp_path):
+    """Made-up texts: 60 shared words of 119 bytes are a repeated passage, but no repeated string of 400 bytes."""
+    rng = random.Random(9)
+    short = " ".join(rng.choice("abcdefgh") for _ in range(60))
+    long = words(rng, 120)
+    texts = [f"one {short} two", f"three {short} four", f"five {long} six", f"seven {long} eight", "alone", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in repeated_passages.repeated_passages(spark, str(tmp_path)).collect()}
+    assert [found[i]["n_removed"] for i in range(6)] == [0, 0, *[len(f" {long} ".encode())] * 2, 0, 0]
+    assert found[0]["kept_sha256"] == hashlib.sha256(texts[0].encode()).hexdigest()
+    assert [found[i]["text"] for i in range(6)] == ["one  two", "three  four", "fivesix", "seveneight", "alone", None]
+
+
+def test_passage_as_long_as_a_string(spark):
+    """Made-up texts share 45 of their 51 words; each has just 400 bytes in all, but occurs once."""
+    rng = random.Random(10)
+    word = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    shared = [word(7) for _ in range(44)] + [word(6)]
+    texts = [" ".join([*(word(6) for _ in range(3)), *shared, *(word(6) for _ in range(3))]) for _ in range(2)]
+    assert [len(t) for t in texts] == [400, 400]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeated_passages.remove_repeated_passages(df, words=51).collect()
+    assert [r["passages"]["n_removed"] for r in found] == [0, 0]
+
+
 @pytest.mark.parametrize("cover, period", [
     (repeated_passages.COVER, repeated_passages.PERIOD), (repeated_passages.WORD_COVER, repeated_passages.WORD_PERIOD)])
 def test_difference_cover(cover, period):
