@@ -2,8 +2,8 @@
 
 The most frequent distinct words of the collection are encoded once, by Spark's
 higher-order functions: a fold over the word's bytes merges the neighbours of
-lowest rank until none has a rank.  The ranks are a literal, an array of small
-maps found by checksum.  The encoded words, a bounded number, go to the workers
+lowest rank until none has a rank.  The ranks are the value of a subquery, an
+array of small maps found by checksum.  The encoded words, a bounded number, go to the workers
 as a dictionary.  Rarer words are merged there by the same rule, many at a time.
 """
 
@@ -35,6 +35,7 @@ LONGEST_FOLDED = 64
 CACHE_WORDS = 500_000
 WORDS_AT_ONCE = 4096
 SLOTS = 1 << 14
+SLOTS_TYPE = "array<map<string,int>>"
 UNRANKED = 1 << 30
 
 
@@ -44,17 +45,28 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def encoded_word(word: Column, ranks: dict[bytes, int]) -> Column:
-    """Token ids of one word (a text that the pattern does not split), with Spark functions only.
-
-    Bytes are written as the characters of ISO 8859-1, so that pieces can be map keys.
-    """
+def _written(ranks: dict[bytes, int]) -> str:
+    """The ranks as JSON; bytes are written as the characters of ISO 8859-1, so that pieces can be map keys."""
     slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
     for piece, number in ranks.items():
         key = piece.decode("latin-1")
         slots[zlib.crc32(key.encode()) % SLOTS][key] = number
-    literal = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
-    return _let(literal, lambda found: _folded(word, found))
+    return json.dumps(slots)
+
+
+def encoded_word(word: Column, ranks: dict[bytes, int]) -> Column:
+    """Token ids of one word (a text that the pattern does not split), with Spark functions only."""
+    return _let(F.from_json(F.lit(_written(ranks)), SLOTS_TYPE), lambda found: _folded(word, found))
+
+
+def encoded_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Token ids of every ``word``.
+
+    The ranks come from a subquery, because the driver writes a literal out in every text of the plan.
+    """
+    written = words.sparkSession.createDataFrame([(_written(ranks),)], "slots string")
+    found = words.withColumn("slots", written.select(F.from_json("slots", SLOTS_TYPE)).scalar())
+    return found.select("word", _let(F.col("slots"), lambda slots: _folded(F.col("word"), slots)).alias("ids"))
 
 
 def _let(value: Column, use) -> Column:
@@ -218,7 +230,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", mos
     """
     spark = docs.sparkSession
     words = frequent_words(docs, text_col, most).repartition(spark.sparkContext.defaultParallelism, "word")
-    known = {r["word"]: r["ids"] for r in words.select("word", encoded_word(F.col("word"), ranks).alias("ids")).collect()}
+    known = {r["word"]: r["ids"] for r in encoded_words(words, ranks).collect()}
     shared = spark.sparkContext.broadcast((known, ranks, Merges(ranks)))  # at most ``most`` words, and the vocabulary
     return with_text_result(docs, text_col, "ids", T.ArrayType(T.IntegerType()), lambda: Encoder(*shared.value), keep_text)
 

@@ -143,6 +143,15 @@ def test_byte_pairs(docs, rows, empty, spark):
         assert r["ids"] == byte_pairs.merged(r["w"].encode(), ranks) == reference.encode_ordinary(r["w"])
 
 
+def test_vocabulary_stays_out_of_the_plan(spark, capsys):
+    """The driver keeps the text of every plan, several times over."""
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
+    found = byte_pairs.encoded_words(spark.createDataFrame([(" the",), ("qwxyzé",)], "word string"), ranks)
+    found.explain(True)
+    assert len(capsys.readouterr().out) < 100_000
+    assert {r["word"]: r["ids"] for r in found.collect()} == {w: byte_pairs.merged(w.encode(), ranks) for w in (" the", "qwxyzé")}
+
+
 def test_rare_words_are_merged_together():
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
     merges = byte_pairs.Merges(ranks)
